@@ -39,12 +39,16 @@ def _typed_column(name: str):
     return F.col(name)
 
 
-def typed_columns(rows: DataFrame) -> DataFrame:
-    """Type complete flight rows (no header or cut-off handling)."""
-    return rows.select(*[_typed_column(n) for n in S.FLIGHT_FIELDS])
+def typed_columns(rows: DataFrame, keep_raw=()) -> DataFrame:
+    """Type complete flight rows (no header or cut-off handling).
+
+    Fields named in ``keep_raw`` are also kept untouched as ``raw_<name>``.
+    """
+    raw = [F.col(n).alias(f"raw_{n}") for n in keep_raw]
+    return rows.select(*[_typed_column(n) for n in S.FLIGHT_FIELDS], *raw)
 
 
-def clean_flights(raw: DataFrame) -> Split:
+def clean_flights(raw: DataFrame, keep_raw=()) -> Split:
     """Typed flights and the cut-off rows set aside.
 
     Delays and distance become integers, 0 when the text is not an ASCII
@@ -54,7 +58,7 @@ def clean_flights(raw: DataFrame) -> Split:
     24 fields go to the rejects.
     """
     split = split_cut_off(raw, S.TYPED_MIN_FIELDS)
-    return Split(typed_columns(split.rows), split.rejects)
+    return Split(typed_columns(split.rows, keep_raw), split.rejects)
 
 
 def flight_summary(typed: DataFrame) -> DataFrame:

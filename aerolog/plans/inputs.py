@@ -35,9 +35,12 @@ def flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_lines")
 
 
-def typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """clean_flights rows of the history (cut-off rows left out)."""
-    return clean_flights(raw_flights(spark, data_dir)).rows
+def typed(spark: SparkSession, data_dir: str, keep_raw=()) -> DataFrame:
+    """clean_flights rows of the history (cut-off rows left out).
+
+    ``keep_raw`` names fields also kept as their original text, ``raw_<name>``.
+    """
+    return clean_flights(raw_flights(spark, data_dir), keep_raw).rows
 
 
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
