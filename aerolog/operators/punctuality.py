@@ -24,19 +24,49 @@ def rate(cond: Column) -> Column:
     return (F.count_if(cond) / F.count(F.lit(1))).cast("double")
 
 
-def _outcome_rates(status: Column, dep: Column, arr: Column, late_from: int):
+# Outcome counters and the rate each one becomes, in output order.
+OUTCOME_RATES = {
+    "n_cancelled": "cancelled_rate",
+    "n_diverted": "diverted_rate",
+    "n_dep_on_time": "dep_on_time_rate",
+    "n_dep_delayed": "dep_delayed_rate",
+    "n_arr_on_time": "arr_on_time_rate",
+    "n_arr_delayed": "arr_delayed_rate",
+}
+
+
+def _outcome_counts(status: Column, dep: Column, arr: Column, late_from: int):
     done = status == S.STATUS_COMPLETED
-    return [
-        F.count(F.lit(1)).alias("total_flights"),
-        rate(status == S.STATUS_CANCELLED).alias("cancelled_rate"),
-        rate(status == S.STATUS_DIVERTED).alias("diverted_rate"),
-        rate(done & (dep < late_from)).alias("dep_on_time_rate"),
-        rate(done & (dep >= late_from)).alias("dep_delayed_rate"),
-        rate(done & (arr < late_from)).alias("arr_on_time_rate"),
-        rate(done & (arr >= late_from)).alias("arr_delayed_rate"),
+    conds = {
+        "n_cancelled": status == S.STATUS_CANCELLED,
+        "n_diverted": status == S.STATUS_DIVERTED,
+        "n_dep_on_time": done & (dep < late_from),
+        "n_dep_delayed": done & (dep >= late_from),
+        "n_arr_on_time": done & (arr < late_from),
+        "n_arr_delayed": done & (arr >= late_from),
+    }
+    return [F.count(F.lit(1)).alias("total_flights")] + [
+        F.count_if(c).alias(name) for name, c in conds.items()
     ]
 
 
+def outcome_rates(counts: DataFrame, key: str) -> DataFrame:
+    """Turn outcome counters into the six rates over ``total_flights``."""
+    total = F.col("total_flights")
+    return counts.select(
+        key, "total_flights",
+        *[(F.col(n) / total).cast("double").alias(r) for n, r in OUTCOME_RATES.items()],
+    )
+
+
+def monthly_outcome_counts(operations: DataFrame, late_from: int = S.LATE_FROM_MINUTES) -> DataFrame:
+    """Per two-digit month: row count and the six outcome counters."""
+    status = status_of(flag_set("cancelled"), flag_set("diverted"))
+    return operations.groupBy("month").agg(
+        *_outcome_counts(status, int_or_zero("dep_delay"), int_or_zero("arr_delay"), late_from)
+    )
+
+
 def monthly_punctuality(operations: DataFrame, late_from: int = S.LATE_FROM_MINUTES) -> DataFrame:
     """Six outcome rates per two-digit calendar month, all years pooled.
 
@@ -44,18 +74,16 @@ def monthly_punctuality(operations: DataFrame, late_from: int = S.LATE_FROM_MINU
     raw flags and delays).  Cancelled and diverted flights are part of the
     denominator; a delay that does not parse counts as 0 minutes.
     """
-    status = status_of(flag_set("cancelled"), flag_set("diverted"))
-    return operations.groupBy("month").agg(
-        *_outcome_rates(status, int_or_zero("dep_delay"), int_or_zero("arr_delay"), late_from)
-    )
+    return outcome_rates(monthly_outcome_counts(operations, late_from), "month")
 
 
 def outcome_rates_by(typed: DataFrame, key: str, late_from: int = S.LATE_FROM_MINUTES) -> DataFrame:
     """The six outcome rates of typed flights grouped by any column."""
     status = status_of("cancelled", "diverted")
-    return typed.groupBy(key).agg(
-        *_outcome_rates(status, F.col("dep_delay"), F.col("arr_delay"), late_from)
+    counts = typed.groupBy(key).agg(
+        *_outcome_counts(status, F.col("dep_delay"), F.col("arr_delay"), late_from)
     )
+    return outcome_rates(counts, key)
 
 
 def carrier_distance_mix(banded: DataFrame) -> DataFrame:
