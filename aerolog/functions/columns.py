@@ -80,10 +80,11 @@ def distance_band_of(distance) -> Column:
 
 
 def calendar_date(year, month, day) -> Column:
-    """The date of three integer parts, null unless they form a real date."""
-    return F.try_make_timestamp_ntz(
-        _col(year), _col(month), _col(day), F.lit(0), F.lit(0), F.lit(0)
-    ).cast("date")
+    """The date of three integer parts, null unless they form a real date
+    of the years 1 to 9999."""
+    y = _col(year)
+    stamp = F.try_make_timestamp_ntz(y, _col(month), _col(day), F.lit(0), F.lit(0), F.lit(0))
+    return F.when((y >= 1) & (y <= 9999), stamp.cast("date"))
 
 
 def clock_minutes(hhmm_int) -> Column:

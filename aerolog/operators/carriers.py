@@ -31,9 +31,9 @@ def carrier_monthly_punctuality(summary: DataFrame, late_from: int = S.LATE_FROM
 def departure_hour_punctuality(typed: DataFrame, late_from: int = S.LATE_FROM_MINUTES) -> DataFrame:
     """Punctuality by scheduled departure hour (int(sched_dep_time) div 100).
 
-    ``typed`` needs ``raw_sched_dep_time``, the field as written.
+    A clock time that does not parse ('00NA') gives hour null, its own group.
     """
-    hour = F.floor(int_or_null("raw_sched_dep_time") / 100).cast("int")
+    hour = F.floor(int_or_null("sched_dep_time") / 100).cast("int")
     st = _status()
     done = st == S.STATUS_COMPLETED
     dep = F.col("dep_delay")

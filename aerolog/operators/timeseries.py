@@ -110,14 +110,13 @@ def aircraft_delay_propagation(typed: DataFrame) -> DataFrame:
     )
 
 
-def _scheduled_minutes(raw_hhmm: str) -> Column:
-    return clock_minutes(int_or_zero(raw_hhmm))
+def _scheduled_minutes(hhmm: str) -> Column:
+    return clock_minutes(int_or_zero(hhmm))
 
 
 def hub_connection_counts(typed: DataFrame, min_gap: int = 30, max_gap: int = 120) -> DataFrame:
     """Same-carrier connections per airport, counted without building pairs.
 
-    ``typed`` needs ``raw_sched_dep_time`` and ``raw_sched_arr_time``.
     Arrivals and departures of an (airport, carrier, day) are merged on one
     time axis; a range window counts, for each departure, the arrivals
     scheduled ``max_gap``..``min_gap`` minutes earlier, and for each arrival
@@ -129,12 +128,12 @@ def hub_connection_counts(typed: DataFrame, min_gap: int = 30, max_gap: int = 12
     )
     arrivals = flights.select(
         F.col("dest").alias("airport"), "carrier", "flight_date",
-        _scheduled_minutes("raw_sched_arr_time").alias("t"),
+        _scheduled_minutes("sched_arr_time").alias("t"),
         F.lit(1).alias("is_arr"), F.lit(0).alias("is_dep"),
     )
     departures = flights.select(
         F.col("origin").alias("airport"), "carrier", "flight_date",
-        _scheduled_minutes("raw_sched_dep_time").alias("t"),
+        _scheduled_minutes("sched_dep_time").alias("t"),
         F.lit(0).alias("is_arr"), F.lit(1).alias("is_dep"),
     )
     events = arrivals.unionByName(departures)

@@ -110,7 +110,7 @@ def carrier_monthly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame
 
 def departure_hour_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality by scheduled departure hour."""
-    return C.departure_hour_punctuality(inputs.typed(spark, data_dir, keep_raw=["sched_dep_time"]))
+    return C.departure_hour_punctuality(inputs.typed(spark, data_dir))
 
 
 def day_of_week_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +182,7 @@ def aircraft_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-carrier connections of 30 to 120 minutes per airport."""
-    typed = inputs.typed(spark, data_dir, keep_raw=["sched_dep_time", "sched_arr_time"])
-    return T.hub_connection_counts(typed)
+    return T.hub_connection_counts(inputs.typed(spark, data_dir))
 
 
 def tail_number_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,3 +186,346 @@ _NON_BLANK = "regexp_matches(line, '[^\\x00-\\x20]')"
 LINE_COUNTS_SQL = (
     f"SELECT line, CAST(count(*) AS BIGINT) AS occurrences FROM text_lines WHERE {_NON_BLANK} GROUP BY line"
 )
+
+
+# Wider analyses ----------------------------------------------------------------
+
+def _status_rate_sql(name: str, cond: str) -> str:
+    return f"{_rate(cond)} AS {name}"
+
+
+_NUMERIC_FIELDS = [c for c in FLIGHT_FIELDS if c not in ("carrier", "tail_num", "origin", "dest", "cancellation_code")]
+
+FLIGHT_FIELD_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count_if({c} IS NULL) AS BIGINT) AS null_count, "
+    f"CAST(count_if({c} = 'NA') AS BIGINT) AS na_count, "
+    f"CAST(count_if({c} = '') AS BIGINT) AS empty_count, "
+    + (
+        f"CAST(count_if({c} IS NOT NULL AND {c} <> 'NA' AND {c} <> '' AND {_int_or_null(c)} IS NULL) AS BIGINT)"
+        if c in _NUMERIC_FIELDS else "CAST(NULL AS BIGINT)"
+    )
+    + f" AS bad_number_count, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count FROM {DATA_ROWS} d"
+    for c in FLIGHT_FIELDS
+)
+
+_ALL = ", ".join(FLIGHT_FIELDS)
+
+REPEATED_FLIGHT_ROWS_SQL = (
+    f"SELECT {_ALL}, CAST(count(*) AS BIGINT) AS copies FROM {DATA_ROWS} d "
+    f"GROUP BY ALL HAVING count(*) >= 2"
+)
+
+UNMATCHED_LOOKUP_CODES_SQL = (
+    "SELECT kind, code, CAST(count(*) AS BIGINT) AS flights FROM ("
+    f"SELECT 'carrier' AS kind, carrier AS code FROM {DATA_ROWS} a UNION ALL "
+    f"SELECT 'origin', origin FROM {DATA_ROWS} b UNION ALL "
+    f"SELECT 'dest', dest FROM {DATA_ROWS} c) u WHERE code IS NOT NULL "
+    f"AND NOT ((kind = 'carrier' AND code IN (SELECT carrier FROM ({CLEAN_CARRIERS_SQL}) k)) "
+    f"OR (kind <> 'carrier' AND code IN (SELECT iata FROM ({CLEAN_AIRPORTS_SQL}) p))) "
+    "GROUP BY kind, code"
+)
+
+REPEATED_LOOKUP_CODES_SQL = (
+    "SELECT 'carrier' AS kind, carrier AS code, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(count(DISTINCT (carrier, carrier_name)) AS BIGINT) AS distinct_rows "
+    f"FROM ({CLEAN_CARRIERS_SQL}) c GROUP BY carrier HAVING count(*) >= 2 UNION ALL "
+    "SELECT 'airport', iata, CAST(count(*) AS BIGINT), "
+    "CAST(count(DISTINCT (iata, airport_name, city, state, country, latitude, longitude)) AS BIGINT) "
+    f"FROM ({CLEAN_AIRPORTS_SQL}) a GROUP BY iata HAVING count(*) >= 2"
+)
+
+_LINE_TEXT = "regexp_replace(line, '\\r$', '')"
+_CLASSIFIED = (
+    f"SELECT file_name, line_no, line, suffix(line, chr(13)) AS crlf, "
+    f"string_split({_LINE_TEXT}, ',') AS fields, "
+    f"CASE WHEN lower(string_split({_LINE_TEXT}, ',')[1]) = 'year' THEN 'header' "
+    f"WHEN NOT regexp_matches({_LINE_TEXT}, '[^\\x00-\\x20]') THEN 'blank' "
+    f"WHEN len(string_split({_LINE_TEXT}, ',')) < 24 THEN 'short' ELSE 'parsed' END AS kind "
+    "FROM flight_lines"
+)
+
+DELIVERY_FILE_SUMMARY_SQL = (
+    "SELECT file_name, CAST(count(*) AS BIGINT) AS lines, "
+    "CAST(count_if(kind = 'header') AS BIGINT) AS header_lines, "
+    "CAST(count_if(kind = 'blank') AS BIGINT) AS blank_lines, "
+    "CAST(count_if(kind = 'short') AS BIGINT) AS short_lines, "
+    "CAST(count_if(kind = 'parsed') AS BIGINT) AS parsed_lines, "
+    "CAST(count_if(crlf) AS BIGINT) AS crlf_lines, "
+    "CAST(min(line_no) AS BIGINT) AS first_line_no, CAST(max(line_no) AS BIGINT) AS last_line_no "
+    f"FROM ({_CLASSIFIED}) c GROUP BY file_name"
+)
+
+INGEST_FLIGHT_DELIVERY_SQL = (
+    "SELECT file_name, CAST(line_no AS BIGINT) AS line_no, "
+    + ", ".join(f"fields[{i + 1}] AS {c}" for i, c in enumerate(FLIGHT_FIELDS))
+    + f" FROM ({_CLASSIFIED}) c WHERE kind = 'parsed'"
+)
+
+_DELIVERED_ROWS = f"(SELECT {', '.join(FLIGHT_FIELDS)} FROM ({INGEST_FLIGHT_DELIVERY_SQL}) i)"
+_COMBINED_COMPLETE = (
+    f"(SELECT * FROM (SELECT {_ALL} FROM flights UNION ALL SELECT * FROM {_DELIVERED_ROWS}) u "
+    f"WHERE lower(year) <> 'year' AND {_present(24)})"
+)
+
+COMBINED_HISTORY_PUNCTUALITY_SQL = _monthly_over(_COMBINED_COMPLETE)
+
+APPEND_DELIVERY_TO_HISTORY_SQL = f"SELECT {_ALL} FROM flights UNION ALL SELECT * FROM {_DELIVERED_ROWS}"
+
+_SUMMARY = f"({FLIGHT_SUMMARY_SQL})"
+_COMPLETED = f"({COMPLETED_FLIGHTS_SQL})"
+_TYPED = f"({CLEAN_FLIGHTS_SQL})"
+
+
+def _completed_mean_sql(c: str) -> str:
+    return (
+        f"CASE WHEN count_if(status = 0) > 0 THEN CAST(sum(CASE WHEN status = 0 THEN greatest({c}, 0) END) AS DOUBLE) "
+        "/ count_if(status = 0) END"
+    )
+
+
+ROUTE_DELAYS_SQL = (
+    "SELECT origin, dest, CAST(count(*) AS BIGINT) AS total_flights, "
+    "CAST(count_if(status = 1) AS BIGINT) AS cancelled, CAST(count_if(status = 0) AS BIGINT) AS completed, "
+    f"{_completed_mean_sql('arr_delay')} AS mean_arr_delay, {_completed_mean_sql('dep_delay')} AS mean_dep_delay "
+    f"FROM {_SUMMARY} s GROUP BY origin, dest"
+)
+
+BUSIEST_ROUTES_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY flights DESC, origin, dest) AS INTEGER) AS rank, origin, dest, flights "
+    f"FROM (SELECT origin, dest, CAST(count(*) AS BIGINT) AS flights FROM {_SUMMARY} s GROUP BY origin, dest) r "
+    "ORDER BY flights DESC, origin, dest LIMIT 20"
+)
+
+MOST_DELAYED_ORIGINS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY mean_dep_delay DESC, origin) AS INTEGER) AS rank, origin, "
+    f"airport_name, total_flights, mean_dep_delay, mean_arr_delay FROM ({AIRPORT_DELAYS_SQL}) a "
+    "WHERE total_flights >= 1000 ORDER BY mean_dep_delay DESC, origin LIMIT 10"
+)
+
+CARRIER_SHARE_BY_ORIGIN_SQL = (
+    "SELECT origin, carrier, flights, CAST(flights AS DOUBLE) / sum(flights) OVER (PARTITION BY origin) AS share, "
+    "CAST(rank() OVER (PARTITION BY origin ORDER BY flights DESC) AS INTEGER) AS rank FROM ("
+    f"SELECT origin, carrier, CAST(count(*) AS BIGINT) AS flights FROM {_SUMMARY} s GROUP BY origin, carrier) c"
+)
+
+DESTINATION_ARRIVAL_DELAYS_SQL = (
+    "SELECT f.dest, a.airport_name, a.latitude, a.longitude, f.total_flights, f.mean_arr_delay, f.late_share FROM ("
+    f"SELECT dest, CAST(count(*) AS BIGINT) AS total_flights, {_clamped_mean('arr_delay')} AS mean_arr_delay, "
+    f"{_rate('arr_delay > 15')} AS late_share FROM {_COMPLETED} c GROUP BY dest) f "
+    f"LEFT JOIN ({AIRPORT_LOOKUP_SQL}) a ON f.dest = a.iata"
+)
+
+STATE_DEPARTURE_DELAYS_SQL = (
+    "SELECT a.state, CAST(count(DISTINCT c.origin) AS BIGINT) AS airports, CAST(count(*) AS BIGINT) AS flights, "
+    f"{_clamped_mean('c.dep_delay')} AS mean_dep_delay FROM {_COMPLETED} c "
+    f"LEFT JOIN ({AIRPORT_LOOKUP_SQL}) a ON c.origin = a.iata GROUP BY a.state"
+)
+
+AIRPORT_TRAFFIC_SUMMARY_SQL = (
+    "SELECT t.airport, a.airport_name, a.iata IS NOT NULL AS in_lookup, t.departures, t.arrivals, "
+    "t.completed_departures FROM (SELECT airport, CAST(sum(dep) AS BIGINT) AS departures, "
+    "CAST(sum(arr) AS BIGINT) AS arrivals, CAST(sum(done) AS BIGINT) AS completed_departures FROM ("
+    f"SELECT origin AS airport, 1 AS dep, 0 AS arr, CASE WHEN status = 0 THEN 1 ELSE 0 END AS done FROM {_SUMMARY} s "
+    f"UNION ALL SELECT dest, 0, 1, 0 FROM {_SUMMARY} s2) e GROUP BY airport) t "
+    f"LEFT JOIN ({AIRPORT_LOOKUP_SQL}) a ON t.airport = a.iata"
+)
+
+ROUTE_DISTANCE_CHECK_SQL = (
+    "SELECT origin, dest, distance, flights, miles AS computed_miles, abs(distance - miles) AS abs_diff FROM ("
+    "SELECT r.*, 2 * 3958.8 * asin(sqrt(pow(sin(radians(d.latitude - o.latitude) / 2), 2) + "
+    "cos(radians(o.latitude)) * cos(radians(d.latitude)) * pow(sin(radians(d.longitude - o.longitude) / 2), 2))) AS miles "
+    f"FROM (SELECT origin, dest, distance, CAST(count(*) AS BIGINT) AS flights FROM {_TYPED} t GROUP BY ALL) r "
+    f"JOIN ({AIRPORT_LOOKUP_SQL}) o ON r.origin = o.iata JOIN ({AIRPORT_LOOKUP_SQL}) d ON r.dest = d.iata "
+    "WHERE o.latitude IS NOT NULL AND o.longitude IS NOT NULL AND d.latitude IS NOT NULL AND d.longitude IS NOT NULL) x"
+)
+
+CARRIER_MONTHLY_PUNCTUALITY_SQL = (
+    "SELECT carrier, year, month, CAST(count(*) AS BIGINT) AS total_flights, "
+    f"{_rate('status = 1')} AS cancelled_rate, {_rate('status = 2')} AS diverted_rate, "
+    f"{_rate('status = 0 AND dep_delay >= 10')} AS dep_delayed_rate, "
+    f"{_rate('status = 0 AND arr_delay >= 10')} AS arr_delayed_rate FROM {_SUMMARY} s GROUP BY carrier, year, month"
+)
+
+DEPARTURE_HOUR_PUNCTUALITY_SQL = (
+    f"SELECT CAST(floor({_int_or_null('sched_dep_time')} / 100) AS INTEGER) AS hour, "
+    f"CAST(count(*) AS BIGINT) AS total_flights, "
+    f"{_rate('status = 1')} AS cancelled_rate, {_rate('status = 0 AND dep_delay >= 10')} AS dep_delayed_rate, "
+    f"{_completed_mean_sql('dep_delay')} AS mean_dep_delay FROM ("
+    f"SELECT dep_delay, sched_dep_time, {_STATUS} AS status FROM {_TYPED} t) h GROUP BY 1"
+)
+
+DAY_OF_WEEK_PUNCTUALITY_SQL = (
+    f"SELECT day_of_week, {_six_rates('dep_delay', 'arr_delay', _STATUS)} FROM {_TYPED} t GROUP BY day_of_week"
+)
+
+CANCELLATION_REASONS_SQL = (
+    "SELECT carrier, cancellation_code, cancelled_flights, "
+    "CAST(cancelled_flights AS DOUBLE) / sum(cancelled_flights) OVER (PARTITION BY carrier) AS share FROM ("
+    f"SELECT carrier, cancellation_code, CAST(count(*) AS BIGINT) AS cancelled_flights FROM {_TYPED} t "
+    "WHERE cancelled GROUP BY carrier, cancellation_code) c"
+)
+
+_CAUSE_OUT = ["carrier_minutes", "weather_minutes", "nas_minutes", "security_minutes", "late_aircraft_minutes"]
+
+DELAY_CAUSE_MINUTES_SQL = (
+    "SELECT carrier, CAST(count_if("
+    + " OR ".join(f"{_int_or_null(c)} IS NOT NULL" for c in FLIGHT_FIELDS[24:29])
+    + ") AS BIGINT) AS flights_with_causes, "
+    + ", ".join(f"CAST(sum({_int_or_zero(c)}) AS BIGINT) AS {o}" for c, o in zip(FLIGHT_FIELDS[24:29], _CAUSE_OUT))
+    + ", CAST(" + " + ".join(f"sum({_int_or_zero(c)})" for c in FLIGHT_FIELDS[24:29])
+    + f" AS BIGINT) AS total_cause_minutes FROM {_TYPED} t GROUP BY carrier"
+)
+
+CARRIER_MONTHLY_DELAY_RANK_SQL = (
+    "SELECT year, month, carrier, flights, mean_arr_delay, "
+    "CAST(rank() OVER (PARTITION BY year, month ORDER BY mean_arr_delay DESC) AS INTEGER) AS delay_rank, "
+    "CAST(count(*) OVER (PARTITION BY year, month) AS INTEGER) AS carriers_in_month FROM ("
+    f"SELECT year, month, carrier, CAST(count(*) AS BIGINT) AS flights, {_clamped_mean('arr_delay')} AS mean_arr_delay "
+    f"FROM {_COMPLETED} c WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month, carrier) m"
+)
+
+
+def _nearest_rank(p: int) -> str:
+    return (
+        f"(SELECT min(v.arr_delay) FROM (SELECT arr_delay, sum(n) OVER (ORDER BY arr_delay) AS cum FROM "
+        f"(SELECT arr_delay, count(*) AS n FROM {_COMPLETED} x WHERE x.carrier = g.carrier GROUP BY arr_delay) k) v "
+        f"WHERE v.cum * 100 >= g.flights * {p})"
+    )
+
+
+CARRIER_DELAY_PERCENTILES_SQL = (
+    f"SELECT carrier, flights, {_nearest_rank(50)} AS p50, {_nearest_rank(90)} AS p90, {_nearest_rank(99)} AS p99, "
+    f"max_delay FROM (SELECT carrier, CAST(count(*) AS BIGINT) AS flights, max(arr_delay) AS max_delay "
+    f"FROM {_COMPLETED} c GROUP BY carrier) g"
+)
+
+CARRIER_YEARLY_TREND_SQL = (
+    "SELECT y.carrier, y.year, y.flights, y.cancelled_rate, p.flights AS prev_year_flights, "
+    "y.flights - p.flights AS flights_change, y.cancelled_rate - p.cancelled_rate AS cancelled_rate_change FROM "
+    f"(SELECT carrier, year, CAST(count(*) AS BIGINT) AS flights, {_rate('status = 1')} AS cancelled_rate "
+    f"FROM {_SUMMARY} s WHERE year IS NOT NULL GROUP BY carrier, year) y LEFT JOIN "
+    f"(SELECT carrier, year, CAST(count(*) AS BIGINT) AS flights, {_rate('status = 1')} AS cancelled_rate "
+    f"FROM {_SUMMARY} s WHERE year IS NOT NULL GROUP BY carrier, year) p "
+    "ON y.carrier = p.carrier AND y.year = p.year + 1"
+)
+
+
+def _clock_minutes_sql(t: str) -> str:
+    return f"(floor(CAST({t} AS BIGINT) / 100) * 60 + (CAST({t} AS BIGINT) % 100 + 100) % 100)"
+
+
+CLOCK_TIME_CONSISTENCY_SQL = (
+    "SELECT carrier, CAST(count(*) AS BIGINT) AS checked, CAST(count_if(gap <> delay) AS BIGINT) AS mismatched, "
+    "CAST(count_if(gap <> delay) AS DOUBLE) / count(*) AS mismatch_share FROM ("
+    f"SELECT carrier, CAST(dep_delay AS BIGINT) AS delay, "
+    f"(({_clock_minutes_sql('dep_time')} - {_clock_minutes_sql('sched_dep_time')} + 720) % 1440 + 1440) % 1440 - 720 AS gap "
+    f"FROM {COMPLETE_ROWS} r WHERE {_OPS_STATUS} = 0 AND regexp_full_match(dep_time, '[+-]?[0-9]+') "
+    "AND regexp_full_match(sched_dep_time, '[+-]?[0-9]+') AND regexp_full_match(dep_delay, '[+-]?[0-9]+')) c "
+    "GROUP BY carrier"
+)
+
+_BANDED = f"({FLIGHTS_WITH_DISTANCE_BAND_SQL})"
+
+LATENESS_ROLLUP_SQL = (
+    "SELECT CAST(CASE grouping(carrier, distance_band) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS INTEGER) AS level, "
+    f"carrier, distance_band, CAST(count(*) AS BIGINT) AS total_flights, {_rate('arr_delay > 15')} AS late_rate "
+    f"FROM {_BANDED} b GROUP BY ROLLUP (carrier, distance_band)"
+)
+
+PUNCTUALITY_CUBE_SQL = (
+    "SELECT CAST(grouping(carrier, month, distance_band) AS INTEGER) AS grouping, carrier, month, distance_band, "
+    f"CAST(count(*) AS BIGINT) AS total_flights, {_rate('status = 0 AND arr_delay >= 10')} AS arr_delayed_rate, "
+    f"{_rate('status = 1')} AS cancelled_rate FROM ("
+    f"SELECT carrier, {_pad('month', 2)} AS month, {_BAND.replace('distance', _int_or_zero('distance'))} AS distance_band, "
+    f"{_int_or_zero('arr_delay')} AS arr_delay, {_OPS_STATUS} AS status FROM {COMPLETE_ROWS} r) c "
+    "GROUP BY CUBE (carrier, month, distance_band)"
+)
+
+_DATED = (
+    "TRY_CAST(printf('%04d-%02d-%02d', year, month, day_of_month) AS DATE)"
+)
+
+
+def _valid_date_sql(src: str) -> str:
+    return (
+        f"(SELECT *, {_DATED} AS flight_date FROM {src} z WHERE year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 "
+        f"AND day_of_month BETWEEN 1 AND 31 AND {_DATED} IS NOT NULL AND day(({_DATED})) = day_of_month)"
+    )
+
+
+DAILY_FLIGHT_COUNTS_SQL = (
+    "SELECT d.flight_date, CAST(COALESCE(c.flights, 0) AS BIGINT) AS flights, "
+    "CAST(COALESCE(c.cancelled, 0) AS BIGINT) AS cancelled, CAST(COALESCE(c.diverted, 0) AS BIGINT) AS diverted FROM "
+    f"(SELECT CAST(unnest(generate_series(min(flight_date), max(flight_date), INTERVAL 1 DAY)) AS DATE) AS flight_date "
+    f"FROM {_valid_date_sql(_SUMMARY)} v HAVING min(flight_date) IS NOT NULL) d LEFT JOIN "
+    "(SELECT flight_date, count(*) AS flights, count_if(status = 1) AS cancelled, count_if(status = 2) AS diverted "
+    f"FROM {_valid_date_sql(_SUMMARY)} v GROUP BY flight_date) c ON d.flight_date = c.flight_date"
+)
+
+_ORIGIN_DAYS = (
+    "(SELECT origin, flight_date, CAST(count(*) AS BIGINT) AS flights, sum(greatest(dep_delay, 0)) AS minutes "
+    f"FROM {_valid_date_sql(_COMPLETED)} v GROUP BY origin, flight_date)"
+)
+
+ORIGIN_ROLLING_WEEK_DELAY_SQL = (
+    "SELECT origin, flight_date, flights AS day_flights, "
+    "CAST(sum(flights) OVER w AS BIGINT) AS week_flights, "
+    "CAST(sum(minutes) OVER w AS DOUBLE) / sum(flights) OVER w AS week_mean_dep_delay "
+    f"FROM {_ORIGIN_DAYS} d WINDOW w AS (PARTITION BY origin ORDER BY flight_date "
+    "RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)"
+)
+
+ORIGIN_DELAY_ANOMALY_DAYS_SQL = (
+    "SELECT origin, flight_date, flights, day_mean, mean_of_days, sd_of_days, "
+    "(day_mean - mean_of_days) / sd_of_days AS z_score FROM ("
+    "SELECT *, count(*) OVER o AS days, avg(day_mean) OVER o AS mean_of_days, stddev_pop(day_mean) OVER o AS sd_of_days "
+    f"FROM (SELECT origin, flight_date, flights, CAST(minutes AS DOUBLE) / flights AS day_mean FROM {_ORIGIN_DAYS} d) x "
+    "WINDOW o AS (PARTITION BY origin)) s WHERE days >= 30 AND sd_of_days > 0 AND day_mean > mean_of_days + 3 * sd_of_days"
+)
+
+TAIL_NUMBER_ACTIVITY_SQL = (
+    "SELECT tail_num, CAST(count(*) AS BIGINT) AS flights, CAST(count_if(NOT cancelled AND NOT diverted) AS BIGINT) AS completed, "
+    "CAST(count(DISTINCT carrier) AS BIGINT) AS carriers, min(flight_date) AS first_date, max(flight_date) AS last_date, "
+    f"list_sort(list_distinct(list(carrier))) AS carrier_list FROM {_valid_date_sql(_TYPED)} v "
+    "WHERE tail_num IS NOT NULL GROUP BY tail_num"
+)
+
+TOP_REPEATED_LINES_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, line) AS INTEGER) AS rank, line, occurrences "
+    f"FROM ({LINE_COUNTS_SQL}) c ORDER BY occurrences DESC, line LIMIT 20"
+)
+
+LOG_WORD_COUNTS_SQL = (
+    "SELECT word, CAST(count(*) AS BIGINT) AS occurrences, CAST(count(DISTINCT line_id) AS BIGINT) AS lines_with_word "
+    "FROM (SELECT line_id, unnest(regexp_split_to_array(line, '[\\x00-\\x20\\x{00A0}\\x{3000}]+')) AS word "
+    "FROM (SELECT row_number() OVER () AS line_id, line FROM text_lines) l) w WHERE word <> '' GROUP BY word"
+)
+
+AIRCRAFT_DELAY_PROPAGATION_SQL = (
+    "SELECT tail_num, year, month, day_of_month, sched_dep_time, flight_num, origin, dep_delay, prev_dest, "
+    "prev_arr_delay, prev_dest = origin AS same_airport FROM (SELECT *, "
+    "lag(dest) OVER w AS prev_dest, lag(arr_delay) OVER w AS prev_arr_delay, row_number() OVER w AS leg "
+    f"FROM (SELECT DISTINCT * FROM {_TYPED} t WHERE NOT cancelled AND NOT diverted "
+    "AND regexp_matches(tail_num, '^N[0-9]') AND year IS NOT NULL AND month IS NOT NULL "
+    "AND day_of_month IS NOT NULL) l "
+    "WINDOW w AS (PARTITION BY tail_num, year, month, day_of_month "
+    "ORDER BY sched_dep_time, flight_num, origin, dest)) p WHERE leg > 1"
+)
+
+
+def _sched_minutes_sql(c: str) -> str:
+    v = _int_or_zero(c)
+    return f"(floor({v} / 100) * 60 + ({v} % 100 + 100) % 100)"
+
+
+_CONNECT_ROWS = f"(SELECT DISTINCT * FROM {_valid_date_sql(_TYPED)} v WHERE NOT cancelled AND NOT diverted)"
+
+HUB_CONNECTION_COUNTS_SQL = (
+    "SELECT a.dest AS airport, a.carrier, CAST(count(*) AS BIGINT) AS connections, "
+    "CAST(count(DISTINCT a.k) AS BIGINT) AS arrivals_connecting, CAST(count(DISTINCT b.k) AS BIGINT) AS departures_connecting "
+    f"FROM (SELECT *, {_sched_minutes_sql('sched_arr_time')} AS ta, row_number() OVER () AS k FROM {_CONNECT_ROWS} x) a "
+    f"JOIN (SELECT *, {_sched_minutes_sql('sched_dep_time')} AS tb, row_number() OVER () AS k FROM {_CONNECT_ROWS} y) b "
+    "ON a.dest = b.origin AND a.carrier = b.carrier AND a.flight_date = b.flight_date AND b.tb - a.ta BETWEEN 30 AND 120 "
+    "GROUP BY a.dest, a.carrier"
+)
