@@ -95,13 +95,16 @@ def hops_from_hub(summary: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return reached
 
 
-def rank_scores(summary: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+def rank_scores(summary: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+                max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
     """Weighted PageRank of airports, edge weights being flight counts.
 
     Airports without departures spread their score evenly over all
-    airports.  Power iteration runs until the largest score change is below
-    ``tol``; scores sum to 1.  ``rank`` 1 is the highest score, ties sharing
-    the lowest rank.
+    airports.  Power iteration runs until the largest change of a score in
+    one round is below ``tol`` (the error is then below tol * d / (1 - d));
+    scores sum to 1.  Scores are checkpointed each round and the change is
+    measured every ``check_every`` rounds.
+    ``rank`` 1 is the highest score, ties sharing the lowest rank.
     """
     verts = vertices(summary).checkpoint()
     n = verts.count()
@@ -115,6 +118,7 @@ def rank_scores(summary: DataFrame, damping: float = 0.85, tol: float = 1e-12, m
         "airport",
         F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"),
         F.lit(1.0 / n).alias("score"),
+        F.lit(None).cast("double").alias("old"),
     ).checkpoint()
     base = (1.0 - damping) / n
     for rnd in range(1, max_rounds + 1):
@@ -122,15 +126,19 @@ def rank_scores(summary: DataFrame, damping: float = 0.85, tol: float = 1e-12, m
         flow = edges.join(ranks.select(F.col("airport").alias("src"), "score"), "src").groupBy(
             F.col("dst").alias("airport")
         ).agg(F.sum(F.col("p") * F.col("score")).alias("inflow"))
-        new = ranks.join(flow, "airport", "left").select(
+        inflow = F.coalesce(F.col("inflow"), F.lit(0.0))
+        ranks = ranks.join(flow, "airport", "left").select(
             "airport", "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling / F.lit(n))).alias("score"),
+            (F.lit(base) + F.lit(damping) * (inflow + dangling / F.lit(n))).alias("score"),
             F.col("score").alias("old"),
-        ).checkpoint()
-        delta = new.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
-        ranks = new.drop("old")
-        if delta is not None and delta < tol:
-            break
+        )
+        # Each round reads the previous scores three times, so every round is
+        # checkpointed; the convergence test runs every ``check_every`` rounds.
+        ranks = ranks.checkpoint()
+        if rnd % check_every == 0:
+            delta = ranks.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
+            if delta is not None and delta < tol:
+                break
     # One row per airport: the global ranking window holds the vertex set,
     # which is bounded by the airports, not by the flights.
     return ranks.select(

@@ -59,22 +59,29 @@ def flight_field_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def repeated_rows(rows: DataFrame) -> DataFrame:
-    """Distinct rows occurring at least twice, with their number of ``copies``.
+def row_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with ``copies``, its number of occurrences.
 
     Grouping on all fields treats nulls as equal; partial aggregation folds a
-    heavily repeated row on the map side.
+    heavily repeated row on the map side, so even a row re-sent millions of
+    times costs one counter per task.
     """
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def repeated_only(copies: DataFrame) -> DataFrame:
+    """Rows of ``row_copies`` that occur at least twice."""
+    return copies.where(F.col("copies") >= 2)
+
+
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Distinct rows occurring at least twice, with their number of ``copies``."""
+    return repeated_only(row_copies(rows))
 
 
 def deduplicated(rows: DataFrame) -> DataFrame:
     """Each distinct row once."""
-    return rows.dropDuplicates()
+    return row_copies(rows).drop("copies")
 
 
 def unmatched_lookup_codes(rows: DataFrame, carrier_codes: DataFrame, airport_codes: DataFrame) -> DataFrame:

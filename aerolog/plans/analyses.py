@@ -27,12 +27,16 @@ def flight_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flight rows occurring more than once; writes the deduplicated table."""
+    """Flight rows occurring more than once, with their number of copies.
+
+    One aggregation gives both outputs: it is written as the deduplicated
+    table (each distinct row once, with its ``copies``), and the repeated
+    rows are read back from that table, so the flights are shuffled once.
+    """
     rows = data_rows(inputs.raw_flights(spark, data_dir))
-    Q.deduplicated(rows).write.mode("errorifexists").parquet(
-        fresh_path(spark, "deduplicated_flights")
-    )
-    return Q.repeated_rows(rows)
+    out = fresh_path(spark, "deduplicated_flights")
+    Q.row_copies(rows).write.mode("errorifexists").parquet(out)
+    return Q.repeated_only(spark.read.parquet(out))
 
 
 def unmatched_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
