@@ -160,3 +160,26 @@ def route_distance_check(typed: DataFrame, airports: DataFrame) -> DataFrame:
         miles.alias("computed_miles"),
         F.abs(F.col("distance") - miles).alias("abs_diff"),
     )
+
+
+def taxi_times_by_airport(typed: DataFrame) -> DataFrame:
+    """Mean taxi-out minutes of departures and taxi-in minutes of arrivals per airport.
+
+    Only completed flights with a parseable taxi time count; each flight
+    contributes its taxi-out to its origin and its taxi-in to its destination.
+    """
+    done = typed.where(~F.col("cancelled") & ~F.col("diverted"))
+    ends = done.select(
+        F.expr(
+            "stack(2, origin, CASE WHEN taxi_out RLIKE '^[+-]?[0-9]+$' THEN try_cast(taxi_out AS INT) END, 'out', "
+            "dest, CASE WHEN taxi_in RLIKE '^[+-]?[0-9]+$' THEN try_cast(taxi_in AS INT) END, 'in') "
+            "AS (airport, minutes, side)"
+        )
+    ).where(F.col("minutes").isNotNull())
+    side = F.col("side")
+    return ends.groupBy("airport").agg(
+        F.count_if(side == "out").alias("departures_timed"),
+        F.avg(F.when(side == "out", F.col("minutes"))).alias("mean_taxi_out"),
+        F.count_if(side == "in").alias("arrivals_timed"),
+        F.avg(F.when(side == "in", F.col("minutes"))).alias("mean_taxi_in"),
+    )

@@ -204,3 +204,8 @@ def top_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word occurrences across all log lines."""
     return L.word_counts(log_lines(inputs.text_lines(spark, data_dir)))
+
+
+def taxi_times_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean taxi-out and taxi-in minutes of completed flights per airport."""
+    return R.taxi_times_by_airport(inputs.typed(spark, data_dir))

@@ -529,3 +529,14 @@ HUB_CONNECTION_COUNTS_SQL = (
     "ON a.dest = b.origin AND a.carrier = b.carrier AND a.flight_date = b.flight_date AND b.tb - a.ta BETWEEN 30 AND 120 "
     "GROUP BY a.dest, a.carrier"
 )
+
+TAXI_TIMES_BY_AIRPORT_SQL = (
+    "SELECT airport, CAST(count_if(side = 'out') AS BIGINT) AS departures_timed, "
+    "avg(CASE WHEN side = 'out' THEN minutes END) AS mean_taxi_out, "
+    "CAST(count_if(side = 'in') AS BIGINT) AS arrivals_timed, "
+    "avg(CASE WHEN side = 'in' THEN minutes END) AS mean_taxi_in FROM ("
+    f"SELECT origin AS airport, {_int_or_null('taxi_out')} AS minutes, 'out' AS side FROM {_TYPED} a "
+    "WHERE NOT cancelled AND NOT diverted UNION ALL "
+    f"SELECT dest, {_int_or_null('taxi_in')}, 'in' FROM {_TYPED} b WHERE NOT cancelled AND NOT diverted) e "
+    "WHERE minutes IS NOT NULL GROUP BY airport"
+)

@@ -47,6 +47,7 @@ CASES = [
     (A.tail_number_activity, R.TAIL_NUMBER_ACTIVITY_SQL),
     (A.top_repeated_lines, R.TOP_REPEATED_LINES_SQL),
     (A.log_word_counts, R.LOG_WORD_COUNTS_SQL),
+    (A.taxi_times_by_airport, R.TAXI_TIMES_BY_AIRPORT_SQL),
 ]
 
 
