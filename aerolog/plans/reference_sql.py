@@ -540,3 +540,63 @@ TAXI_TIMES_BY_AIRPORT_SQL = (
     f"SELECT dest, {_int_or_null('taxi_in')}, 'in' FROM {_TYPED} b WHERE NOT cancelled AND NOT diverted) e "
     "WHERE minutes IS NOT NULL GROUP BY airport"
 )
+
+
+# Report lines ------------------------------------------------------------------
+
+def _fmt4(x: str) -> str:
+    return f"printf('%.4f', {x})"
+
+
+def _dbl(x: str) -> str:
+    return f"CAST(CAST({x} AS DOUBLE) AS VARCHAR)"
+
+
+MONTHLY_PUNCTUALITY_REPORT_SQL = (
+    f"SELECT month || ', totalFlight: ' || {_dbl('total_flights')} || ', totalCancelled: ' || {_fmt4('cancelled_rate')} "
+    f"|| ', totalDiverted: ' || {_fmt4('diverted_rate')} || ', totalDepartureOnTime: ' || {_fmt4('dep_on_time_rate')} "
+    f"|| ', totalDepartureDelay: ' || {_fmt4('dep_delayed_rate')} || ', totalArrivalOnTime: ' || {_fmt4('arr_on_time_rate')} "
+    f"|| ', totalArrivalDelay: ' || {_fmt4('arr_delayed_rate')} AS line FROM ({MONTHLY_PUNCTUALITY_SQL}) m"
+)
+
+CARRIER_DISTANCE_MIX_REPORT_SQL = (
+    "SELECT 'compagnie: ' || carrier || ', totalFlight: ' || CAST(total_flights AS VARCHAR) "
+    f"|| ', 0 a 200: ' || {_fmt4('share_under_200')} || ', 200 a 400: ' || {_fmt4('share_200_400')} "
+    f"|| ', 400 a 800: ' || {_fmt4('share_401_800')} || ', +800: ' || {_fmt4('share_over_800')} AS line "
+    f"FROM ({CARRIER_DISTANCE_MIX_SQL}) m"
+)
+
+DISTANCE_BAND_LATENESS_REPORT_SQL = (
+    "SELECT 'distnace: ' || CAST(distance_band AS VARCHAR) || ', totalFlight: ' || "
+    f"{_dbl('total_flights')} || ',retard : ' || {_fmt4('late_rate')} || ', ponctuel : ' || {_fmt4('on_time_rate')} "
+    f"AS line FROM ({DISTANCE_BAND_LATENESS_SQL}) b"
+)
+
+CARRIER_DISRUPTION_REPORT_SQL = (
+    "SELECT CASE WHEN k.carrier IS NULL THEN 'inconnue' ELSE COALESCE(k.carrier_name, '') END "
+    f"|| ', totalFlight: ' || {_dbl('d.total_flights')} || ', totalCancelled: ' || {_fmt4('d.cancelled_rate')} "
+    f"|| ', totalDiverted: ' || {_fmt4('d.diverted_rate')} AS line FROM ({CARRIER_DISRUPTION_SQL}) d "
+    f"LEFT JOIN ({CARRIER_LOOKUP_SQL}) k ON d.carrier = k.carrier"
+)
+
+
+def _airport_report(labelled: bool) -> str:
+    lat = "COALESCE(CAST(d.latitude AS VARCHAR), 'NA')"
+    lon = "COALESCE(CAST(d.longitude AS VARCHAR), 'NA')"
+    name = "COALESCE(d.airport_name, '')"
+    if labelled:
+        place = f"'AIRPORT NAME: ' || {name} || ',AIRPORT LAT: ' || {lat} || ',AIRPORT LONG: ' || {lon} || ','"
+    else:
+        place = f"{name} || ', ' || {lat} || ', ' || {lon}"
+    return (
+        f"SELECT CASE WHEN k.iata IS NULL THEN 'inconnue' ELSE {place} END || ', totalFlight: ' || "
+        f"{_dbl('d.total_flights')} || ', % retard arrivée: ' || {_fmt4('d.mean_arr_delay')} || "
+        f"', retard depart: ' || {_fmt4('d.mean_dep_delay')} AS line FROM ({AIRPORT_DELAYS_SQL}) d "
+        f"LEFT JOIN ({AIRPORT_LOOKUP_SQL}) k ON d.origin = k.iata"
+    )
+
+
+AIRPORT_DELAY_REPORT_LABELLED_SQL = _airport_report(True)
+AIRPORT_DELAY_REPORT_PLAIN_SQL = _airport_report(False)
+
+LINE_COUNT_EXPORT_SQL = LINE_COUNTS_SQL

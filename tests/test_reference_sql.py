@@ -26,6 +26,13 @@ CASES = [
     (H.airport_delays, R.AIRPORT_DELAYS_SQL),
     (H.line_counts, R.LINE_COUNTS_SQL),
     (H.delayed_flights_export, R.DELAYED_FLIGHTS_EXPORT_SQL),
+    (H.monthly_punctuality_report, R.MONTHLY_PUNCTUALITY_REPORT_SQL),
+    (H.carrier_distance_mix_report, R.CARRIER_DISTANCE_MIX_REPORT_SQL),
+    (H.distance_band_lateness_report, R.DISTANCE_BAND_LATENESS_REPORT_SQL),
+    (H.carrier_disruption_report, R.CARRIER_DISRUPTION_REPORT_SQL),
+    (H.airport_delay_report_labelled, R.AIRPORT_DELAY_REPORT_LABELLED_SQL),
+    (H.airport_delay_report_plain, R.AIRPORT_DELAY_REPORT_PLAIN_SQL),
+    (H.line_count_export, R.LINE_COUNT_EXPORT_SQL),
 ]
 
 
