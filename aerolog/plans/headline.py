@@ -189,13 +189,17 @@ def airport_delay_report_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, "airport_delay_report_plain", reports.airport_report_lines(rows, False), "origin")
 
 
-def line_count_export(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+def line_count_export(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Write 'line TAB count' text, each part file sorted by line.
 
+    Distinct lines grow with the logs, so the output is range-partitioned
+    into ``files`` parts (the session's shuffle partitions by default).
+
     Returns the counts read back from the written files; the count is the
     text after the last tab, since a line may itself contain tabs.
     """
     counts = line_counts(spark, data_dir)
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = fresh_path(spark, "line_count_export")
     ordered = text.order_for_output(counts, "line", files=files)
     text.write_delimited(ordered, out, sep="\t")

@@ -70,7 +70,7 @@ def stream_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Q.wait_all(Q.line_counts_stream(
         _source(spark, data_dir, "text_lines", Q.LINE_TABLE_SCHEMA), out, ck, available_now=True
     ))
-    return tables.read_current(spark, out)
+    return tables.read_latest(spark, out, ["line"])
 
 
 def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

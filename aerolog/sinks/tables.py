@@ -89,3 +89,24 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     batches = loaded_names(spark, root).select("batch").distinct()
     data = spark.read.parquet(f"{root}/data")
     return data.join(F.broadcast(batches), "batch", "left_semi").drop("batch")
+
+
+CHANGES = "changes"
+BATCH = "_batch"
+
+
+def append_changes(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Append the rows a streaming batch updated, tagged with its batch id.
+
+    A batch that is run again after a failure appends the same rows with the
+    same id again, which ``read_latest`` cannot tell apart from one copy.
+    """
+    batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/{CHANGES}")
+
+
+def read_latest(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """The current table of a change log: per key, its row of the latest batch."""
+    changes = spark.read.parquet(f"{root}/{CHANGES}")
+    values = [c for c in changes.columns if c not in keys and c != BATCH]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+    return latest.select(*keys, "v.*")

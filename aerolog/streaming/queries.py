@@ -119,10 +119,18 @@ def carrier_disruption_stream(flights: DataFrame, carriers: DataFrame, root: str
 
 def line_counts_stream(lines: DataFrame, root: str, checkpoint: str,
                        available_now: bool = False) -> StreamingQuery:
-    """Keep per-line counts in state and publish the full table after each batch."""
+    """Keep per-line counts in state and append the changed counts each batch.
+
+    Distinct lines grow with the logs, so only the lines a batch touched are
+    written (update mode) to a change log; ``sinks.tables.read_latest(root,
+    ["line"])`` gives the current counts.
+    """
     counts = line_counts(lines.select("line"))
-    publish = _publish_each_batch(lambda b: b, root)
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        tables.append_changes(batch, batch_id, root)
+
+    return _start(counts.writeStream.outputMode("update").foreachBatch(record), checkpoint, available_now)
 
 
 def delivery_ingest_stream(flight_lines: DataFrame, out: str, checkpoint: str,

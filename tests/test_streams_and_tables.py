@@ -70,6 +70,17 @@ def test_streams_over_batches_and_restarts(spark, scratch_dir):
     same_rows(spark.read.parquet(dist_out).collect(), raw.where(F.lower("year") != "year").distinct().collect())
 
 
+def test_line_count_changes_over_batches(spark, scratch_dir):
+    d = data_dir("odd")
+    landing = os.path.join(scratch_dir, "logs")
+    parts = _land_in_parts(spark, os.path.join(d, "text_lines.parquet"), landing, 3)
+    out, ck = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "counts_ck")
+    for i in range(len(parts)):
+        source = Q.read_stream(spark, os.path.join(landing, f"part[0-{i}]"), Q.LINE_TABLE_SCHEMA)
+        Q.wait_all(Q.line_counts_stream(source, out, ck, available_now=True))
+    same_rows(tbl.read_latest(spark, out, ["line"]).collect(), H.line_counts(spark, d).collect())
+
+
 def test_origin_daily_delays_emit_closed_days(spark):
     d = data_dir("sf0.001")
     got = ST.stream_origin_daily_delays(spark, d).collect()
