@@ -87,13 +87,17 @@ def origin_delay_anomaly_days(completed: DataFrame, z: float = 3.0, min_days: in
 
 def aircraft_delay_propagation(typed: DataFrame) -> DataFrame:
     """Each completed leg of an aircraft next to its previous leg that day."""
+    day_key = ["tail_num", "year", "month", "day_of_month"]
+    # Hash-partitioning on the aircraft-day also clusters exact repeats, so the
+    # deduplication and the window share this one shuffle.
     legs = (
         typed.where(~F.col("cancelled") & ~F.col("diverted"))
         .where(F.col("tail_num").rlike(TAIL_PATTERN))
         .where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day_of_month").isNotNull())
+        .repartition(*day_key)
         .dropDuplicates()
     )
-    day = Window.partitionBy("tail_num", "year", "month", "day_of_month").orderBy(
+    day = Window.partitionBy(*day_key).orderBy(
         "sched_dep_time", "flight_num", "origin", "dest"
     )
     paired = legs.select(
@@ -126,17 +130,17 @@ def hub_connection_counts(typed: DataFrame, min_gap: int = 30, max_gap: int = 12
     flights = with_flight_date(
         typed.where(~F.col("cancelled") & ~F.col("diverted")).dropDuplicates()
     )
-    arrivals = flights.select(
-        F.col("dest").alias("airport"), "carrier", "flight_date",
-        _scheduled_minutes("sched_arr_time").alias("t"),
-        F.lit(1).alias("is_arr"), F.lit(0).alias("is_dep"),
-    )
-    departures = flights.select(
-        F.col("origin").alias("airport"), "carrier", "flight_date",
-        _scheduled_minutes("sched_dep_time").alias("t"),
-        F.lit(0).alias("is_arr"), F.lit(1).alias("is_dep"),
-    )
-    events = arrivals.unionByName(departures)
+    # Each flight is an arrival at its destination and a departure at its
+    # origin: two events from one pass over the rows.
+    events = flights.select(
+        "carrier", "flight_date",
+        F.explode(F.array(
+            F.struct(F.col("dest").alias("airport"), _scheduled_minutes("sched_arr_time").alias("t"),
+                     F.lit(1).alias("is_arr"), F.lit(0).alias("is_dep")),
+            F.struct(F.col("origin").alias("airport"), _scheduled_minutes("sched_dep_time").alias("t"),
+                     F.lit(0).alias("is_arr"), F.lit(1).alias("is_dep")),
+        )).alias("e"),
+    ).select("e.airport", "carrier", "flight_date", "e.t", "e.is_arr", "e.is_dep")
     axis = Window.partitionBy("airport", "carrier", "flight_date").orderBy("t")
     scored = events.select(
         "airport", "carrier", "is_arr", "is_dep",
