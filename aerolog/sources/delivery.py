@@ -30,20 +30,20 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, min_fields: int = S.TYPED_MIN_FIELDS) -> DataFrame:
     """Add ``kind`` (header, blank, short, parsed), ``crlf`` and ``fields``."""
     df = _with_fields(lines)
     first = F.get(F.col("fields"), 0)
     kind = (
         F.when(F.lower(first) == "year", F.lit(KIND_HEADER))
         .when(is_blank(F.col("text")), F.lit(KIND_BLANK))
-        .when(F.size("fields") < S.TYPED_MIN_FIELDS, F.lit(KIND_SHORT))
+        .when(F.size("fields") < min_fields, F.lit(KIND_SHORT))
         .otherwise(F.lit(KIND_PARSED))
     )
     return df.withColumn("kind", kind)
 
 
-def parse_delivery(flight_lines: DataFrame) -> Split:
+def parse_delivery(flight_lines: DataFrame, min_fields: int = S.TYPED_MIN_FIELDS) -> Split:
     """Parse delivered lines into ``file_name``, ``line_no`` and 29 text fields.
 
     One trailing carriage return is removed first.  Header lines are dropped;
@@ -51,7 +51,7 @@ def parse_delivery(flight_lines: DataFrame) -> Split:
     ``file_name``, ``line_no``, ``line`` and ``reason``.  Missing trailing
     fields are null and fields beyond the 29th are ignored.
     """
-    df = classify_lines(flight_lines)
+    df = classify_lines(flight_lines, min_fields)
     parsed = df.where(F.col("kind") == KIND_PARSED).select(
         "file_name",
         "line_no",
@@ -59,7 +59,7 @@ def parse_delivery(flight_lines: DataFrame) -> Split:
     )
     reason = (
         F.when(F.col("kind") == KIND_BLANK, F.lit("blank line"))
-        .otherwise(F.concat(F.lit("fewer than 24 fields: "), F.size("fields").cast("string")))
+        .otherwise(F.concat(F.lit(f"fewer than {min_fields} fields: "), F.size("fields").cast("string")))
     )
     rejects = df.where(F.col("kind").isin(KIND_BLANK, KIND_SHORT)).select(
         "file_name", "line_no", "line", reason.alias("reason")

@@ -53,3 +53,25 @@ def split_cut_off(flights: DataFrame, min_fields: int = S.TYPED_MIN_FIELDS) -> S
         "reason", F.lit(f"fewer than {min_fields} fields")
     )
     return Split(rows.where(complete), rejects)
+
+
+def read_flight_files(spark, path: str, min_fields: int = S.TYPED_MIN_FIELDS) -> Split:
+    """Read comma-separated flight text files (a file, folder or glob).
+
+    Each line is split at every comma without quote handling.  Header lines
+    are dropped; blank lines and lines with fewer than ``min_fields`` fields
+    go to the rejects with their file name and reason.  Rows carry the 29
+    text fields; missing trailing fields are null.
+    """
+    from aerolog.sources.delivery import parse_delivery
+
+    lines = (
+        spark.read.option("lineSep", "\n").text(path)
+        .select(
+            F.input_file_name().alias("file_name"),
+            F.lit(None).cast("long").alias("line_no"),
+            F.col("value").alias("line"),
+        )
+    )
+    split = parse_delivery(lines, min_fields=min_fields)
+    return Split(split.rows.select(*S.FLIGHT_FIELDS), split.rejects)

@@ -8,9 +8,32 @@ greatest row so that a join never multiplies flights.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CARRIER_CSV_SCHEMA = "code string, description string"
+AIRPORT_CSV_SCHEMA = (
+    "iata string, airport string, city string, state string, country string, lat double, long double"
+)
+
+
+def read_carrier_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a quoted carrier CSV file (``"code","name"``) as a carriers table.
+
+    Doubled quotes inside names are unescaped; ``NA`` is kept as text.
+    """
+    return spark.read.csv(path, schema=CARRIER_CSV_SCHEMA, quote='"', escape='"', header=False)
+
+
+def read_airport_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a quoted airport CSV file as an airports table.
+
+    Quoted commas stay inside names, so coordinates never shift; header
+    rows read as text with null coordinates and are dropped by
+    ``clean_airports``.  ``NA`` is kept as text, never read as null.
+    """
+    return spark.read.csv(path, schema=AIRPORT_CSV_SCHEMA, quote='"', escape='"', header=False)
+
 
 def clean_carriers(carriers: DataFrame) -> DataFrame:
     """``carrier``, ``carrier_name`` per lookup row, header rows dropped."""
