@@ -127,28 +127,28 @@ def delayed_flights_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.rows
 
 
-def _report(spark: SparkSession, name: str, keyed_lines: DataFrame, key: str) -> DataFrame:
+def _report(spark: SparkSession, name: str, rows: DataFrame, layout: str) -> DataFrame:
     out = fresh_path(spark, name)
-    text.write_lines(text.order_for_output(keyed_lines, key, files=1), out)
+    reports.write_report(rows, out, layout)
     return _written_lines(spark, out)
 
 
 def monthly_punctuality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled monthly punctuality lines, ascending by month, in a new folder."""
     monthly = monthly_punctuality(spark, data_dir)
-    return _report(spark, "monthly_punctuality_report", reports.monthly_report_lines(monthly), "month")
+    return _report(spark, "monthly_punctuality_report", monthly, "monthly")
 
 
 def carrier_distance_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled distance-mix lines per carrier, ascending by code."""
     mix = carrier_distance_mix(spark, data_dir)
-    return _report(spark, "carrier_distance_mix_report", reports.distance_mix_report_lines(mix), "carrier")
+    return _report(spark, "carrier_distance_mix_report", mix, "distance_mix")
 
 
 def distance_band_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled lateness lines per distance band, ascending by band."""
     late = distance_band_lateness(spark, data_dir)
-    return _report(spark, "distance_band_lateness_report", reports.lateness_report_lines(late), "distance_band")
+    return _report(spark, "distance_band_lateness_report", late, "lateness")
 
 
 def _known_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def _known_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_disruption_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled disruption lines per flying carrier code, ascending by code."""
     rows = _known_carriers(spark, data_dir)
-    return _report(spark, "carrier_disruption_report", reports.disruption_report_lines(rows), "carrier")
+    return _report(spark, "carrier_disruption_report", rows, "disruption")
 
 
 def _known_origins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,13 +180,13 @@ def _known_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_delay_report_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled airport delay lines, ascending by origin code, in one file."""
     rows = _known_origins(spark, data_dir)
-    return _report(spark, "airport_delay_report_labelled", reports.airport_report_lines(rows, True), "origin")
+    return _report(spark, "airport_delay_report_labelled", rows, "airport_labelled")
 
 
 def airport_delay_report_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain airport delay lines, ascending by origin code, in one file."""
     rows = _known_origins(spark, data_dir)
-    return _report(spark, "airport_delay_report_plain", reports.airport_report_lines(rows, False), "origin")
+    return _report(spark, "airport_delay_report_plain", rows, "airport_plain")
 
 
 def line_count_export(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog import schema as S
+from aerolog.operators.joins import sized_broadcast
 from aerolog.operators.punctuality import monthly_punctuality
 from aerolog.operators.transforms import clean_flights, flight_operations
 from aerolog.plans import inputs
@@ -71,7 +72,7 @@ def append_delivery(spark: SparkSession, root: str, flight_lines: DataFrame) ->
     whatever its content, so reruns and restarts add every line exactly once.
     """
     loaded = tables.loaded_names(spark, root).select("file_name")
-    pending = flight_lines.join(F.broadcast(loaded), "file_name", "left_anti")
+    pending = flight_lines.join(sized_broadcast(loaded), "file_name", "left_anti")
     names = pending.select("file_name").distinct()
     if names.limit(1).count() == 0:
         return

@@ -106,3 +106,25 @@ def airport_report_lines(delays: DataFrame, labelled: bool = True) -> DataFrame:
         ", retard depart: ", four_decimals("mean_dep_delay"),
     )
     return delays.select("origin", line.alias("line"))
+
+
+LAYOUTS = {
+    "monthly": (monthly_report_lines, "month"),
+    "distance_mix": (distance_mix_report_lines, "carrier"),
+    "lateness": (lateness_report_lines, "distance_band"),
+    "disruption": (disruption_report_lines, "carrier"),
+    "airport_labelled": (lambda df: airport_report_lines(df, labelled=True), "origin"),
+    "airport_plain": (lambda df: airport_report_lines(df, labelled=False), "origin"),
+}
+
+
+def write_report(df: DataFrame, path: str, layout: str, files: int = 1) -> None:
+    """Write an aggregate as labelled lines in one of the six layouts.
+
+    Lines are ordered by the layout's group key (by code, never by name)
+    across ``files`` part files; the folder must not exist yet.
+    """
+    from aerolog.sinks.text import order_for_output, write_lines
+
+    to_lines, key = LAYOUTS[layout]
+    write_lines(order_for_output(to_lines(df), key, files), path)

@@ -55,7 +55,7 @@ def split_cut_off(flights: DataFrame, min_fields: int = S.TYPED_MIN_FIELDS) -> S
     return Split(rows.where(complete), rejects)
 
 
-def read_flight_files(spark, path: str, min_fields: int = S.TYPED_MIN_FIELDS) -> Split:
+def read_flights(spark, path: str, min_fields: int = S.TYPED_MIN_FIELDS) -> Split:
     """Read comma-separated flight text files (a file, folder or glob).
 
     Each line is split at every comma without quote handling.  Header lines

@@ -17,7 +17,7 @@ AIRPORT_CSV_SCHEMA = (
 )
 
 
-def read_carrier_file(spark: SparkSession, path: str) -> DataFrame:
+def read_carriers(spark: SparkSession, path: str) -> DataFrame:
     """Read a quoted carrier CSV file (``"code","name"``) as a carriers table.
 
     Doubled quotes inside names are unescaped; ``NA`` is kept as text.
@@ -25,7 +25,7 @@ def read_carrier_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema=CARRIER_CSV_SCHEMA, quote='"', escape='"', header=False)
 
 
-def read_airport_file(spark: SparkSession, path: str) -> DataFrame:
+def read_airports(spark: SparkSession, path: str) -> DataFrame:
     """Read a quoted airport CSV file as an airports table.
 
     Quoted commas stay inside names, so coordinates never shift; header
