@@ -90,7 +90,7 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """All rows of logged batches of the append log at ``root``."""
     batches = loaded_names(spark, root).select("batch").distinct()
     data = spark.read.parquet(f"{root}/data")
-    return data.join(F.broadcast(batches), "batch", "left_semi").drop("batch")
+    return data.join(sized_broadcast(batches), "batch", "left_semi").drop("batch")
 
 
 CHANGES = "changes"
