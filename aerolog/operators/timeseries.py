@@ -88,13 +88,12 @@ def origin_delay_anomaly_days(completed: DataFrame, z: float = 3.0, min_days: in
 def aircraft_delay_propagation(typed: DataFrame) -> DataFrame:
     """Each completed leg of an aircraft next to its previous leg that day."""
     day_key = ["tail_num", "year", "month", "day_of_month"]
-    # Hash-partitioning on the aircraft-day also clusters exact repeats, so the
-    # deduplication and the window share this one shuffle.
+    # Repeats are dropped by a partially aggregated dedup before the window's
+    # shuffle, so a row re-sent many times is folded on the map side.
     legs = (
         typed.where(~F.col("cancelled") & ~F.col("diverted"))
         .where(F.col("tail_num").rlike(TAIL_PATTERN))
         .where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day_of_month").isNotNull())
-        .repartition(*day_key)
         .dropDuplicates()
     )
     day = Window.partitionBy(*day_key).orderBy(
