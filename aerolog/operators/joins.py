@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerolog.sources.lookups import airport_lookup, carrier_lookup
 
 # Largest lookup, in rows, that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 100_000
 
 
 def sized_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
