@@ -33,12 +33,16 @@ def departure_hour_punctuality(typed: DataFrame, late_from: int = S.LATE_FROM_MI
 
     A clock time that does not parse ('00NA') gives hour null, its own group.
     """
-    hour = F.floor(int_or_null("sched_dep_time") / 100).cast("int")
-    st = _status()
+    parsed = typed.select(
+        F.floor(int_or_null("sched_dep_time") / 100).cast("int").alias("hour"),
+        _status().alias("status"),
+        "dep_delay",
+    )
+    st = F.col("status")
     done = st == S.STATUS_COMPLETED
     dep = F.col("dep_delay")
     minutes = F.sum(F.when(done, F.greatest(dep, F.lit(0))).cast("long"))
-    return typed.groupBy(hour.alias("hour")).agg(
+    return parsed.groupBy("hour").agg(
         F.count(F.lit(1)).alias("total_flights"),
         rate(st == S.STATUS_CANCELLED).alias("cancelled_rate"),
         rate(done & (dep >= late_from)).alias("dep_delayed_rate"),
@@ -204,10 +208,12 @@ def punctuality_cube(banded: DataFrame, late_from: int = S.LATE_FROM_MINUTES) ->
     ``banded`` needs ``raw_month``; the month is its two-digit text.  Counts
     are taken at the finest level first and the cube sums them.
     """
-    st = _status()
-    fine = banded.groupBy(
-        "carrier", pad_left("raw_month", 2).alias("month"), "distance_band"
-    ).agg(
+    parsed = banded.select(
+        "carrier", pad_left("raw_month", 2).alias("month"), "distance_band",
+        _status().alias("status"), "arr_delay",
+    )
+    st = F.col("status")
+    fine = parsed.groupBy("carrier", "month", "distance_band").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if((st == S.STATUS_COMPLETED) & (F.col("arr_delay") >= late_from)).alias("arr_late"),
         F.count_if(st == S.STATUS_CANCELLED).alias("cancelled"),

@@ -60,10 +60,19 @@ def outcome_rates(counts: DataFrame, key: str) -> DataFrame:
 
 
 def monthly_outcome_counts(operations: DataFrame, late_from: int = S.LATE_FROM_MINUTES) -> DataFrame:
-    """Per two-digit month: row count and the six outcome counters."""
-    status = status_of(flag_set("cancelled"), flag_set("diverted"))
-    return operations.groupBy("month").agg(
-        *_outcome_counts(status, int_or_zero("dep_delay"), int_or_zero("arr_delay"), late_from)
+    """Per two-digit month: row count and the six outcome counters.
+
+    Status and delays are parsed once in a projection below the aggregate,
+    so the six counters test plain columns instead of re-parsing the flags.
+    """
+    parsed = operations.select(
+        "month",
+        status_of(flag_set("cancelled"), flag_set("diverted")).alias("status"),
+        int_or_zero("dep_delay").alias("dep"),
+        int_or_zero("arr_delay").alias("arr"),
+    )
+    return parsed.groupBy("month").agg(
+        *_outcome_counts(F.col("status"), F.col("dep"), F.col("arr"), late_from)
     )
 
 
@@ -79,9 +88,9 @@ def monthly_punctuality(operations: DataFrame, late_from: int = S.LATE_FROM_MINU
 
 def outcome_rates_by(typed: DataFrame, key: str, late_from: int = S.LATE_FROM_MINUTES) -> DataFrame:
     """The six outcome rates of typed flights grouped by any column."""
-    status = status_of("cancelled", "diverted")
-    counts = typed.groupBy(key).agg(
-        *_outcome_counts(status, F.col("dep_delay"), F.col("arr_delay"), late_from)
+    parsed = typed.select(key, status_of("cancelled", "diverted").alias("status"), "dep_delay", "arr_delay")
+    counts = parsed.groupBy(key).agg(
+        *_outcome_counts(F.col("status"), F.col("dep_delay"), F.col("arr_delay"), late_from)
     )
     return outcome_rates(counts, key)
 
