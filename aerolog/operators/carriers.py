@@ -230,3 +230,45 @@ def punctuality_cube(banded: DataFrame, late_from: int = S.LATE_FROM_MINUTES) ->
         (F.col("arr_late") / F.col("total_flights")).cast("double").alias("arr_delayed_rate"),
         (F.col("cancelled") / F.col("total_flights")).cast("double").alias("cancelled_rate"),
     )
+
+
+def monthly_delay_cause_shares(typed: DataFrame) -> DataFrame:
+    """Per calendar month, each cause's share of all cause-attributed minutes.
+
+    Cause minutes are int(f) of the five cause fields (missing counts 0);
+    months whose flights carry no cause minutes give null shares.
+    """
+    per_month = typed.where(F.col("month").isNotNull()).groupBy("month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        *[F.sum(int_or_zero(c).cast("long")).alias(out) for c, out in CAUSE_OUTPUT.items()],
+    )
+    total = sum((F.col(out) for out in CAUSE_OUTPUT.values()), F.lit(0).cast("long"))
+    with_total = per_month.withColumn("cause_minutes", total)
+    shares = [
+        F.when(F.col("cause_minutes") > 0, F.col(out) / F.col("cause_minutes")).cast("double").alias(
+            out.replace("_minutes", "_share")
+        )
+        for out in CAUSE_OUTPUT.values()
+    ]
+    return with_total.select("month", "flights", "cause_minutes", *shares)
+
+
+def carrier_hub_concentration(summary: DataFrame) -> DataFrame:
+    """How concentrated each carrier's departures are on few origin airports.
+
+    ``concentration`` is the Herfindahl index, the sum over origins of the
+    squared share of the carrier's departures (1 for a single airport);
+    ``top_origin`` is the busiest origin (ties to the smallest code) and
+    ``top_share`` its share.  Flights are counted per (carrier, origin)
+    first, so the carrier-level step sees one row per airport.
+    """
+    counts = summary.groupBy("carrier", "origin").agg(F.count(F.lit(1)).alias("n"))
+    per = Window.partitionBy("carrier")
+    shared = counts.withColumn("share", F.col("n") / F.sum("n").over(per))
+    return shared.groupBy("carrier").agg(
+        F.sum("n").alias("flights"),
+        F.count(F.lit(1)).alias("origins"),
+        F.sum(F.col("share") * F.col("share")).alias("concentration"),
+        F.min_by("origin", F.struct((-F.col("n")).alias("neg_n"), F.col("origin"))).alias("top_origin"),
+        F.max("share").alias("top_share"),
+    )

@@ -209,3 +209,13 @@ def log_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_times_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean taxi-out and taxi-in minutes of completed flights per airport."""
     return R.taxi_times_by_airport(inputs.typed(spark, data_dir))
+
+
+def monthly_delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of delay-cause minutes per cause and calendar month."""
+    return C.monthly_delay_cause_shares(inputs.typed(spark, data_dir))
+
+
+def carrier_hub_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Herfindahl concentration of each carrier's departures over origins."""
+    return C.carrier_hub_concentration(inputs.summary(spark, data_dir))

@@ -600,3 +600,22 @@ AIRPORT_DELAY_REPORT_LABELLED_SQL = _airport_report(True)
 AIRPORT_DELAY_REPORT_PLAIN_SQL = _airport_report(False)
 
 LINE_COUNT_EXPORT_SQL = LINE_COUNTS_SQL
+
+MONTHLY_DELAY_CAUSE_SHARES_SQL = (
+    "SELECT month, flights, cause_minutes, "
+    + ", ".join(
+        f"CASE WHEN cause_minutes > 0 THEN CAST({o} AS DOUBLE) / cause_minutes END AS {o.replace('_minutes', '_share')}"
+        for o in _CAUSE_OUT
+    )
+    + " FROM (SELECT month, CAST(count(*) AS BIGINT) AS flights, "
+    + ", ".join(f"CAST(sum({_int_or_zero(c)}) AS BIGINT) AS {o}" for c, o in zip(FLIGHT_FIELDS[24:29], _CAUSE_OUT))
+    + ", CAST(" + " + ".join(f"sum({_int_or_zero(c)})" for c in FLIGHT_FIELDS[24:29])
+    + f" AS BIGINT) AS cause_minutes FROM {_TYPED} t WHERE month IS NOT NULL GROUP BY month) m"
+)
+
+CARRIER_HUB_CONCENTRATION_SQL = (
+    "SELECT carrier, CAST(sum(n) AS BIGINT) AS flights, CAST(count(*) AS BIGINT) AS origins, "
+    "sum(share * share) AS concentration, arg_min(origin, (-n, origin)) AS top_origin, max(share) AS top_share "
+    "FROM (SELECT carrier, origin, n, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY carrier) AS share FROM "
+    f"(SELECT carrier, origin, count(*) AS n FROM {_SUMMARY} s GROUP BY carrier, origin) c) x GROUP BY carrier"
+)

@@ -48,6 +48,8 @@ CASES = [
     (A.top_repeated_lines, R.TOP_REPEATED_LINES_SQL),
     (A.log_word_counts, R.LOG_WORD_COUNTS_SQL),
     (A.taxi_times_by_airport, R.TAXI_TIMES_BY_AIRPORT_SQL),
+    (A.monthly_delay_cause_shares, R.MONTHLY_DELAY_CAUSE_SHARES_SQL),
+    (A.carrier_hub_concentration, R.CARRIER_HUB_CONCENTRATION_SQL),
 ]
 
 
