@@ -11,7 +11,7 @@ from aerolog.operators import punctuality as P
 from aerolog.operators import quality as Q
 from aerolog.operators import routes as R
 from aerolog.operators import timeseries as T
-from aerolog.operators.transforms import flight_summary as summarize, with_distance_band
+from aerolog.operators.transforms import with_distance_band
 from aerolog.plans import inputs
 from aerolog.plans.workspace import fresh_path
 from aerolog.sources import lookups

@@ -11,7 +11,6 @@ from aerolog.plans import inputs
 from aerolog.plans.workspace import fresh_path, int_setting
 from aerolog.sinks import reports, text
 from aerolog.sources import lookups
-from aerolog.sources.flights import split_cut_off
 from aerolog.sources.text import log_lines
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from aerolog.plans import analyses as A
-from aerolog.plans import headline as H
 from aerolog.plans import reference_sql as R
 from aerolog.plans import tables as T
 from conftest import data_dir, duck, same_rows

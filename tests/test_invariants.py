@@ -8,7 +8,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from aerolog.operators import punctuality as P
 from aerolog.plans import headline as H
