@@ -1,4 +1,4 @@
-"""Checks that judge a file set before analysis: field profiles, repeated
+"""Checks that assess a file set before analysis: field profiles, repeated
 rows, codes missing from the lookups, ambiguous lookup codes and the line
 accounting of deliveries."""
 

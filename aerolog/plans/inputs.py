@@ -38,7 +38,7 @@ def flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed(spark: SparkSession, data_dir: str, keep_raw=()) -> DataFrame:
     """clean_flights rows of the history (cut-off rows left out).
 
-    ``keep_raw`` names fields also kept as their original text, ``raw_<name>``.
+    ``keep_raw`` names fields also kept as their text as read, ``raw_<name>``.
     """
     return clean_flights(raw_flights(spark, data_dir), keep_raw).rows
 

@@ -17,7 +17,7 @@ from aerolog.sinks import tables
 from aerolog.sources.delivery import classify_lines, parse_delivery, delivered_flights
 from aerolog.sources.flights import split_cut_off
 
-# Source name under which the original history is logged in the append log.
+# Source name under which the initial flight history is logged in the append log.
 HISTORY_SOURCE = "flights"
 
 
