@@ -96,9 +96,11 @@ def aircraft_delay_propagation(typed: DataFrame) -> DataFrame:
         .where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day_of_month").isNotNull())
         .dropDuplicates()
     )
-    day = Window.partitionBy(*day_key).orderBy(
-        "sched_dep_time", "flight_num", "origin", "dest"
-    )
+    # Legs are ordered by schedule, then flight number and airports; the
+    # remaining fields break any tie, so a recomputed task pairs identically.
+    order = ["sched_dep_time", "flight_num", "origin", "dest"]
+    ties = [c for c in S.FLIGHT_FIELDS if c not in order and c not in day_key]
+    day = Window.partitionBy(*day_key).orderBy(*order, *ties)
     paired = legs.select(
         "tail_num", "year", "month", "day_of_month", "sched_dep_time", "flight_num",
         "origin", "dep_delay",

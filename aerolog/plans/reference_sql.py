@@ -510,7 +510,10 @@ AIRCRAFT_DELAY_PROPAGATION_SQL = (
     "AND regexp_matches(tail_num, '^N[0-9]') AND year IS NOT NULL AND month IS NOT NULL "
     "AND day_of_month IS NOT NULL) l "
     "WINDOW w AS (PARTITION BY tail_num, year, month, day_of_month "
-    "ORDER BY sched_dep_time, flight_num, origin, dest)) p WHERE leg > 1"
+    "ORDER BY sched_dep_time, flight_num, origin, dest, "
+    + ", ".join(c for c in FLIGHT_FIELDS if c not in (
+        "sched_dep_time", "flight_num", "origin", "dest", "tail_num", "year", "month", "day_of_month"))
+    + ")) p WHERE leg > 1"
 )
 
 
