@@ -164,16 +164,18 @@ def origin_daily_delays_stream(flights: DataFrame, out: str, checkpoint: str,
     """
     completed = with_flight_date(completed_flights(flight_summary(clean_flights(flights).rows)))
     timed = completed.withColumn("event_time", F.col("flight_date").cast("timestamp"))
+    # The day's own midnight is the event time and a grouping key, so days
+    # never shift with the session time zone (fixed windows align to UTC).
     daily = (
         timed.withWatermark("event_time", lateness)
-        .groupBy("origin", F.window("event_time", "1 day").alias("day"))
+        .groupBy("origin", "event_time")
         .agg(
             F.count(F.lit(1)).alias("flights"),
             F.sum(F.greatest(F.col("dep_delay"), F.lit(0)).cast("long")).alias("minutes"),
         )
         .select(
             "origin",
-            F.col("day.start").cast("date").alias("flight_date"),
+            F.col("event_time").cast("date").alias("flight_date"),
             "flights",
             (F.col("minutes") / F.col("flights")).cast("double").alias("mean_dep_delay"),
         )

@@ -114,3 +114,22 @@ def test_history_table_rewrites_whole(spark):
     second = T.flight_history_table(spark, d)
     same_rows(second.collect(), first)
     same_rows(first, H.clean_flights(spark, d).collect())
+
+
+def test_origin_daily_delays_match_completed_days(spark):
+    d = data_dir("sf0.01")
+    got = {(r.origin, r.flight_date): (r.flights, r.mean_dep_delay) for r in ST.stream_origin_daily_delays(spark, d).collect()}
+    from aerolog.operators.timeseries import with_flight_date
+    from aerolog.plans import inputs
+
+    days = with_flight_date(inputs.completed(spark, d)).groupBy("origin", "flight_date").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.greatest("dep_delay", F.lit(0))).alias("m")
+    )
+    batch = {(r.origin, r.flight_date): (r.n, r.m) for r in days.collect()}
+    # Every emitted day is a real (origin, day) with the batch values; in one
+    # batch only the days within the watermark delay of the last date stay open.
+    assert got and set(got) <= set(batch)
+    for key, (n, m) in got.items():
+        assert n == batch[key][0] and abs(m - batch[key][1]) < 1e-9
+    last = max(k[1] for k in batch)
+    assert all(k in got for k in batch if (last - k[1]).days > 3)
