@@ -38,3 +38,19 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def int_setting(spark: SparkSession, key: str, default: int) -> int:
     """An integer job parameter settable at launch with ``--conf key=value``."""
     return int(spark.conf.get(key, str(default)))
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint but computes the input only once
+    and stores it columnar.  An input with fewer partitions than the cluster
+    has cores (one small file, say) is spread over the cores first, so the
+    passes that follow run in parallel; larger inputs keep their layout.
+    """
+    path = fresh_path(spark, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
