@@ -40,6 +40,19 @@ def int_setting(spark: SparkSession, key: str, default: int) -> int:
     return int(spark.conf.get(key, str(default)))
 
 
+def spread(spark: SparkSession, df, *cols: str):
+    """Spread a narrow input (fewer partitions than cores) over the cores.
+
+    With ``cols`` rows are hashed on them, so each value lands in one task.
+    Inputs that already have a partition per core are returned unchanged,
+    so on a cluster this adds no shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *cols) if cols else df.repartition(cores)
+    return df
+
+
 def materialize(spark: SparkSession, df, name: str):
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
@@ -49,8 +62,5 @@ def materialize(spark: SparkSession, df, name: str):
     passes that follow run in parallel; larger inputs keep their layout.
     """
     path = fresh_path(spark, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    df.write.mode("errorifexists").parquet(path)
+    spread(spark, df).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
