@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from aerolog.llm.text import PUNCTUATION_BREAKS, mix, steps, words
 
 #: Steps of the walk that keys are sampled from, and steps in a key.
-WALK_STEPS, KEY_STEPS = 12, 4
+WALK_STEPS, KEY_STEPS = 12, 5
+#: Words that a key must stand on; fewer are too common to tell a passage.
+KEY_WORDS = 4
 #: Most keys per window; fewer when the wanted recall is reached.
 MOST_WALKS = 24
 #: Items that are searched for in one pass over the documents.
@@ -31,6 +33,8 @@ ITEMS_AT_ONCE = 20_000
 LEAST_WORDS = 5
 
 _FILTER_BITS = 20
+# Keeps the start of a window that would begin before the batch positive.
+_SHIFT = 1 << 32
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,14 +72,18 @@ class Walk:
         bits = mix(hashes ^ self.seed)
         at, stand = at, at.copy()
         key, seen = np.zeros(len(at), np.uint64), []
+        last, moves = at - 1, np.zeros(len(at), np.int8)
         for step in range(self.steps[-1] + 1):
             stand = np.minimum(stand, len(hashes) - 1)
             if step in self.steps:
                 key = (key ^ hashes[stand]) * np.uint64(0x9E3779B97F4A7C15)
                 key ^= key >> np.uint64(29)
+                moves = moves + (stand != last)
+                last = stand
+                alive = moves >= KEY_WORDS - KEY_STEPS + len(seen) + 1
                 if known is not None:
-                    alive = known[len(seen)][key >> np.uint64(64 - _FILTER_BITS)]
-                    at, stand, key = at[alive], stand[alive], key[alive]
+                    alive &= known[len(seen)][key >> np.uint64(64 - _FILTER_BITS)]
+                at, stand, last, moves, key = at[alive], stand[alive], last[alive], moves[alive], key[alive]
                 seen.append(key)
             stand = stand + ((bits[np.minimum(stand, len(bits) - 1)] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
         return at, key, seen
@@ -88,19 +96,20 @@ class Searcher:
         self.items, self.similarity = items, similarity
         self.tables = []
         # Every word of an item may begin a key, so an edit spoils only the keys around it.
-        owner = np.repeat(np.arange(len(items.ids)), np.diff(items.first))
         for seed in range(walks):
             walk = Walk(seed)
-            keys, filters = [], [np.zeros(1 << _FILTER_BITS, bool) for _ in range(KEY_STEPS)]
+            keys, owner, ahead, filters = [], [], [], [np.zeros(1 << _FILTER_BITS, bool) for _ in range(KEY_STEPS)]
             for item in range(len(items.ids)):
                 own = items.words(item)
-                _, key, seen = walk.keys(own, np.arange(len(own)))
+                at, key, seen = walk.keys(own, np.arange(len(own)))
                 keys.append(key)
+                owner.append(np.full(len(at), item))
+                ahead.append(at)
                 for f, k in zip(filters, seen):
                     f[k >> np.uint64(64 - _FILTER_BITS)] = True
             keys = np.concatenate(keys)
             order = np.argsort(keys, kind="stable")
-            self.tables.append((walk, filters, keys[order], owner[order], (np.arange(len(keys)) - items.first[owner])[order]))
+            self.tables.append((walk, filters, keys[order], np.concatenate(owner)[order], np.concatenate(ahead)[order]))
 
     def find(self, first: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """(text, item, first word, words, edits): the best match of each item in each text."""
@@ -112,14 +121,12 @@ class Searcher:
             low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
             n = high - low
             rows = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-            found.append(np.stack([item[rows], np.repeat(at, n) - ahead[rows]], 1))
-        found = np.unique(np.concatenate(found), axis=0)
+            found.append((item[rows] << 40) + np.repeat(at, n) - ahead[rows] + _SHIFT)
+        found = np.unique(np.concatenate(found))
+        which, start = found >> 40, (found & ((1 << 40) - 1)) - _SHIFT
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        cuts = np.flatnonzero(np.diff(found[:, 0])) + 1
-        for group in np.split(found, cuts) if len(found) else []:
-            item = int(group[0, 0])
-            pattern = self.items.words(item)
-            self._verify(item, pattern, group[:, 1], first, hashes, best)
+        for item in np.unique(which).tolist():
+            self._verify(item, self.items.words(item), start[which == item], first, hashes, best)
         return [(text, item, *match) for (text, item), match in sorted(best.items())]
 
     def _verify(self, item: int, pattern: np.ndarray, start: np.ndarray, first: np.ndarray, hashes: np.ndarray, best: dict) -> None:

@@ -112,7 +112,7 @@ class Rule:
 
 #: A text that breaks one of these is no prose worth training on.
 RULES = (
-    Rule("many symbols", lambda m: 10 * m.n_symbols > m.word_chars),
+    Rule("many symbols", lambda m: 10 * m.n_symbols > m.n_words),
     Rule("mostly capitals", lambda m: 2 * m.n_upper > np.maximum(m.n_letters, 1)),
     Rule("words too long or short", lambda m: (m.word_chars > 20 * m.n_words) | (m.word_chars < 2 * m.n_words)),
     Rule("many repeated lines", lambda m: 3 * m.n_dup_lines > np.maximum(m.n_words, 1)),
