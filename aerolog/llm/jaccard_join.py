@@ -1,9 +1,11 @@
 """Group documents whose word n-grams overlap, losing no link.
 
 1. Equal n-gram sets are one *text*, named by its smallest document id.
-2. Two similar texts share one of their rarest n-grams, so only texts that share
-   one of those can be linked.  Rarity comes from counts over all documents in a
-   table of fixed size; a wrong count costs time, never a link.
+2. Of a text with n n-grams, of which m may be missing in a similar one, the 2m + 1
+   smallest by hash are compared over all texts.  Similar texts have about half of
+   these in common, so a text that shares fewer of its own is linked with nothing;
+   the others are joined by their rarest shared ones, of which similar texts have
+   one in common.
 3. Texts connected by such n-grams form pools, and links never leave a pool.
    Small pools are searched together in one task, a large one in parts that are
    dealt anew several times; what is left between its groups is checked by pairs.
@@ -18,15 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolog.llm.graph import components
 from aerolog.llm.storage import stored
 from aerolog.llm.text import mix, shingles, steps, words
 
-#: Counters of the n-gram count table.
-COUNTERS = 1 << 21
 #: N-grams of the texts that one task searches.
 SEARCHED_AT_ONCE = 3_000_000
 #: A table of document ids up to this many rows is broadcast; a larger one is joined by a shuffle.
@@ -46,42 +46,23 @@ def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(doc[new], np.arange(len(texts) + 1)), grams[new]
 
 
-def ngram_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How common n-grams are over all documents: a logarithmic count for each of COUNTERS hash values."""
-
-    def add(tables: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint32)
-        for table in tables:
-            total += np.minimum(table, np.uint32(2**31) - np.minimum(total, np.uint32(2**31)))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint32)
-        for batch in steps(batches):
-            at = (ngram_sets(batch["text"], size)[1] % np.uint64(COUNTERS)).astype(np.int64)
-            np.add.at(total, at, 1) if len(at) < 1000 else total.__iadd__(np.bincount(at, minlength=COUNTERS).astype(np.uint32))
-        yield from add(iter([total]))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from add(np.frombuffer(x.as_py(), np.uint32) for b in batches for x in b["counts"])
-
-    # Tables of one fixed size are added up by a few tasks and then by one.
-    tables = docs.select("text").mapInArrow(count, "counts binary").repartition(16).mapInArrow(merge, "counts binary")
-    total = np.frombuffer(tables.repartition(1).mapInArrow(merge, "counts binary").collect()[0]["counts"], np.uint32)
-    return np.minimum(8 * np.log2(total + 1.0), 255).astype(np.uint8)
-
-
 def _least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
     """The overlap that any text similar to one with ``size`` n-grams has with it."""
     return -(-size * percent // 100)
 
 
-def text_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: its n-gram set's size and 128-bit name, and its rarest n-grams.
+def _least_shared(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its smallest n-grams a text shares at least with those of a similar one.
 
-    Only so many that two similar sets, both sorted alike, must share one.
+    Holds for the smaller of two texts, which has at least ``_least_overlap`` n-grams.
     """
-    common = docs.sparkSession.sparkContext.broadcast(ngram_counts(docs, size))
+    other = _least_overlap(size, percent)
+    least = _least_overlap(other, percent)
+    return np.minimum(other - least + 1, least)
+
+
+def text_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document: its n-gram set's size and 128-bit name, its smallest n-grams, and how many of them it must share."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
@@ -89,16 +70,26 @@ def text_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
             n = np.diff(bounds)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + np.uint64(salt)), dtype=np.uint64)]) for salt in (11, 23)]
             a, b = ((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums)
-            doc = np.repeat(np.arange(len(n)), n)
-            order = np.lexsort((grams, common.value[(grams % np.uint64(COUNTERS)).astype(np.int64)], doc))
+            taken = np.minimum(n, 2 * (n - _least_overlap(n, percent)) + 1)
             place = np.arange(len(grams)) - np.repeat(bounds[:-1], n)
-            rare = np.where(n > 0, n - _least_overlap(n, percent) + 1, 0)
-            keys = grams[order][place < np.repeat(rare, n)].view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)]), pa.int32()), pa.array(keys))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(a), pa.array(b), lists], names=["doc_id", "n", "set_a", "set_b", "rare"])
+            keys = grams[place < np.repeat(taken, n)].view(np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(taken)]), pa.int32()), pa.array(keys))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, (n, a, b)), lists, pa.array(_least_shared(n, percent))], names=["doc_id", "n", "set_a", "set_b", "smallest", "must_share"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n long, set_a long, set_b long, rare array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n long, set_a long, set_b long, smallest array<long>, must_share long")
+
+
+def _meetings(signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """(doc_id, gram, n): the n-grams over which each distinct text may meet similar ones."""
+    grams = signed.join(texts.select("doc_id", "set_a", "set_b"), ["doc_id", "set_a", "set_b"], "left_semi")
+    grams = grams.select("doc_id", F.explode("smallest").alias("gram"))
+    shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    shared = grams.join(shared, "gram").join(texts.select("doc_id", "n", "must_share"), "doc_id")
+    # One text's own n-grams are few; all but `must_share` - 1 of them, the rarest, are enough.
+    of_text = Window.partitionBy("doc_id")
+    ranked = shared.select("*", F.count(F.lit(1)).over(of_text).alias("found"), F.row_number().over(of_text.orderBy("times", "gram")).alias("rank"))
+    return ranked.where("rank <= found - must_share + 1").select("doc_id", "gram", "n")
 
 
 def search_overlaps(bounds: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
@@ -191,15 +182,10 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, se
     docs = docs.select("doc_id", "text")
     signed = stored(text_signatures(docs, size, percent), "text-signatures")
     name = ["set_a", "set_b", "n"]
-    texts = stored(signed.where("n > 0").groupBy(*name).agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null"), "distinct-texts")
-
-    # Texts that share a rare n-gram are connected through the smallest id that has it.
-    # Copies sign alike, so the smallest and largest signature tell whether texts differ.
-    rare = signed.where("n > 0").select("set_a", F.explode("rare").alias("gram"))
-    shared = rare.groupBy("gram").agg(F.min("set_a").alias("hub"), F.max("set_a").alias("other")).where("hub < other").select("gram", "hub")
-    of_set = signed.where("n > 0").select("doc_id", "set_a", "set_b", F.explode("rare").alias("gram"))
-    meets = of_set.join(shared, "gram").groupBy("set_a", "set_b", "gram", "hub").agg(F.min("doc_id").alias("doc_id"))
-    meets = stored(meets.where("doc_id is not null").select("doc_id", "gram"), "shared-ngrams")
+    texts = stored(signed.where("n > 0").groupBy(*name, "must_share").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null"), "distinct-texts")
+
+    meets = stored(_meetings(signed, texts), "shared-ngrams")
+    # Texts with a common n-gram are connected through the smallest id that has it.
     hubs = meets.groupBy("gram").agg(F.min("doc_id").alias("hub"))
     edges = meets.join(hubs, "gram").where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     pools = stored(components(edges).join(texts.select(F.col("doc_id").alias("node"), "n"), "node"), "pools")
@@ -215,14 +201,14 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, se
 
     large = members.where(F.col("weight") > searched_at_once)
     if not large.isEmpty():
-        links = links.unionByName(_links_in_large_pools(large, meets, texts, docs, size, percent, searched_at_once))
+        links = links.unionByName(_links_in_large_pools(large, meets, docs, size, percent, searched_at_once))
     groups = components(links)
     roots = texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*name, F.coalesce("component", "doc_id").alias("component_id"))
     known = signed.where("n > 0").select("doc_id", *name).join(roots, name, "left").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
     return known.unionByName(signed.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id")))
 
 
-def _links_in_large_pools(large: DataFrame, meets: DataFrame, texts: DataFrame, docs: DataFrame, size: int, percent: int, searched_at_once: int) -> DataFrame:
+def _links_in_large_pools(large: DataFrame, meets: DataFrame, docs: DataFrame, size: int, percent: int, searched_at_once: int) -> DataFrame:
     """Links (a, b) that connect all that is connected in pools too large for one task."""
     deals = F.explode(F.sequence(F.lit(1), F.lit(DEALS))).alias("deal")
     dealt = large.select("doc_id", "component", "weight", deals)
@@ -231,7 +217,7 @@ def _links_in_large_pools(large: DataFrame, meets: DataFrame, texts: DataFrame,
     found = stored(_search(dealt.select("doc_id", bin_.alias("bin")), docs, size, percent), "dealt-links").where("root <> doc_id")
     links = found.select(F.col("root").alias("a"), F.col("doc_id").alias("b")).distinct()
     groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("so_far"))
-    left = meets.join(large.select("doc_id"), "doc_id").join(groups, "doc_id", "left").join(texts.select("doc_id", "n"), "doc_id")
+    left = meets.join(large.select("doc_id"), "doc_id").join(groups, "doc_id", "left")
     left = stored(left.select("doc_id", "gram", "n", F.coalesce("so_far", "doc_id").alias("so_far")), "unlinked")
     # Only n-grams that still lie in two groups can hold a missing link.
     open_ = left.groupBy("gram").agg(F.min("so_far").alias("low"), F.max("so_far").alias("high")).where("low < high").select("gram")
