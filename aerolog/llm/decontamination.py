@@ -170,7 +170,7 @@ def nearest(pattern: np.ndarray, windows: np.ndarray, inside: np.ndarray) -> tup
 def walks_for_recall(items: Items, similarity: float, recall: float) -> int:
     """How many keys find ``recall`` of the items after as many random edits as are allowed."""
     random = np.random.default_rng(3)
-    chosen = random.permutation(len(items.ids))[:200]
+    chosen = random.integers(len(items.ids), size=1000)
     texts = []
     for item in chosen:
         own = list(items.words(item))
