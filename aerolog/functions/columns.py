@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerolog import schema as S
 
 # A whole-field ASCII integer, optionally signed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Characters up to U+0020 count as blank, as Java's String.trim treats them.
 NON_BLANK_PATTERN = r"[^\x00-\x20]"
 

@@ -139,7 +139,7 @@ def carrier_yearly_trend(summary: DataFrame) -> DataFrame:
     )
     prev = yearly.select(
         "carrier",
-        (F.col("year") + 1).alias("year"),
+        (F.col("year").cast("long") + 1).alias("year"),
         F.col("flights").alias("prev_year_flights"),
         F.col("cancelled_rate").alias("prev_rate"),
     )

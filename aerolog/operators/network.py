@@ -9,6 +9,8 @@ lineage, and the plan, stay short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def undirected_edges(summary: DataFrame) -> DataFrame:
     return pairs.unionByName(back).distinct()
 
 
-def connected_components(summary: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(summary: DataFrame) -> DataFrame:
     """Label each airport with the smallest code of its connected network.
 
     Minimum-label propagation: each round every vertex takes the smallest
@@ -42,7 +44,7 @@ def connected_components(summary: DataFrame, max_rounds: int = 1000) -> DataFram
     """
     edges = undirected_edges(summary).checkpoint()
     labels = vertices(summary).select("airport", F.col("airport").alias("component")).checkpoint()
-    for rnd in range(1, max_rounds + 1):
+    while True:
         offers = edges.join(labels.withColumnRenamed("airport", "src"), "src").groupBy(
             F.col("dst").alias("airport")
         ).agg(F.min("component").alias("offer"))
@@ -51,7 +53,9 @@ def connected_components(summary: DataFrame, max_rounds: int = 1000) -> DataFram
             F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
             (F.col("offer") < F.col("component")).alias("changed"),
         )
-        updated = updated.checkpoint()
+        # An airport then takes the label of its label, which halves the way to go.
+        ahead = updated.select(F.col("airport").alias("component"), F.col("component").alias("next"))
+        updated = updated.join(ahead, "component").select("airport", F.col("next").alias("component"), "changed").checkpoint()
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("airport", "component")
         if changed == 0:
@@ -68,7 +72,7 @@ def busiest_origin(summary: DataFrame) -> DataFrame:
     )
 
 
-def hops_from_hub(summary: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def hops_from_hub(summary: DataFrame) -> DataFrame:
     """Fewest directed legs from the busiest origin to each reachable airport.
 
     Breadth-first search: each round extends the frontier by one leg and
@@ -77,7 +81,7 @@ def hops_from_hub(summary: DataFrame, max_rounds: int = 1000) -> DataFrame:
     edges = summary.select(F.col("origin").alias("src"), F.col("dest").alias("dst")).distinct().checkpoint()
     reached = busiest_origin(summary).select("airport", F.lit(0).alias("hops")).checkpoint()
     frontier = reached
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         step = (
             frontier.select(F.col("airport").alias("src"))
             .join(edges, "src")
@@ -96,7 +100,7 @@ def hops_from_hub(summary: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 
 def rank_scores(summary: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
+                check_every: int = 5) -> DataFrame:
     """Weighted PageRank of airports, edge weights being flight counts.
 
     Airports without departures spread their score evenly over all
@@ -121,7 +125,7 @@ def rank_scores(summary: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         F.lit(None).cast("double").alias("old"),
     ).checkpoint()
     base = (1.0 - damping) / n
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         flow = edges.join(ranks.select(F.col("airport").alias("src"), "score"), "src").groupBy(
             F.col("dst").alias("airport")

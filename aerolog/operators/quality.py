@@ -48,15 +48,11 @@ def flight_field_profile(rows: DataFrame) -> DataFrame:
         F.sum(F.when(bad, n).otherwise(0)).alias("bad_number_count"),
         F.count(v).alias("distinct_count"),
     )
-    return profile.select(
-        "column_name",
-        F.col("rows").cast("long"),
-        F.col("null_count").cast("long"),
-        F.col("na_count").cast("long"),
-        F.col("empty_count").cast("long"),
-        F.when(numeric, F.col("bad_number_count")).cast("long").alias("bad_number_count"),
-        F.col("distinct_count").cast("long"),
-    )
+    # An empty table has every field too, with zero counts.
+    fields = rows.sparkSession.createDataFrame([(c,) for c in S.FLIGHT_FIELDS], "column_name string")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in profile.columns[1:]}
+    counts["bad_number_count"] = F.when(numeric, counts["bad_number_count"]).alias("bad_number_count")
+    return fields.join(profile, "column_name", "left").select("column_name", *counts.values())
 
 
 def row_copies(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolog import schema as S
+from aerolog.functions import int_or_null
 from aerolog.operators.joins import sized_broadcast
 from aerolog.operators.punctuality import clamped_mean, rate
 from aerolog.sources.lookups import airport_lookup
@@ -170,12 +171,11 @@ def taxi_times_by_airport(typed: DataFrame) -> DataFrame:
     """
     done = typed.where(~F.col("cancelled") & ~F.col("diverted"))
     ends = done.select(
-        F.expr(
-            "stack(2, origin, CASE WHEN taxi_out RLIKE '^[+-]?[0-9]+$' THEN try_cast(taxi_out AS INT) END, 'out', "
-            "dest, CASE WHEN taxi_in RLIKE '^[+-]?[0-9]+$' THEN try_cast(taxi_in AS INT) END, 'in') "
-            "AS (airport, minutes, side)"
-        )
-    ).where(F.col("minutes").isNotNull())
+        F.explode(F.array(
+            F.struct(F.col("origin").alias("airport"), int_or_null("taxi_out").alias("minutes"), F.lit("out").alias("side")),
+            F.struct(F.col("dest").alias("airport"), int_or_null("taxi_in").alias("minutes"), F.lit("in").alias("side")),
+        )).alias("e")
+    ).select("e.*").where(F.col("minutes").isNotNull())
     side = F.col("side")
     return ends.groupBy("airport").agg(
         F.count_if(side == "out").alias("departures_timed"),

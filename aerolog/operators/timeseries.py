@@ -71,13 +71,15 @@ def origin_delay_anomaly_days(completed: DataFrame, z: float = 3.0, min_days: in
     days = _origin_days(completed).withColumn(
         "day_mean", (F.col("minutes") / F.col("flights")).cast("double")
     )
-    stats = days.groupBy("origin").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.avg("day_mean").alias("mean_of_days"),
-        F.stddev_pop("day_mean").alias("sd_of_days"),
+    # One row per day: an origin's window holds as many rows as the history has days.
+    origin = Window.partitionBy("origin")
+    usual = days.select(
+        "*",
+        F.count(F.lit(1)).over(origin).alias("days"),
+        F.avg("day_mean").over(origin).alias("mean_of_days"),
+        F.stddev_pop("day_mean").over(origin).alias("sd_of_days"),
     ).where((F.col("days") >= min_days) & (F.col("sd_of_days") > 0))
-    joined = days.join(stats, "origin")
-    return joined.where(
+    return usual.where(
         F.col("day_mean") > F.col("mean_of_days") + F.lit(z) * F.col("sd_of_days")
     ).select(
         "origin", "flight_date", "flights", "day_mean", "mean_of_days", "sd_of_days",
@@ -88,12 +90,13 @@ def origin_delay_anomaly_days(completed: DataFrame, z: float = 3.0, min_days: in
 def aircraft_delay_propagation(typed: DataFrame) -> DataFrame:
     """Each completed leg of an aircraft next to its previous leg that day."""
     day_key = ["tail_num", "year", "month", "day_of_month"]
-    # Repeats are dropped by a partially aggregated dedup before the window's
-    # shuffle, so a row re-sent many times is folded on the map side.
+    # Rows are dealt by aircraft and day first: dropping repeats and the window
+    # then both work within that one exchange.
     legs = (
         typed.where(~F.col("cancelled") & ~F.col("diverted"))
         .where(F.col("tail_num").rlike(TAIL_PATTERN))
         .where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day_of_month").isNotNull())
+        .repartition(*day_key)
         .dropDuplicates()
     )
     # Legs are ordered by schedule, then flight number and airports; the
@@ -122,11 +125,10 @@ def _scheduled_minutes(hhmm: str) -> Column:
 def hub_connection_counts(typed: DataFrame, min_gap: int = 30, max_gap: int = 120) -> DataFrame:
     """Same-carrier connections per airport, counted without building pairs.
 
-    Arrivals and departures of an (airport, carrier, day) are merged on one
-    time axis; a range window counts, for each departure, the arrivals
-    scheduled ``max_gap``..``min_gap`` minutes earlier, and for each arrival
-    whether a departure follows in that range.  Work is linear in the
-    flights, even at an airport where a carrier has thousands a day.
+    Arrivals and departures are counted per minute of an (airport, carrier,
+    day); range windows over these counts, at most one row per minute, give for
+    each minute the arrivals ``max_gap``..``min_gap`` minutes earlier and the
+    departures as much later.
     """
     flights = with_flight_date(
         typed.where(~F.col("cancelled") & ~F.col("diverted")).dropDuplicates()
@@ -142,18 +144,19 @@ def hub_connection_counts(typed: DataFrame, min_gap: int = 30, max_gap: int = 12
                      F.lit(0).alias("is_arr"), F.lit(1).alias("is_dep")),
         )).alias("e"),
     ).select("e.airport", "carrier", "flight_date", "e.t", "e.is_arr", "e.is_dep")
+    minutes = events.groupBy("airport", "carrier", "flight_date", "t").agg(
+        F.sum("is_arr").alias("arrivals"), F.sum("is_dep").alias("departures")
+    )
     axis = Window.partitionBy("airport", "carrier", "flight_date").orderBy("t")
-    scored = events.select(
-        "airport", "carrier", "is_arr", "is_dep",
-        F.sum("is_arr").over(axis.rangeBetween(-max_gap, -min_gap)).alias("arrivals_before"),
-        F.sum("is_dep").over(axis.rangeBetween(min_gap, max_gap)).alias("departures_after"),
+    scored = minutes.select(
+        "airport", "carrier", "arrivals", "departures",
+        F.sum("arrivals").over(axis.rangeBetween(-max_gap, -min_gap)).alias("arrivals_before"),
+        F.sum("departures").over(axis.rangeBetween(min_gap, max_gap)).alias("departures_after"),
     )
-    dep = F.col("is_dep") == 1
-    arr = F.col("is_arr") == 1
     return scored.groupBy("airport", "carrier").agg(
-        F.sum(F.when(dep, F.col("arrivals_before")).otherwise(0)).cast("long").alias("connections"),
-        F.count_if(arr & (F.col("departures_after") > 0)).alias("arrivals_connecting"),
-        F.count_if(dep & (F.col("arrivals_before") > 0)).alias("departures_connecting"),
+        F.coalesce(F.sum(F.col("departures") * F.col("arrivals_before")), F.lit(0)).cast("long").alias("connections"),
+        F.sum(F.when(F.col("departures_after") > 0, F.col("arrivals")).otherwise(0)).cast("long").alias("arrivals_connecting"),
+        F.sum(F.when(F.col("arrivals_before") > 0, F.col("departures")).otherwise(0)).cast("long").alias("departures_connecting"),
     ).where(F.col("connections") > 0)
 
 

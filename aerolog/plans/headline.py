@@ -17,8 +17,13 @@ from aerolog.sources.text import log_lines
 # Typed views -----------------------------------------------------------------
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed flight history: integer delays and dates, boolean flags, padded times."""
-    return inputs.typed(spark, data_dir)
+    """Typed flight history: integer delays and dates, boolean flags, padded times.
+
+    Cut-off rows are written with their reason to a reject folder.
+    """
+    split = transforms.clean_flights(inputs.raw_flights(spark, data_dir))
+    split.rejects.write.mode("errorifexists").parquet(fresh_path(spark, "clean_flights") + "/rejects")
+    return split.rows
 
 
 def flight_itinerary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,7 @@ def _written_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-def delayed_flights_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def delayed_flights_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write comma-joined itineraries of delayed long flights to a new folder.
 
     Thresholds come from ``spark.aerolog.delayOver`` and
@@ -120,34 +125,37 @@ def delayed_flights_export(spark: SparkSession, data_dir: str) -> DataFrame:
     delay_over = int_setting(spark, "spark.aerolog.delayOver", 1)
     distance_over = int_setting(spark, "spark.aerolog.distanceOver", 1)
     split = transforms.delayed_flights(inputs.raw_flights(spark, data_dir), delay_over, distance_over)
-    out = fresh_path(spark, "delayed_flights_export")
-    text.write_delimited(split.rows, f"{out}/flights")
+    out = out or fresh_path(spark, "delayed_flights_export")
+    text.write_delimited(split.rows, f"{out}/lines")
     split.rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
     return split.rows
 
 
-def _report(spark: SparkSession, name: str, rows: DataFrame, layout: str) -> DataFrame:
-    out = fresh_path(spark, name)
-    reports.write_report(rows, out, layout)
-    return _written_lines(spark, out)
+def _report(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, layout: str, out: str | None) -> DataFrame:
+    """Write a report to ``out``, a new folder: ``lines`` as text, ``rejects`` with their reason."""
+    out = out or fresh_path(spark, name)
+    reports.write_report(rows, f"{out}/lines", layout)
+    rejects = transforms.clean_flights(inputs.raw_flights(spark, data_dir)).rejects
+    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
+    return _written_lines(spark, f"{out}/lines")
 
 
-def monthly_punctuality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_punctuality_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Labelled monthly punctuality lines, ascending by month, in a new folder."""
     monthly = monthly_punctuality(spark, data_dir)
-    return _report(spark, "monthly_punctuality_report", monthly, "monthly")
+    return _report(spark, data_dir, "monthly_punctuality_report", monthly, "monthly", out)
 
 
-def carrier_distance_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_distance_mix_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Labelled distance-mix lines per carrier, ascending by code."""
     mix = carrier_distance_mix(spark, data_dir)
-    return _report(spark, "carrier_distance_mix_report", mix, "distance_mix")
+    return _report(spark, data_dir, "carrier_distance_mix_report", mix, "distance_mix", out)
 
 
-def distance_band_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_band_lateness_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Labelled lateness lines per distance band, ascending by band."""
     late = distance_band_lateness(spark, data_dir)
-    return _report(spark, "distance_band_lateness_report", late, "lateness")
+    return _report(spark, data_dir, "distance_band_lateness_report", late, "lateness", out)
 
 
 def _known_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +168,10 @@ def _known_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def carrier_disruption_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_disruption_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Labelled disruption lines per flying carrier code, ascending by code."""
     rows = _known_carriers(spark, data_dir)
-    return _report(spark, "carrier_disruption_report", rows, "disruption")
+    return _report(spark, data_dir, "carrier_disruption_report", rows, "disruption", out)
 
 
 def _known_origins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,19 +184,19 @@ def _known_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def airport_delay_report_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_delay_report_labelled(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Labelled airport delay lines, ascending by origin code, in one file."""
     rows = _known_origins(spark, data_dir)
-    return _report(spark, "airport_delay_report_labelled", rows, "airport_labelled")
+    return _report(spark, data_dir, "airport_delay_report_labelled", rows, "airport_labelled", out)
 
 
-def airport_delay_report_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_delay_report_plain(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Plain airport delay lines, ascending by origin code, in one file."""
     rows = _known_origins(spark, data_dir)
-    return _report(spark, "airport_delay_report_plain", rows, "airport_plain")
+    return _report(spark, data_dir, "airport_delay_report_plain", rows, "airport_plain", out)
 
 
-def line_count_export(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+def line_count_export(spark: SparkSession, data_dir: str, files: int | None = None, out: str | None = None) -> DataFrame:
     """Write 'line TAB count' text, each part file sorted by line.
 
     Distinct lines grow with the logs, so the output is range-partitioned
@@ -199,11 +207,11 @@ def line_count_export(spark: SparkSession, data_dir: str, files: int | None = No
     """
     counts = line_counts(spark, data_dir)
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = fresh_path(spark, "line_count_export")
+    out = (out or fresh_path(spark, "line_count_export")) + "/lines"
     ordered = text.order_for_output(counts, "line", files=files)
     text.write_delimited(ordered, out, sep="\t")
     written = _written_lines(spark, out)
     return written.select(
-        F.regexp_extract("line", r"(?s)^(.*)\t[0-9]+$", 1).alias("line"),
-        F.regexp_extract("line", r"\t([0-9]+)$", 1).cast("long").alias("occurrences"),
+        F.regexp_extract("line", r"(?s)\A(.*)\t[0-9]+\z", 1).alias("line"),
+        F.regexp_extract("line", r"\t([0-9]+)\z", 1).cast("long").alias("occurrences"),
     )

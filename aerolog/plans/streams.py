@@ -24,8 +24,8 @@ from aerolog.streaming import queries as Q
 
 
 def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    key = hashlib.sha1(data_dir.encode()).hexdigest()[:16]
-    root = f"{shared_dir(spark).rstrip('/')}/{name}/{key}"
+    key = hashlib.sha1(str(data_dir).encode()).hexdigest()[:16]
+    root = f"{shared_dir(spark)}/{name}/{key}"
     return f"{root}/out", f"{root}/checkpoint"
 
 
@@ -92,9 +92,12 @@ def stream_distinct_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_origin_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per origin and day, completed departures and mean delay, once a day is closed."""
+    """Per origin and day, completed departures and mean delay, once a day is closed.
+
+    Departures that arrive later than that are kept apart, in the ``late`` part.
+    """
     out, ck = _stream_dirs(spark, "stream_origin_daily_delays", data_dir)
     Q.wait_all(Q.origin_daily_delays_stream(
         _source(spark, data_dir, "flights", S.RAW_FLIGHT_SCHEMA), out, ck, available_now=True
     ))
-    return spark.read.parquet(out)
+    return Q.daily_delays(spark, out, "closed")

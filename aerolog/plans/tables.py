@@ -12,7 +12,7 @@ from aerolog.operators.joins import sized_broadcast
 from aerolog.operators.punctuality import monthly_punctuality
 from aerolog.operators.transforms import clean_flights, flight_operations
 from aerolog.plans import inputs
-from aerolog.plans.workspace import fresh_path, shared_dir, spread
+from aerolog.plans.workspace import fresh_path, shared_dir
 from aerolog.sinks import tables
 from aerolog.sources.delivery import classify_lines, parse_delivery, delivered_flights
 from aerolog.sources.flights import split_cut_off
@@ -22,8 +22,8 @@ HISTORY_SOURCE = "flights"
 
 
 def _stable_root(spark: SparkSession, name: str, data_dir: str) -> str:
-    key = hashlib.sha1(data_dir.encode()).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/{name}/{key}"
+    key = hashlib.sha1(str(data_dir).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/{name}/{key}"
 
 
 def ingest_lines(flight_lines: DataFrame, out: str) -> DataFrame:
@@ -107,9 +107,8 @@ def flight_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stable_root(spark, "flight_history_table", data_dir)
     split = clean_flights(inputs.raw_flights(spark, data_dir))
     split.rejects.write.mode("errorifexists").parquet(fresh_path(spark, "flight_history_rejects"))
-    # A narrow input is hashed on (year, month) over the cores: the write runs
-    # in parallel and each partition folder still gets one file.
-    rows = spread(spark, split.rows, "year", "month")
+    # Rows of a month go to few files of an even size, however large the input.
+    rows = split.rows.hint("rebalance", "year", "month")
     tables.publish_version(rows, root, partition_by=["year", "month"])
     current = tables.read_current(spark, root)
     return current.select(*S.FLIGHT_FIELDS)

@@ -10,29 +10,30 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job output."""
+    """The shared folder for checkpoints and job output.
+
+    The configured folder itself, not the folder that Spark makes in it for the
+    checkpoints of one application: what a job stores is found again after a
+    restart.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        if not sc.master.startswith("local"):
+    if not sc.getCheckpointDir():
+        if not configured and not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="aerolog-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="aerolog-"))
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder for one run of job ``name``."""
-    return f"{shared_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
 def int_setting(spark: SparkSession, key: str, default: int) -> int:
@@ -40,27 +41,14 @@ def int_setting(spark: SparkSession, key: str, default: int) -> int:
     return int(spark.conf.get(key, str(default)))
 
 
-def spread(spark: SparkSession, df, *cols: str):
-    """Spread a narrow input (fewer partitions than cores) over the cores.
-
-    With ``cols`` rows are hashed on them, so each value lands in one task.
-    Inputs that already have a partition per core are returned unchanged,
-    so on a cluster this adds no shuffle.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *cols) if cols else df.repartition(cores)
-    return df
-
-
-def materialize(spark: SparkSession, df, name: str):
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
-    This cuts the lineage like a checkpoint but computes the input only once
-    and stores it columnar.  An input with fewer partitions than the cluster
-    has cores (one small file, say) is spread over the cores first, so the
-    passes that follow run in parallel; larger inputs keep their layout.
+    This cuts the lineage like a checkpoint, stored columnar.  Rows are dealt
+    evenly over ``spark.sql.shuffle.partitions`` files, so the passes that
+    follow run in parallel even when the input is a single file.
     """
     path = fresh_path(spark, name)
-    spread(spark, df).write.mode("errorifexists").parquet(path)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(files).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -75,12 +75,12 @@ def append_batch(rows: DataFrame, names: DataFrame, root: str) -> str:
     """Append ``rows`` as one batch and log the source ``names`` it holds.
 
     ``names`` has one ``file_name`` per source in the batch.  The data is
-    committed first and the names second, so a stop in between leaves an
+    committed first and the names second, in one file, so a stop in between leaves an
     unlogged batch that readers ignore and a rerun replaces.
     """
     batch = uuid.uuid4().hex
     rows.write.mode("errorifexists").parquet(f"{root}/data/batch={batch}")
-    names.select("file_name", F.lit(batch).alias("batch")).write.mode("append").parquet(
+    names.select("file_name", F.lit(batch).alias("batch")).coalesce(1).write.mode("append").parquet(
         f"{root}/{LOADED}"
     )
     return batch
@@ -112,3 +112,34 @@ def read_latest(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFram
     values = [c for c in changes.columns if c not in keys and c != BATCH]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
     return latest.select(*keys, "v.*")
+
+
+PART_LOG = "batch_id long, part string, closed_until date"
+
+
+def write_part(df: DataFrame, root: str, table: str, part: str | None = None) -> str:
+    """Write ``df`` as one part of ``table``; it counts once :func:`log_part` names it."""
+    part = part or uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{root}/{table}/part={part}")
+    return part
+
+
+def read_part(spark: SparkSession, root: str, table: str, part: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/{table}/part={part}")
+
+
+def log_part(spark: SparkSession, root: str, log: str, batch_id: int, part: str, closed_until) -> None:
+    """Make the part of a streaming batch count, by one row in one file."""
+    row = spark.createDataFrame([(batch_id, part, closed_until)], PART_LOG)
+    row.coalesce(1).write.mode("append").parquet(f"{root}/{log}")
+
+
+def read_parts(spark: SparkSession, root: str, log: str) -> DataFrame:
+    """The log of parts that count."""
+    path = f"{root}/{log}"
+    return spark.read.schema(PART_LOG).parquet(path) if _exists(spark, path) else spark.createDataFrame([], PART_LOG)
+
+
+def read_logged(spark: SparkSession, root: str, table: str, log: DataFrame) -> DataFrame:
+    """All rows of ``table`` whose part is in ``log``."""
+    return spark.read.parquet(f"{root}/{table}").join(sized_broadcast(log.select("part")), "part", "left_semi").drop("part")

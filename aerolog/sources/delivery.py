@@ -22,7 +22,7 @@ KIND_PARSED = "parsed"
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     return (
         lines.withColumn("crlf", F.col("line").endswith("\r"))
         .withColumn("text", text)

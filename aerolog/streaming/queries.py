@@ -37,13 +37,15 @@ LINE_TABLE_SCHEMA = T.StructType([
 ])
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files arriving under ``path``, with a fixed schema."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files arriving under ``path``, with a fixed schema.
+
+    A batch takes all files that have arrived, or ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -155,33 +157,66 @@ def distinct_rows_stream(flights: DataFrame, out: str, checkpoint: str,
     return _start(distinct.writeStream.format("parquet").option("path", out), checkpoint, available_now)
 
 
-def origin_daily_delays_stream(flights: DataFrame, out: str, checkpoint: str,
-                               lateness: str = "3 days", available_now: bool = False) -> StreamingQuery:
+DAY_PARTS = "_day_parts"
+
+
+def daily_delays(spark: SparkSession, root: str, part: str) -> DataFrame:
+    """The ``closed``, ``open`` or ``late`` days that the daily delay stream has written.
+
+    ``closed`` days are final.  ``open`` ones may still grow, and ``late`` holds
+    departures that came after their day was closed; together the three hold
+    every completed departure with a date once.
+    """
+    log = tables.read_parts(spark, root, DAY_PARTS)
+    days = tables.read_logged(spark, root, "closed" if part == "closed" else "days", log)
+    if part == "open":
+        until = log.agg(F.max("closed_until")).first()[0]
+        days = days.where(~F.col("late") & (F.col("flight_date") >= F.lit(until)))
+    elif part == "late":
+        days = days.where("late")
+    mean = (F.sum("minutes") / F.sum("flights")).cast("double").alias("mean_dep_delay")
+    return days.groupBy("origin", "flight_date").agg(F.sum("flights").alias("flights"), mean)
+
+
+def origin_daily_delays_stream(flights: DataFrame, root: str, checkpoint: str,
+                               lateness_days: int = 3, available_now: bool = False) -> StreamingQuery:
     """Per origin and flight day, completed departures and mean departure delay.
 
-    A day is emitted once the watermark on flight date (the latest date seen
-    minus ``lateness``) has passed it; rows later than that are dropped.
+    A day is closed once the latest date seen, but no date after today, is more
+    than ``lateness_days`` past it.  Each batch writes its per-day sums and the
+    days that it closes, and logs both in one row, so a batch that runs again
+    after a stop counts once.  Read the results with :func:`daily_delays`.
     """
     completed = with_flight_date(completed_flights(flight_summary(clean_flights(flights).rows)))
-    timed = completed.withColumn("event_time", F.col("flight_date").cast("timestamp"))
-    # The day's own midnight is the event time and a grouping key, so days
-    # never shift with the session time zone (fixed windows align to UTC).
-    daily = (
-        timed.withWatermark("event_time", lateness)
-        .groupBy("origin", "event_time")
-        .agg(
+    departures = completed.select("origin", "flight_date", "dep_delay")
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        log = tables.read_parts(spark, root, DAY_PARTS)
+        if not log.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        before = log.agg(F.max("closed_until")).first()[0]
+        late = F.lit(False) if before is None else F.col("flight_date") < F.lit(before)
+        sums = batch.groupBy("origin", "flight_date").agg(
             F.count(F.lit(1)).alias("flights"),
             F.sum(F.greatest(F.col("dep_delay"), F.lit(0)).cast("long")).alias("minutes"),
-        )
-        .select(
-            "origin",
-            F.col("event_time").cast("date").alias("flight_date"),
-            "flights",
-            (F.col("minutes") / F.col("flights")).cast("double").alias("mean_dep_delay"),
-        )
-    )
-    return _start(daily.writeStream.outputMode("append").format("parquet").option("path", out),
-                  checkpoint, available_now)
+        ).withColumn("late", late)
+        part = tables.write_part(sums, root, "days")
+        written = tables.read_part(spark, root, "days", part)
+        seen = F.date_sub(F.least(F.max("flight_date"), F.current_date()), lateness_days)
+        until = written.agg(F.greatest(seen, F.lit(before).cast("date"))).first()[0]
+        if until is None:
+            return
+        days = written
+        if before is not None:
+            days = days.unionByName(tables.read_logged(spark, root, "days", log))
+            days = days.where(F.col("flight_date") >= F.lit(before))
+        closed = days.where(~F.col("late") & (F.col("flight_date") < F.lit(until)))
+        closed = closed.groupBy("origin", "flight_date").agg(F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
+        tables.write_part(closed, root, "closed", part)
+        tables.log_part(spark, root, DAY_PARTS, batch_id, part, until)
+
+    return _start(departures.writeStream.foreachBatch(record), checkpoint, available_now)
 
 
 def wait_all(queries) -> None:
