@@ -28,13 +28,21 @@ def drop_rule_breakers(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
+    """Keep the document with the smallest id of each group of similar ones.
+
+    Of rows that share an id one stays; of rows without an id, one per text.
+    """
     groups = link_similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(groups, "near-duplicates"), "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    left = docs.join(stored(groups, "near-duplicates"), "doc_id", "left_anti")
+    without_id = F.when(F.col("doc_id").isNull(), F.sha2("text", 256))
+    return left.withColumn("text_without_id", without_id).dropDuplicates(["doc_id", "text_without_id"]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents without a passage of a benchmark item."""
+    """Keep documents without a passage of a benchmark item.
+
+    Findings are matched by id, so a document without one always stays.
+    """
     found = find_benchmark_passages(docs, q.table(spark, folder, "benchmark")).select("doc_id").distinct()
     return docs.join(stored(found, "leaks"), "doc_id", "left_anti").select(*docs.columns)
 
