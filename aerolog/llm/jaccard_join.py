@@ -160,7 +160,10 @@ def _search(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id").combine_chunks()
         ids = table["doc_id"].combine_chunks()
-        root = search_overlaps(*ngram_sets(table["text"].combine_chunks(), size), percent)
+        # Taken in steps: hashing needs many times the memory of the text it works on.
+        sets = [ngram_sets(batch["text"], size) for batch in steps(table.to_batches())]
+        bounds = np.cumsum(np.concatenate([[0], *[np.diff(b) for b, _ in sets]]))
+        root = search_overlaps(bounds, np.concatenate([grams for _, grams in sets]), percent)
         return pa.table({"doc_id": ids, "root": ids.take(pa.array(root))})
 
     return docs.select("doc_id", "text").join(members, "doc_id").groupBy("bin").applyInArrow(search, f"doc_id {kind}, root {kind}")
