@@ -14,15 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolog.llm.storage import stored
 from aerolog.llm.text import steps
-from aerolog.llm.tokens import piece_ids, tokenizer_text
+from aerolog.llm.tokens import load_tokenizer, piece_ids, tokenizer_text
 
 CAPACITY = 4096
+#: Sequences whose ids are joined in one step.
+JOINED_AT_ONCE = 1000
 
 
 @dataclass
@@ -85,19 +88,21 @@ def plan_best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
     return Plan(*table, sequences=total)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, text: str = "text", ids: bool = True) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, text: str = "text") -> DataFrame:
     """The token ids of each text with ``end_id`` after them, cut where they exceed ``capacity``.
 
     For tokenizer files that drop white space.  Per piece: the columns of
     ``docs`` but ``text``, ``piece`` (from 0), ``start`` (ids before it),
-    ``length``, ``ids_crc32`` and, with ``ids``, the ``ids`` themselves as
-    little-endian 32-bit numbers; then ``task`` and ``place``, which number the
-    pieces of one length within a task.  A null text is an empty one, whose only
-    id is ``end_id``.
+    ``length``, ``ids_crc32`` (of little-endian 32-bit ids) and the ``ids``
+    themselves, in 16 bits each if the whole vocabulary fits, else in 32; then
+    ``task`` and ``place``, which number the pieces of one length within a task.
+    A null text is an empty one, whose only id is ``end_id``.
     """
     spark = docs.sparkSession
-    content = spark.sparkContext.broadcast(tokenizer_text(tokenizer_path))
-    new = {"piece": "int", "start": "long", "length": "long", "ids_crc32": "long", **({"ids": "binary"} if ids else {}), "task": "int", "place": "long"}
+    vocabulary = tokenizer_text(tokenizer_path)
+    short = max(end_id, *load_tokenizer(vocabulary).get_vocab().values()) < 1 << 16
+    content = spark.sparkContext.broadcast(vocabulary)
+    new = {"piece": "int", "start": "long", "length": "long", "ids_crc32": "long", "ids": "binary", "task": "int", "place": "long"}
     kept = [c for c in docs.columns if c != text and c not in new]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("__text"))
     schema = rows.select(*[F.col(f"`{c}`") for c in kept], *[F.lit(None).cast(t).alias(c) for c, t in new.items()]).schema
@@ -120,10 +125,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                     check.append(zlib.crc32(part))
                     place.append(int(seen[n]))
                     seen[n] += 1
-                    if ids:
-                        data.append(part)
+                    data.append(np.frombuffer(part, "<u4").astype("<u2").tobytes() if short else bytes(part))
             carried = batch.select(kept).take(pa.array(source, pa.int32())).columns if kept else []
-            made = [pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(check, pa.int64()), *([pa.array(data, pa.binary())] if ids else []), pa.array([task] * len(piece), pa.int32()), pa.array(place, pa.int64())]
+            made = [pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(check, pa.int64()), pa.array(data, pa.binary()), pa.array([task] * len(piece), pa.int32()), pa.array(place, pa.int64())]
             yield pa.RecordBatch.from_arrays([*carried, *made], names=[*kept, *new])
 
     return rows.mapInArrow(encode, schema)
@@ -144,19 +148,42 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     sent = spark.sparkContext.broadcast(plan)
     before = by_task.selectExpr("length", "task", "sum(n) OVER (PARTITION BY length ORDER BY task) - n AS earlier")
     ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("earlier") + F.col("place"))
-    kept = [c for c in pieces.columns if c not in ("task", "place")]
+    kept = [F.col(f"`{c}`") for c in pieces.columns if c not in ("task", "place")]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = sent.value.place(batch["length"].to_numpy(), batch["rank"].to_numpy())
-            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(sequence), pa.array(offset)], names=[*kept, "sequence_id", "offset"])
+    # Only lengths and ranks go to Python, not the ids.
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(x) for x in sent.value.place(length.to_numpy(), rank.to_numpy())], names=["sequence_id", "offset"])
 
-    ranked = ranked.select(*[F.col(f"`{c}`") for c in kept], "rank")
-    return ranked.mapInArrow(place, ranked.drop("rank").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema)
+    return ranked.select(*kept, place("length", "rank").alias("__at")).select(*kept, "__at.sequence_id", "__at.offset")
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id`` and the ``ids`` of each whole sequence, of packed pieces that carry ids."""
-    together = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    parts = packed.groupBy("sequence_id").agg(together.alias("parts"))
-    return parts.select("sequence_id", F.aggregate("parts", F.lit(b""), lambda done, part: F.concat(done, part["ids"])).alias("ids"))
+    """Whole sequences of packed pieces: ``sequence_id``, ``ids`` and ``pieces``.
+
+    ``ids`` are all token ids of the sequence as little-endian 32-bit numbers;
+    ``pieces`` says, by ``offset``, which part of which document they are.
+    """
+    told = [F.col(f"`{c}`") for c in packed.columns if c not in ("sequence_id", "offset", "ids")]
+    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", *told, "ids"))).alias("parts"))
+    rows = parts.select("sequence_id", F.transform("parts", lambda part: part["ids"]).alias("ids"), F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, JOINED_AT_ONCE):
+                some = batch.slice(at, JOINED_AT_ONCE)
+                joined = []
+                for pieces, lengths in zip(some["ids"], some["pieces"]):
+                    data = b"".join(pieces.values.to_pylist())
+                    short = len(data) == 2 * pc.sum(lengths.values.field("length")).as_py()
+                    joined.append(np.frombuffer(data, "<u2").astype("<u4").tobytes() if short else data)
+                yield pa.RecordBatch.from_arrays([some["sequence_id"], pa.array(joined, pa.binary()), some["pieces"]], names=["sequence_id", "ids", "pieces"])
+
+    return rows.mapInArrow(join, rows.withColumn("ids", F.lit(b"")).schema)
+
+
+def piece_places(sequences: DataFrame) -> DataFrame:
+    """One row per piece of whole sequences: its columns, ``sequence_id`` and ``offset``."""
+    pieces = sequences.select("sequence_id", F.explode("pieces").alias("piece"))
+    told = [c for c in sequences.schema["pieces"].dataType.elementType.names if c != "offset"]
+    return pieces.select(*[F.col("piece")[c].alias(c) for c in told], "sequence_id", F.col("piece")["offset"].alias("offset"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolog.llm.decontamination import find_benchmark_passages
 from aerolog.llm.jaccard_join import link_similar_documents
-from aerolog.llm.packing import pack, token_pieces
+from aerolog.llm.packing import pack, packed_sequences, piece_places, token_pieces
 from aerolog.llm.passage_attention import fit_on, score_documents
 from aerolog.llm.perspectives import rotate_perspectives
 from aerolog.llm.quality_rules import apply_quality_rules
@@ -72,15 +72,15 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def packed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs``, each with its place in a sequence."""
-    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_path("word_bpe_49k.json"), END_ID, ids=False)
-    return pack(stored(pieces, "token-pieces"))
+def training_sequences(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The token ids of ``docs`` in full sequences, each with the pieces it holds."""
+    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_path("word_bpe_49k.json"), END_ID)
+    return packed_sequences(pack(stored(pieces, "token-pieces", "zstd")))
 
 
 def packed_sequence_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packed_documents(spark, table(spark, folder, "documents"))
+    """Write the training sequences and tell where each piece of each document lies in them."""
+    return piece_places(stored(training_sequences(spark, table(spark, folder, "documents")), "sequences", "zstd"))
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

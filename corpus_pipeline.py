@@ -48,8 +48,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token pieces of the documents and their places in full sequences."""
-    return q.packed_documents(spark, docs)
+    """The token ids of the documents in full sequences, ready for training."""
+    return q.training_sequences(spark, docs)
 
 
 STAGES = [

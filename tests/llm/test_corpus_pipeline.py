@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from aerolog.llm import queries, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -41,3 +44,21 @@ def test_rules_keep_prose_and_drop_short_and_symbol_texts(spark):
     left = corpus_pipeline.drop_rule_breakers(spark, docs, "")
     assert left.columns == docs.columns
     assert [r["doc_id"] for r in left.collect()] == [1]
+
+
+def test_packing_ends_with_the_tokens_of_every_document(spark, tmp_path):
+    docs = documents(spark, [(i, made_up_prose(i, 900 * i)) for i in range(8)] + [(8, None)])
+    library = tokens.load_tokenizer(tokens.tokenizer_text(queries.tokenizer_path("word_bpe_49k.json")))
+    found = {}
+    for row in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        ids = np.frombuffer(row["ids"], "<u4").tolist()
+        assert len(ids) == sum(p["length"] for p in row["pieces"]) <= 4096
+        found |= {(p["doc_id"], p["piece"]): ids[p["offset"] : p["offset"] + p["length"]] for p in row["pieces"]}
+    for r in docs.collect():
+        own = [i for key in sorted(k for k in found if k[0] == r["doc_id"]) for i in found[key]]
+        assert own == [*library.encode(r["text"] or "", add_special_tokens=False).ids, queries.END_ID]
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    places = queries.packed_sequence_places(spark, str(tmp_path))
+    assert places.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert {(r["doc_id"], r["piece"]) for r in places.collect()} == set(found)
