@@ -1,11 +1,9 @@
 """Find passages of benchmark items in documents, edits included.
 
-Comparing edit distances everywhere is too slow, so a random walk over the words
-first turns edit distance into Hamming distance: at each step it emits the word
-it stands on and moves on or stays by a random bit of that word, so two texts with
-few edits soon walk in step again.  A few sampled steps of the walk are a key.
-Each window of a document that shares a key with an item is then checked by its
-true edit distance.
+Comparing edit distances everywhere is too slow.  But when an item is cut into one
+part more than it may have edits, every passage within reach holds one of the parts
+word for word.  So runs of words that equal a part are looked up, and only the
+passages around them are checked by their true edit distance: nothing is missed.
 """
 
 from __future__ import annotations
@@ -17,24 +15,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aerolog.llm.text import PUNCTUATION_BREAKS, mix, steps, words
 
-#: Steps of the walk that keys are sampled from, and steps in a key.
-WALK_STEPS, KEY_STEPS = 12, 5
-#: Words that a key must stand on; fewer are too common to tell a passage.
-KEY_WORDS = 4
-#: Most keys per window; fewer when the wanted recall is reached.
-MOST_WALKS = 24
+#: A longer part is looked up by this many words of it.
+PART_WORDS = 5
 #: Items that are searched for in one pass over the documents.
 ITEMS_AT_ONCE = 20_000
+#: Words of passages that are compared at once.
+WORDS_AT_ONCE = 500_000
 #: An item with fewer words is no passage.
 LEAST_WORDS = 5
 
-_FILTER_BITS = 20
-# Keeps the start of a window that would begin before the batch positive.
-_SHIFT = 1 << 32
+_FILTER_BITS = 22
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +36,25 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return w.first, w.hashes()
 
 
+def runs(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(size, hash of the run of ``size`` words from each word on) for sizes up to PART_WORDS."""
+    rolled = mix(hashes)
+    for size in range(1, PART_WORDS + 1):
+        yield size, rolled
+        rolled = mix(rolled[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[size:])
+
+
+def _filter(keys: np.ndarray) -> np.ndarray:
+    """Marks the leading bits of ``keys``."""
+    marked = np.zeros(1 << _FILTER_BITS, bool)
+    marked[keys >> np.uint64(64 - _FILTER_BITS)] = True
+    return marked
+
+
+def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return marks[keys >> np.uint64(64 - _FILTER_BITS)]
+
+
 @dataclass
 class Items:
     """Benchmark items as word hashes between ``first``."""
@@ -51,114 +63,92 @@ class Items:
     first: np.ndarray
     hashes: np.ndarray
 
-    def words(self, item: int) -> np.ndarray:
-        return self.hashes[self.first[item] : self.first[item + 1]]
-
-
-class Walk:
-    """One random walk and the steps of it that make a key."""
-
-    def __init__(self, seed: int):
-        random = np.random.default_rng(seed)
-        self.steps = np.sort(random.choice(WALK_STEPS, KEY_STEPS, replace=False))
-        self.seed = np.uint64(random.integers(1, 2**63))
-
-    def keys(self, hashes: np.ndarray, at: np.ndarray, known: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """(start, key) of the windows that begin ``at``, and the keys after each sampled step.
-
-        With ``known``, filters over the items' keys, windows that match no item
-        so far stop walking.
-        """
-        bits = mix(hashes ^ self.seed)
-        at, stand = at, at.copy()
-        key, seen = np.zeros(len(at), np.uint64), []
-        last, moves = at - 1, np.zeros(len(at), np.int8)
-        for step in range(self.steps[-1] + 1):
-            stand = np.minimum(stand, len(hashes) - 1)
-            if step in self.steps:
-                key = (key ^ hashes[stand]) * np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(29)
-                moves = moves + (stand != last)
-                last = stand
-                alive = moves >= KEY_WORDS - KEY_STEPS + len(seen) + 1
-                if known is not None:
-                    alive &= known[len(seen)][key >> np.uint64(64 - _FILTER_BITS)]
-                at, stand, last, moves, key = at[alive], stand[alive], last[alive], moves[alive], key[alive]
-                seen.append(key)
-            stand = stand + ((bits[np.minimum(stand, len(bits) - 1)] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-        return at, key, seen
-
 
 class Searcher:
     """Looks for the items in batches of texts."""
 
-    def __init__(self, items: Items, similarity: float, walks: int):
-        self.items, self.similarity = items, similarity
-        self.tables = []
-        # Every word of an item may begin a key, so an edit spoils only the keys around it.
-        for seed in range(walks):
-            walk = Walk(seed)
-            keys, owner, ahead, filters = [], [], [], [np.zeros(1 << _FILTER_BITS, bool) for _ in range(KEY_STEPS)]
-            for item in range(len(items.ids)):
-                own = items.words(item)
-                at, key, seen = walk.keys(own, np.arange(len(own)))
-                keys.append(key)
-                owner.append(np.full(len(at), item))
-                ahead.append(at)
-                for f, k in zip(filters, seen):
-                    f[k >> np.uint64(64 - _FILTER_BITS)] = True
-            keys = np.concatenate(keys)
-            order = np.argsort(keys, kind="stable")
-            self.tables.append((walk, filters, keys[order], np.concatenate(owner)[order], np.concatenate(ahead)[order]))
-
-    def find(self, first: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-        """(text, item, first word, words, edits): the best match of each item in each text."""
-        if not len(hashes):
-            return []
-        found, starts = [], np.arange(len(hashes))
-        for walk, filters, keys, item, ahead in self.tables:
-            at, key, _ = walk.keys(hashes, starts, filters)
-            low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
-            n = high - low
-            rows = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-            found.append((item[rows] << 40) + np.repeat(at, n) - ahead[rows] + _SHIFT)
-        found = np.unique(np.concatenate(found))
-        which, start = found >> 40, (found & ((1 << 40) - 1)) - _SHIFT
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for item in np.unique(which).tolist():
-            self._verify(item, self.items.words(item), start[which == item], first, hashes, best)
-        return [(text, item, *match) for (text, item), match in sorted(best.items())]
-
-    def _verify(self, item: int, pattern: np.ndarray, start: np.ndarray, first: np.ndarray, hashes: np.ndarray, best: dict) -> None:
-        n, edits = len(pattern), int(len(pattern) * (1 - self.similarity) + 1e-9)
-        text = np.searchsorted(first, np.clip(start + n // 2, 0, len(hashes) - 1), "right") - 1
-        for at in range(0, len(start), 4096):
-            s, t = start[at : at + 4096], text[at : at + 4096]
-            # The window may begin `edits` words early and end as many late.
-            columns = s[:, None] - edits + np.arange(n + 2 * edits)
-            inside = (columns >= first[t][:, None]) & (columns < first[t + 1][:, None])
-            window = hashes[np.clip(columns, 0, len(hashes) - 1)]
-            # A window without enough of the item's words cannot be within reach.
-            likely = (np.isin(window, pattern) & inside).sum(1) >= n - edits
-            s, t, window, inside = s[likely], t[likely], window[likely], inside[likely]
-            if not len(s):
+    def __init__(self, items: Items, similarity: float):
+        self.items, self.sizes = items, np.diff(items.first)
+        self.edits = (self.sizes * (1 - similarity) + 1e-9).astype(np.int64)
+        parts = self.edits + 1
+        item = np.repeat(np.arange(len(parts)), parts)
+        nth = np.arange(len(item)) - np.repeat(np.cumsum(parts) - parts, parts)
+        ahead = nth * self.sizes[item] // parts[item]
+        size = np.minimum((nth + 1) * self.sizes[item] // parts[item] - ahead, PART_WORDS)
+        self.parts = {}
+        for n, rolled in runs(items.hashes):
+            own = np.flatnonzero(size == n)
+            if len(own):
+                keys = rolled[items.first[item[own]] + ahead[own]]
+                order = np.argsort(keys, kind="stable")
+                self.parts[n] = _filter(keys), keys[order], item[own][order], ahead[own][order]
+        self.salt = mix(np.arange(1, len(parts) + 1, dtype=np.uint64))
+        self.own_words = _filter(mix(items.hashes ^ np.repeat(self.salt, self.sizes)))
+
+    def find(self, first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Rows of text, item, first word, words and edits: the best match of each item in each text."""
+        text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        hits = [np.zeros((3, 0), np.int64)]
+        for n, rolled in runs(hashes):
+            if n not in self.parts:
                 continue
-            distance, length, end = nearest(pattern, window, inside)
-            for k in np.flatnonzero(distance <= edits):
-                key, match = (int(t[k]), item), (int(s[k] - edits + end[k] - length[k] - first[t[k]]), int(length[k]), int(distance[k]))
-                if key not in best or (match[2], match[0]) < (best[key][2], best[key][0]):
-                    best[key] = match
-
-
-def nearest(pattern: np.ndarray, windows: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per window the least edit distance of ``pattern`` to any part of it, and that part's length and end."""
+            marks, keys, item, ahead = self.parts[n]
+            at = np.flatnonzero(_marked(marks, rolled))
+            at = at[text_of[at] == text_of[at + n - 1]]
+            low, high = np.searchsorted(keys, rolled[at], "left"), np.searchsorted(keys, rolled[at], "right")
+            times = high - low
+            rows = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+            at = np.repeat(at, times)
+            hits.append(np.stack([text_of[at], item[rows], at - ahead[rows]]))
+        text, item, start = _first_of_equals(np.concatenate(hits, axis=1), 3)
+        found = [np.zeros((5, 0), np.int64)]
+        for n in np.unique(self.sizes[item]):
+            same = np.flatnonzero(self.sizes[item] == n)
+            at_once = max(1, WORDS_AT_ONCE // int(n))
+            for k in range(0, len(same), at_once):
+                some = same[k : k + at_once]
+                found.append(self._verify(text[some], item[some], start[some], first, hashes))
+        # By text and item, the fewest edits first and then the first word.
+        text, item, edits, begin, length = _first_of_equals(np.concatenate(found, axis=1), 2)
+        return np.stack([text, item, begin, length, edits])
+
+    def _verify(self, text: np.ndarray, item: np.ndarray, start: np.ndarray, first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Rows of text, item, edits, first word and words of the matches among passages of items of one size."""
+        n, edits = self.sizes[item[0]], self.edits[item[0]]
+        # The passage may begin `edits` words early and end as many late.
+        columns = start[:, None] - edits + np.arange(n + 2 * edits)
+        inside = (columns >= first[text][:, None]) & (columns < first[text + 1][:, None])
+        window = hashes[np.clip(columns, 0, len(hashes) - 1)]
+        # A passage without enough of the item's words cannot be within reach.
+        likely = (_marked(self.own_words, mix(window ^ self.salt[item][:, None])) & inside).sum(1) >= n - edits
+        text, item, start, window, inside = text[likely], item[likely], start[likely], window[likely], inside[likely]
+        pattern = self.items.hashes[self.items.first[item][:, None] + np.arange(n)]
+        distance, length, end = nearest(pattern, window, inside)
+        near = distance <= edits
+        return np.stack([text, item, distance, start - edits + end - length - first[text], length])[:, near]
+
+
+def _first_of_equals(table: np.ndarray, keys: int) -> np.ndarray:
+    """The columns of ``table`` in order, only the first of those with equal leading ``keys`` numbers."""
+    table = table[:, np.lexsort(table[::-1])]
+    new = np.ones(table.shape[1], bool)
+    new[1:] = (table[:keys, 1:] != table[:keys, :-1]).any(0)
+    return table[:, new]
+
+
+def nearest(patterns: np.ndarray, windows: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row the least edit distance of its pattern to any part of its window, and that part's length and end.
+
+    Words that are not ``inside`` belong to no part.
+    """
     rows, width = windows.shape
     column = np.arange(width + 1)
     # A cell holds distance * 2**20 + where its part begins, so one minimum keeps both.
     scale = 1 << 20
     cell = np.broadcast_to(column, (rows, width + 1)).astype(np.int64)
-    for word in pattern:
-        cost = np.where((windows == word) & inside, 0, scale)
+    other = np.where(inside, scale, scale * (patterns.shape[1] + 1))
+    for word in patterns.T:
+        cost = np.where((windows == word[:, None]) & inside, 0, other)
         new = cell + scale
         new[:, 1:] = np.minimum(new[:, 1:], cell[:, :-1] + cost)
         cell = np.minimum.accumulate(new - column * scale, axis=1) + column * scale
@@ -167,38 +157,15 @@ def nearest(pattern: np.ndarray, windows: np.ndarray, inside: np.ndarray) -> tup
     return value // scale, end - value % scale, end
 
 
-def walks_for_recall(items: Items, similarity: float, recall: float) -> int:
-    """How many keys find ``recall`` of the items after as many random edits as are allowed."""
-    random = np.random.default_rng(3)
-    chosen = random.integers(len(items.ids), size=1000)
-    texts = []
-    for item in chosen:
-        own = list(items.words(item))
-        for _ in range(int(len(own) * (1 - similarity) + 1e-9)):
-            place, kind = int(random.integers(len(own))), int(random.integers(3))
-            own[place : place + (kind != 1)] = [] if kind == 0 else [np.uint64(random.integers(1, 2**63))]
-        texts.append(np.array(own, np.uint64))
-    missing = np.ones(len(texts), bool)
-    for seed in range(MOST_WALKS):
-        walk = Walk(seed)
-        for k in np.flatnonzero(missing):
-            own = items.words(chosen[k])
-            missing[k] = not np.isin(walk.keys(texts[k], np.arange(len(texts[k])))[1], walk.keys(own, np.arange(len(own)))[1]).any()
-        if missing.mean() <= 1 - recall:
-            return seed + 1
-    return MOST_WALKS
-
-
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, edits, similarity) for each item found in a document.
 
     A passage matches when at most ``1 - similarity`` of the item's words are
     inserted, deleted or replaced; case and punctuation do not count.  Each pair
-    has one row, the best passage (the first of equals).  ``recall`` is that of
-    the candidate search for items with as many edits as are allowed; unedited
-    items are always found.  Null texts and items of fewer than five words match
-    nothing; repeated documents each match; items with equal text are all named.
-    Other columns are ignored.
+    has one row, the best passage (the first of equals), and none is missed.
+    Null texts and items of fewer than five words match nothing; repeated
+    documents each match; items with equal text are all named.  Other columns
+    are ignored.
     """
     spark = docs.sparkSession
     types = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
@@ -211,16 +178,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
         if not long:
             return None
         items = Items([rows[k]["item_id"] for k in long], np.concatenate([[0], np.cumsum(np.diff(first)[long])]), np.concatenate([hashes[first[k] : first[k + 1]] for k in long]))
-        sent = spark.sparkContext.broadcast((items, walks_for_recall(items, similarity, recall)))
+        sent = spark.sparkContext.broadcast(items)
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             searcher = None
             for batch in steps(batches):
-                searcher = searcher or Searcher(sent.value[0], similarity, sent.value[1])
-                found = searcher.find(*word_hashes(batch["text"]))
-                if found:
-                    text, item, start, length, edits = map(np.array, zip(*found))
-                    sizes = np.diff(searcher.items.first)[item]
+                searcher = searcher or Searcher(sent.value, similarity)
+                text, item, start, length, edits = searcher.find(*word_hashes(batch["text"]))
+                if len(text):
+                    sizes = searcher.sizes[item]
                     yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(text)), pa.array([searcher.items.ids[i] for i in item], batch_type), pa.array(start), pa.array(length), pa.array(edits), pa.array(1 - edits / sizes)], names=["doc_id", "item_id", "first_word", "n_words", "edits", "similarity"])
 
         return docs.select("doc_id", "text").mapInArrow(find, schema)
