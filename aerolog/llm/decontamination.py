@@ -24,15 +24,18 @@ PART_WORDS = 5
 ITEMS_AT_ONCE = 20_000
 #: Words of passages that are compared at once.
 WORDS_AT_ONCE = 500_000
-#: An item with fewer words is no passage.
-LEAST_WORDS = 5
+#: A character of a script that is written without blanks, with its marks; each counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\p{M}*)"
+#: Blanks and punctuation beyond ASCII.
+SIGNS = r"[\x{A0}-\x{A9}\x{AB}-\x{B1}\x{B4}\x{B6}-\x{B8}\x{BB}\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3004}\x{3008}-\x{3020}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]+"
 
 _FILTER_BITS = 22
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(first word of each text and the end, hash of each word), without case and punctuation."""
-    w = words(pc.utf8_lower(texts), PUNCTUATION_BREAKS)
+    spaced = pc.replace_substring_regex(pc.replace_substring_regex(texts, SIGNS, " "), UNSPACED, r" \1 ")
+    w = words(pc.utf8_lower(spaced), PUNCTUATION_BREAKS)
     return w.first, w.hashes()
 
 
@@ -163,7 +166,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     A passage matches when at most ``1 - similarity`` of the item's words are
     inserted, deleted or replaced; case and punctuation do not count.  Each pair
     has one row, the best passage (the first of equals), and none is missed.
-    Null texts and items of fewer than five words match nothing; repeated
+    In scripts without blanks each character is a word.  Items too short for an
+    edit match word for word.  Texts without words match nothing; repeated
     documents each match; items with equal text are all named.  Other columns
     are ignored.
     """
@@ -174,10 +178,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
 
     def search(rows: list) -> DataFrame | None:
         first, hashes = word_hashes(pa.array([r["text"] for r in rows], pa.string()))
-        long = [k for k in range(len(rows)) if first[k + 1] - first[k] >= LEAST_WORDS]
-        if not long:
+        filled = [k for k in range(len(rows)) if first[k + 1] > first[k]]
+        if not filled:
             return None
-        items = Items([rows[k]["item_id"] for k in long], np.concatenate([[0], np.cumsum(np.diff(first)[long])]), np.concatenate([hashes[first[k] : first[k + 1]] for k in long]))
+        items = Items([rows[k]["item_id"] for k in filled], np.concatenate([[0], np.cumsum(np.diff(first)[filled])]), np.concatenate([hashes[first[k] : first[k + 1]] for k in filled]))
         sent = spark.sparkContext.broadcast(items)
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,3 +34,9 @@ def test_items_of_every_length_are_found_inside_other_text(spark, edited):
 
 def test_a_passage_cut_at_the_start_of_a_text_begins_there(spark):
     assert found(spark, ["zero", "two three four five six", "seven"], ["one two three four five"]) == {(1, 0): (0, 4, 1)}
+
+
+def test_short_items_and_items_without_blanks_are_found(spark):
+    items = ["What is 2+2?", "水在标准大气压下的沸点是多少度", "น้ำเดือดที่อุณหภูมิเท่าใด", "?!", "日本の首都はどこですか。"]
+    docs = ["Tell me: what is 2 + 2", "what is 2+3?", "问题：水在标准大气压下的沸点是几度？答案", "ถามน้ำเดือดที่อุณหภูมิเท่าใดครับ", "「日本の首都は、どこですか」と聞いた", "?!"]
+    assert set(found(spark, docs, items)) == {(0, 0), (2, 1), (3, 2), (4, 4)}
