@@ -3,8 +3,10 @@
 A host's share of good pages is estimated from labelled pages by a chain of
 beta-binomial priors: a suffix leans on the whole web, a registered domain on its
 suffix and a host on its domain, each by as much as the labels show that the
-members of a level resemble each other.  A host is blocked only when even the
-upper bound of its estimate is poor, so hosts with few labels pass.
+members of a level resemble each other.  A host without labelled pages has the
+estimate of its domain, or else of its suffix or the whole web.  A host is blocked
+only when even the upper bound of its estimate is poor; the bound counts what is
+uncertain at every level, so where few labels tell of a host or its domain, it passes.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolog.llm.storage import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -87,41 +91,45 @@ def _weight(counts: DataFrame, prior: str) -> float:
     return MOST_WEIGHT if likeness <= 1 / (MOST_WEIGHT + 1) else max(LEAST_WEIGHT, 1 / likeness - 1)
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """Per host with labelled pages: ``n``, ``good``, ``share`` and its ``upper`` bound.
+def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Per host of either table: ``n`` labelled pages, ``good`` ones, ``share`` and its ``upper`` bound.
 
-    ``outcomes`` has ``host`` and ``good`` (boolean); rows with a null are left
-    out.  Everything after the first aggregate works on one row per host.
+    ``outcomes`` has ``host`` and ``good`` (boolean), ``hosts`` has ``host``;
+    a null host is left out and a null outcome is no label.  Everything after
+    the first aggregate works on one row per host.
     """
-    spark = outcomes.sparkSession
-    hosts = (
-        outcomes.where("host is not null and good is not null").groupBy("host")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good"))
-        .withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))})
+    seen = outcomes.select("host", "good").unionByName(hosts.select("host", F.lit(None).cast("boolean").alias("good")))
+    hosts = stored(
+        seen.where("host is not null").groupBy("host")
+        .agg(F.count("good").alias("n"), F.count_if("good").alias("good"))
+        .withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}),
+        "hosts",
     )
     total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
-    everywhere = ((total["good"] or 0) + 1) / ((total["n"] or 0) + 2)
+    n, good = total["n"] or 0, total["good"] or 0
+    everywhere = (good + 1) / (n + 2)
 
-    def level(members: DataFrame, name: str) -> DataFrame:
+    def level(members: DataFrame) -> DataFrame:
         weight = _weight(members, "prior")
         share = (F.col("good") + weight * F.col("prior")) / (F.col("n") + weight)
-        return members.withColumns({"share": share, "weight": F.lit(weight)})
+        own = share * (1 - share) / (F.col("n") + weight + 1)
+        passed_down = (weight / (F.col("n") + weight)) ** 2 * F.col("prior_variance")
+        return members.withColumns({"share": share, "variance": own + passed_down})
 
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
-    suffixes = level(hosts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(everywhere)), "suffix")
-    domains = level(
-        hosts.groupBy("domain", "suffix").agg(*sums).join(suffixes.select("suffix", F.col("share").alias("prior")), "suffix"), "domain"
-    )
-    judged = level(hosts.join(domains.select("domain", F.col("share").alias("prior")), "domain"), "host")
-    spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + F.col("weight") + 1))
-    return judged.select("host", "n", "good", "share", F.least(F.lit(1.0), F.col("share") + BOUND_WIDTH * spread).alias("upper"))
+    prior = [F.col("share").alias("prior"), F.col("variance").alias("prior_variance")]
+    web = {"prior": F.lit(everywhere), "prior_variance": F.lit(everywhere * (1 - everywhere) / (n + 3))}
+    suffixes = level(hosts.groupBy("suffix").agg(*sums).withColumns(web))
+    domains = level(hosts.groupBy("domain", "suffix").agg(*sums).join(suffixes.select("suffix", *prior), "suffix"))
+    judged = level(hosts.join(domains.select("domain", *prior), "domain"))
+    return judged.select("host", "n", "good", "share", F.least(F.lit(1.0), F.col("share") + BOUND_WIDTH * F.sqrt("variance")).alias("upper"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     The longest fitting rule decides; without one the host's reputation does,
-    and a host without labelled pages is allowed.  A null address or one
+    with or without labelled pages of its own.  A null address or one
     without ``://`` has an empty host and path and is allowed.  Columns of
     ``pages`` with one of the four names are replaced.
     """
@@ -133,7 +141,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], url
     for r in sorted(rules, key=lambda r: len(r.name)):
         fits = ((F.col("host") == r.host) | F.endswith(F.col("host"), F.lit("." + r.host))) & F.startswith(F.col("path"), F.lit(r.path))
         rule, verdict = F.when(fits, r.name).otherwise(rule), F.when(fits, r.verdict).otherwise(verdict)
-    poor = host_reputation(outcomes).where(F.col("upper") < LEAST_GOOD_SHARE).select("host", F.lit(True).alias("poor_host"))
+    reputation = host_reputation(outcomes, parsed).where((F.col("upper") < LEAST_GOOD_SHARE) & (F.col("host") != ""))
+    poor = stored(reputation.select("host", F.lit(True).alias("poor_host")), "poor-hosts")
     return parsed.join(poor, "host", "left").select(
         *kept, "host", "path", rule.alias("rule"),
         F.coalesce(verdict, F.when(F.col("poor_host"), "block").otherwise("allow")).alias("verdict"),
