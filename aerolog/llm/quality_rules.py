@@ -21,6 +21,9 @@ from aerolog.llm.text import Words, mix, steps, words
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
+#: In a text with fewer lines, a repeated one says little.
+LEAST_LINES = 10
+
 #: Texts on which the rules are timed; nothing else depends on them.
 SAMPLE_ROWS = 2_000
 #: The longest text among them, so that the driver gets a bounded amount.
@@ -35,7 +38,7 @@ class Measures:
 
     def only(self, rows: np.ndarray) -> Measures:
         """The measures of some of the texts; new ones are worked out on these alone."""
-        return Measures(self._texts.take(pa.array(rows)), {k: v[rows] for k, v in self._known.items() if k != "w"})
+        return Measures(self._texts.take(pa.array(rows)), {k: v[rows] for k, v in self._known.items() if k not in ("w", "lines")})
 
     def __getattr__(self, name: str) -> np.ndarray:
         if name.startswith("_"):
@@ -72,16 +75,23 @@ class Measures:
         low = self.w.data | 0x20
         return self._per_text(((low >= 97) & (low <= 122)) | (self.w.data >= 0xC0))
 
-    def _n_dup_lines(self) -> np.ndarray:
-        """Lines with a word that equal an earlier line of their text."""
+    def _lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, end, text) of each line with a word."""
         w = self.w
         cuts = np.flatnonzero(w.data == 10)
         start = np.sort(np.concatenate([w.bounds[:-1], cuts + 1]))
         end = np.sort(np.concatenate([cuts, w.bounds[1:]]))
         doc = np.sort(np.concatenate([np.arange(len(self.n_words)), np.searchsorted(w.bounds, cuts, "right") - 1]))
         has_word = np.searchsorted(w.start, end, "left") > np.searchsorted(w.start, start, "left")
-        start, end, doc = start[has_word], end[has_word], doc[has_word]
-        _, first = np.unique(mix(w.hashes(start, end) + doc.astype(np.uint64)), return_index=True)
+        return start[has_word], end[has_word], doc[has_word]
+
+    def _n_lines(self) -> np.ndarray:
+        return np.bincount(self.lines[2], minlength=len(self.n_words))
+
+    def _n_dup_lines(self) -> np.ndarray:
+        """Lines with a word that equal an earlier line of their text."""
+        start, end, doc = self.lines
+        _, first = np.unique(mix(self.w.hashes(start, end) + doc.astype(np.uint64)), return_index=True)
         again = np.ones(len(doc), bool)
         again[first] = False
         return np.bincount(doc[again], minlength=len(self.n_words))
@@ -115,7 +125,7 @@ RULES = (
     Rule("many symbols", lambda m: 10 * m.n_symbols > m.n_words),
     Rule("mostly capitals", lambda m: 2 * m.n_upper > np.maximum(m.n_letters, 1)),
     Rule("words too long or short", lambda m: (m.word_chars > 20 * m.n_words) | (m.word_chars < 2 * m.n_words)),
-    Rule("many repeated lines", lambda m: 3 * m.n_dup_lines > np.maximum(m.n_words, 1)),
+    Rule("many repeated lines", lambda m: (m.n_lines >= LEAST_LINES) & (3 * m.n_dup_lines > m.n_lines)),
 )
 
 

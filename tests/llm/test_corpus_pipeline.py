@@ -46,6 +46,14 @@ def test_rules_keep_prose_and_drop_short_and_symbol_texts(spark):
     assert [r["doc_id"] for r in left.collect()] == [1]
 
 
+def test_rules_drop_texts_with_many_repeated_lines(spark):
+    def text(lines, copies):
+        return "\n\n".join(made_up_prose(i, 20) + ("\nread more" if i < copies else "") for i in range(lines))
+
+    docs = documents(spark, [(1, text(12, 0)), (2, text(12, 12)), (3, text(4, 4)), (4, text(12, 5))])
+    assert {r["doc_id"] for r in corpus_pipeline.drop_rule_breakers(spark, docs, "").collect()} == {1, 3, 4}
+
+
 def test_packing_ends_with_the_tokens_of_every_document(spark, tmp_path):
     docs = documents(spark, [(i, made_up_prose(i, 900 * i)) for i in range(8)] + [(8, None)])
     library = tokens.load_tokenizer(tokens.tokenizer_text(queries.tokenizer_path("word_bpe_49k.json")))
