@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,14 @@ from aerolog.llm.passage_attention import fit_on, score_documents
 from aerolog.llm.perspectives import rotate_perspectives
 from aerolog.llm.quality_rules import apply_quality_rules
 from aerolog.llm.sharding import place_on_shards
+from aerolog.llm.similar_vectors import link_similar_vectors
 from aerolog.llm.storage import new_folder, stored
+from aerolog.llm.token_alignment import align_tokens
 from aerolog.llm.tokens import count_tokens
 from aerolog.llm.url_reputation import Rule, judge_urls
+from aerolog.llm.vector_codes import compress_vectors
 from aerolog.llm.warc import read_archives, write_archives
+from aerolog.operators.joins import sized_broadcast
 
 #: A document scored below this is rejected.
 LEAST_SCORE = 0.3
@@ -117,3 +122,26 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The counts of each document and whether it passes all quality rules."""
     return apply_quality_rules(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document."""
+    aligned = align_tokens(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.9, of which the smallest id is kept."""
+    linked = link_similar_vectors(table(spark, folder, "embeddings"), least=0.9)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code of four bytes and its error, with the error of its label."""
+    coded, books = compress_vectors(table(spark, folder, "embeddings"))
+    code = F.concat_ws("", F.transform("entries", lambda e: F.lower(F.lpad(F.hex(e), 2, "0"))))
+    rows = coded.select("vec_id", "label", F.when(F.col("entries").isNotNull(), code).alias("code"), F.aggregate("distances", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"))
+    of_label = sized_broadcast(rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    digest = sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    return rows.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
