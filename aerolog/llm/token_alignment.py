@@ -14,10 +14,8 @@ in any order, so fragments of one text are joined in a tree of Spark tasks.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -34,13 +32,17 @@ RANGE = 50_000
 #: Fragments joined in one task per level of the tree.
 JOINED = 8
 #: Stretches that a Python process remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Pairs of ids whose counts are sent to all tasks; more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 #: Both tokenizers end a token here: between other text and a blank or line break.
 SURE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
-NONE = np.zeros(0, np.int64)
+#: Links of a group from which its repeated ids are put together first.
+LONG_GROUP = 4096
+#: Bits of a token id; two ids and the number of a row in its batch are one 64-bit number.
+ID_BITS = 20
+
 CLOSED = {"groups": "string", "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "whole": "boolean", "pairs": "array<bigint>", "times": "array<bigint>"}
 
 
@@ -55,14 +57,26 @@ def byte_level_strings() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-def added(pairs: list, times: list) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of all lists, and how often each occurs."""
-    pairs, at = np.unique(np.concatenate([NONE, *pairs]).astype(np.int64), return_inverse=True)
-    return pairs, np.bincount(at, np.concatenate([NONE, *times]), len(pairs)).astype(np.int64)
+def added(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and how often each occurs."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    heads = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[heads], np.add.reduceat(times[order], heads) if len(heads) else times
+
+
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1 ... of all runs in a row."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
 class Alignments(dict):
-    """What is known of stretches of text: each one's number in the lists below."""
+    """What is known of stretches of text: each one's number in the tables below.
+
+    ``shown`` has its groups as text, ``sums`` its numbers of tokens, groups and
+    links and whether both tokenizers keep its bytes, and ``bounds`` where its
+    linked pairs of ids lie in ``pairs`` and ``times``.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -70,72 +84,93 @@ class Alignments(dict):
         super().__init__()
         self.first, self.second = load_tokenizer(byte_level), SentencePieceProcessor(model_proto=pieces)
         self.first.encode_special_tokens = True
-        value = byte_level_strings()
-        vocabulary = self.first.get_vocab()
-        self.first_bytes = {i: bytes(value[c] for c in token) if all(c in value for c in token) else token.encode() for token, i in vocabulary.items()}
-        second, ids = self.second, range(self.second.get_piece_size())
-        strings = [second.id_to_piece(i) for i in ids]
+        value, vocabulary = byte_level_strings(), self.first.get_vocab()
+        strings = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any("▁" in s.lstrip("▁") or "\n" in s[1:] for s in strings):
             raise ValueError("the second tokenizer has tokens that go on over blanks or line breaks")
-        self.second_bytes = [bytes([int(s[3:5], 16)]) if second.is_byte(i) else s.replace("▁", " ").encode() for i, s in zip(ids, strings)]
-        self.blank = second.piece_to_id("▁")
+        if max(*vocabulary.values(), len(strings)) >> ID_BITS:
+            raise ValueError(f"ids take more than {ID_BITS} bits")
+        self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.first_bytes[i] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
+        self.second_bytes = [bytes([int(s[3:5], 16)]) if self.second.is_byte(i) else s.replace("▁", " ").encode() for i, s in enumerate(strings)]
+        self.lengths = [np.array([len(t) for t in tokens]) for tokens in (self.first_bytes, self.second_bytes)]
+        # Each id as it is shown inside a group and at its end.
+        self.names = [f"{i}{mark}" for tokens, end in ((self.first_bytes, "|"), (self.second_bytes, ";")) for i in range(len(tokens)) for mark in (",", end)]
+        self.blank = self.second.piece_to_id("▁")
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.shown: list[str] = []
-        self.pairs: list[np.ndarray] = []
-        self.times: list[np.ndarray] = []
-        self.sums = np.zeros((REMEMBERED, 5), np.int64)
+        self.sums, self.bounds = np.zeros((0, 5), np.int64), np.zeros(1, np.int64)
+        self.pairs = self.times = np.zeros(0, np.int64)
 
     def learn(self, stretches: set[str]) -> None:
-        """Work out all new stretches; each starts with a blank or a line break, or is a text's start."""
+        """Work out all new stretches; each starts with a blank or a line break."""
         if len(self) > REMEMBERED:
             self.forget()
         new = list(stretches.difference(self))
-        ours = self.first.encode_batch_fast(new, add_special_tokens=False)
+        if not new:
+            return
+        self.update(zip(new, range(len(self), len(self) + len(new))))
+        ours = [e.ids for e in self.first.encode_batch_fast(new, add_special_tokens=False)]
         # The second tokenizer puts a blank first.
-        theirs = self.second.encode([s[1:] if s[:1] == " " else s for s in new], num_threads=1)
-        for text, a, b in zip(new, ours, theirs):
-            if text == " ":
-                b = [self.blank]
-            elif text[:1] != " ":
-                b = b[1:]
-            self._add(text, a.ids, b)
-
-    def _add(self, text: str, a: list[int], b: list[int]) -> None:
-        number = self[text] = len(self.shown)
-        if number == len(self.sums):
-            self.sums = np.concatenate([self.sums, np.zeros_like(self.sums)])
-        mine, other, data = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b], text.encode()
-        shown, links, pairs, times, i, j = [], 0, [], [], 0, 0
-        if same := b"".join(mine) == data == b"".join(other):
-            _, at, at_b = np.intersect1d(np.cumsum([len(t) for t in mine]), np.cumsum([len(t) for t in other]), return_indices=True)
-            for to, to_b in zip((at + 1).tolist(), (at_b + 1).tolist()):
-                x, y = a[i:to], b[j:to_b]
-                shown.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
-                links += len(x) * len(y)
-                # Repeated ids of a long group are paired once and counted.
-                (x, n), (y, m) = (np.unique(ids, return_counts=True) for ids in (x, y))
-                pairs.append(((x[:, None] << 32) + y).ravel())
+        theirs = self.second.encode([s[1:] if s[0] == " " else s for s in new], num_threads=1)
+        theirs = [b if s[0] == " " and s != " " else [self.blank] if s == " " else b[1:] for s, b in zip(new, theirs)]
+        first, second = self.first_bytes.__getitem__, self.second_bytes.__getitem__
+        same = np.array([b"".join(map(first, a)) == s.encode() == b"".join(map(second, b)) for s, a, b in zip(new, ours, theirs)])
+        n_a, n_b = (np.array([len(ids) if ok else 0 for ids, ok in zip(each, same)]) for each in (ours, theirs))
+        a, b = (np.fromiter(chain.from_iterable(ids for ids, ok in zip(each, same) if ok), np.int64, n.sum()) for each, n in ((ours, n_a), (theirs, n_b)))
+
+        # Both rows of tokens have the same bytes, so one pass finds the groups of all stretches.
+        _, at, at_b = np.intersect1d(self.lengths[0][a].cumsum(), self.lengths[1][b].cumsum(), assume_unique=True, return_indices=True)
+        in_a, in_b = np.diff(at, prepend=-1), np.diff(at_b, prepend=-1)
+        start_a, start_b = at + 1 - in_a, at_b + 1 - in_b
+        n_groups = np.diff(np.searchsorted(at, n_a.cumsum()), prepend=0)
+        shown = np.empty(len(a) + len(b), np.int64)
+        last_a, last_b = np.isin(np.arange(len(a)), at), np.isin(np.arange(len(b)), at_b)
+        shown[runs(start_a + start_b, in_a)] = 2 * a + last_a
+        shown[runs(start_a + start_b + in_a, in_b)] = 2 * (len(self.first_bytes) + b) + last_b
+        names, ends = list(map(self.names.__getitem__, shown.tolist())), (n_a + n_b).cumsum().tolist()
+        self.shown += ["".join(names[i:j]) for i, j in zip([0, *ends], ends)]
+
+        links = in_a * in_b
+        pairs, times, sizes = [], [], links.copy()
+        # Of a long group, repeated ids are paired once and counted.
+        long = np.flatnonzero(links > LONG_GROUP)
+        for i, j in zip([0, *(long + 1)], [*long, len(links)]):
+            within = runs(np.zeros(j - i, np.int64), links[i:j])
+            width = np.repeat(in_b[i:j], links[i:j])
+            pairs.append((a[np.repeat(start_a[i:j], links[i:j]) + within // width] << ID_BITS) + b[np.repeat(start_b[i:j], links[i:j]) + within % width])
+            times.append(np.ones(len(within), np.int64))
+            if j < len(links):
+                (x, n), (y, m) = np.unique(a[start_a[j] :][: in_a[j]], return_counts=True), np.unique(b[start_b[j] :][: in_b[j]], return_counts=True)
+                pairs.append(((x[:, None] << ID_BITS) + y).ravel())
                 times.append((n[:, None] * m).ravel())
-                i, j = to, to_b
-        self.shown.append(";".join(shown))
-        self.pairs.append(np.concatenate([NONE, *pairs]))
-        self.times.append(np.concatenate([NONE, *times]))
-        self.sums[number] = i, j, len(shown), links, same
+                sizes[j] = len(times[-1])
+        up_to = n_groups.cumsum()
+        of_groups = lambda x: np.diff(np.append(0, x.cumsum())[up_to], prepend=0)
+        self.sums = np.concatenate([self.sums, np.stack([n_a, n_b, n_groups, of_groups(links), same], 1)])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + of_groups(sizes).cumsum()])
+        self.pairs, self.times = np.concatenate([self.pairs, *pairs]), np.concatenate([self.times, *times])
 
     def closed(self, rows: list[list[str]]) -> dict[str, list]:
         """The ``CLOSED`` columns of rows of whole stretches."""
         self.learn(set(chain.from_iterable(rows)))
-        out = defaultdict(list)
-        for stretches in rows:
-            numbers = list(map(self.__getitem__, stretches))
-            sums = self.sums[numbers].sum(0).tolist() if numbers else [0] * 5
-            pairs, times = added([self.pairs[n] for n in numbers], [self.times[n] for n in numbers])
-            for name, value in zip(CLOSED, (";".join([self.shown[n] for n in numbers]), *sums[:4], sums[4] == len(numbers), pairs, times)):
-                out[name].append(value)
-        return out
+        counts = np.array([len(r) for r in rows], np.int64)
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(rows)), np.int64, counts.sum())
+        ends = counts.cumsum()
+        sums = np.diff(np.concatenate([np.zeros((1, 5), np.int64), self.sums[numbers].cumsum(0)])[ends], axis=0, prepend=np.zeros((1, 5), np.int64))
+        spans = self.bounds[numbers + 1] - self.bounds[numbers]
+        found = runs(self.bounds[numbers], spans)
+        row = np.repeat(np.repeat(np.arange(len(rows)), counts), spans)
+        keys, times = added((row << 2 * ID_BITS) + self.pairs[found], self.times[found])
+        bounds = pa.array(np.searchsorted(keys, np.arange(len(rows) + 1) << 2 * ID_BITS), pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (keys & (1 << 2 * ID_BITS) - 1, times)]
+        shown = list(map(self.shown.__getitem__, numbers.tolist()))
+        groups = ["".join(shown[i:j]) for i, j in zip([0, *ends.tolist()], ends.tolist())]
+        return dict(zip(CLOSED, (groups, *sums.T[:4], sums[:, 4] == counts, *lists)))
 
 
 @lru_cache(1)
@@ -156,10 +191,15 @@ def merged(left: dict, right: dict, known: Alignments) -> dict:
     between = SURE_CUT.split(left["prefix" if no_cut_left else "suffix"] + right["prefix"])
     prefix = between.pop(0) if no_cut_left else left["prefix"]
     suffix = right["suffix"] if not no_cut_right else between.pop() if between else None
-    parts = [left, {n: v[0] for n, v in known.closed([list(filter(None, between))]).items()}, right]
-    pairs, times = added([p["pairs"] for p in parts], [p["times"] for p in parts])
+    parts = [left, one(known.closed([list(filter(None, between))])), right]
+    pairs, times = added(*(np.concatenate([np.array(p[n], np.int64) for p in parts]) for n in ("pairs", "times")))
     sums = {n: sum(p[n] for p in parts) for n in ("n_a", "n_b", "n_groups", "n_links")}
-    return {"prefix": prefix, "suffix": suffix, "groups": ";".join(p["groups"] for p in parts if p["groups"]), **sums, "whole": all(p["whole"] for p in parts), "pairs": pairs, "times": times}
+    return {"prefix": prefix, "suffix": suffix, "groups": "".join(p["groups"] for p in parts), **sums, "whole": all(p["whole"] for p in parts), "pairs": pairs, "times": times}
+
+
+def one(columns: dict) -> dict:
+    """The only row of ``CLOSED`` columns."""
+    return {n: v[0].values.to_numpy() if isinstance(v, pa.ListArray) else v[0] for n, v in columns.items()}
 
 
 def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id: str = "doc_id", text: str = "text", range_size: int = RANGE, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
@@ -185,7 +225,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id: str
     told = f"row long, id {kind}, " + ", ".join(f"{n} {t}" for n, t in CLOSED.items())
 
     def batch_of(columns: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
+        return pa.RecordBatch.from_arrays([columns[f.name] if isinstance(columns[f.name], pa.Array) else pa.array(columns[f.name], f.type) for f in schema], schema=schema)
 
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -224,11 +264,11 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id: str
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = alignments(*sent.value)
         # Both ends of a text are sure cuts.
-        edge = {"prefix": "", "suffix": "", **{n: v[0] for n, v in known.closed([[]]).items()}}
+        edge = {"prefix": "", "suffix": "", **one(known.closed([[]]))}
         for batch in batches:
-            for one in batch.to_pylist():
-                whole = merged(merged(edge, one, known), edge, known)
-                yield batch_of({n: [{**one, **whole}[n]] for n in closed_schema.names}, closed_schema)
+            for row in batch.to_pylist():
+                whole = merged(merged(edge, row, known), edge, known)
+                yield batch_of({n: [{**row, **whole}[n]] for n in closed_schema.names}, closed_schema)
 
     long = F.length("text") > range_size
     most = rows.agg(F.max(F.length("text"))).first()[0] or 0
@@ -242,13 +282,13 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id: str
             left = -(-left // JOINED)
         aligned = aligned.unionByName(parts.mapInArrow(close, told))
     # A text that a tokenizer changes anywhere has no tokens at all.
-    kept = lambda n, nothing: F.when(F.col("whole"), F.col(n)).otherwise(nothing).alias(n)
+    kept = lambda n, nothing: F.when(F.col("whole"), F.col(n) if isinstance(n, str) else n).otherwise(nothing)
     empty = F.array().cast("array<bigint>")
-    aligned = aligned.select("row", "id", kept("groups", F.lit("")), *[kept(n, F.lit(0)) for n in ("n_a", "n_b", "n_groups", "n_links")], kept("pairs", empty), kept("times", empty))
+    aligned = aligned.select("row", "id", kept(F.rtrim("groups", F.lit(";")), F.lit("")).alias("groups"), *[kept(n, F.lit(0)).alias(n) for n in ("n_a", "n_b", "n_groups", "n_links")], *[kept(n, empty).alias(n) for n in ("pairs", "times")])
     aligned = stored(aligned, "aligned-tokens", "zstd")
 
     counts = stored(aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("texts")), "pair-counts")
-    first_id = F.shiftright("pair", 32)
+    first_id = F.shiftright("pair", ID_BITS)
     # One row per id of the first vocabulary.
     highest = counts.groupBy(first_id.alias("a")).agg(F.max("texts").alias("highest"))
     counts = counts.withColumn("a", first_id).join(F.broadcast(highest), "a").select("pair", "texts", (F.col("texts") == F.col("highest")).alias("best"))
