@@ -17,7 +17,7 @@ from aerolog.llm.quality_rules import apply_quality_rules
 from aerolog.llm.sharding import place_on_shards
 from aerolog.llm.similar_vectors import link_similar_vectors
 from aerolog.llm.storage import new_folder, stored
-from aerolog.llm.token_alignment import align_tokens
+from aerolog.llm.token_alignment import align_tokens, with_link_counts
 from aerolog.llm.tokens import count_tokens
 from aerolog.llm.url_reputation import Rule, judge_urls
 from aerolog.llm.vector_codes import compress_vectors
@@ -128,7 +128,7 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers match in each document."""
     aligned = align_tokens(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return aligned.withColumn("groups_sha256", digest).drop("groups")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -202,20 +202,19 @@ def one(columns: dict) -> dict:
     return {n: v[0].values.to_numpy() if isinstance(v, pa.ListArray) else v[0] for n, v in columns.items()}
 
 
-def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id: str = "doc_id", text: str = "text", range_size: int = RANGE, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id: str = "doc_id", text: str = "text", range_size: int = RANGE) -> DataFrame:
     """Per row of ``docs``: how the tokens of two tokenizers match in its text.
 
     The first tokenizer is a byte-level file that reads the text after a blank,
     the second a piece model that adds the blank itself; strings of special tokens
     inside texts are plain text.  Returns ``id``; ``n_a`` and ``n_b`` tokens;
-    ``n_groups``; ``n_links``, all pairs of tokens in one group; ``n_best``, the
-    links whose ids are linked in as many texts as any partner of the first id is;
-    ``count_sum``, the sum over links of the texts that hold their pair; and
-    ``groups``, all groups as ``a1,a2|b1;a3|b2,b3``.
+    ``n_groups``; ``n_links``, all pairs of tokens in one group; ``groups``, all
+    groups as ``a1,a2|b1;a3|b2,b3``; and the linked pairs of ids in ``pairs``, as
+    ``a * 2**ID_BITS + b``, with how often each is linked in ``times``.
 
     Texts that are null or empty, or that either tokenizer changes, have no tokens:
-    zeros and empty ``groups``.  Rows are told apart even where they share an id
-    or have none, and repeated texts count as texts each.  Other columns are ignored.
+    zeros and empty ``groups`` and lists.  Every row counts, repeated ones too.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     with open(piece_path, "rb") as file:
@@ -284,16 +283,27 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id: str
     # A text that a tokenizer changes anywhere has no tokens at all.
     kept = lambda n, nothing: F.when(F.col("whole"), F.col(n) if isinstance(n, str) else n).otherwise(nothing)
     empty = F.array().cast("array<bigint>")
-    aligned = aligned.select("row", "id", kept(F.rtrim("groups", F.lit(";")), F.lit("")).alias("groups"), *[kept(n, F.lit(0)).alias(n) for n in ("n_a", "n_b", "n_groups", "n_links")], *[kept(n, empty).alias(n) for n in ("pairs", "times")])
-    aligned = stored(aligned, "aligned-tokens", "zstd")
+    aligned = aligned.select("id", kept(F.rtrim("groups", F.lit(";")), F.lit("")).alias("groups"), *[kept(n, F.lit(0)).alias(n) for n in ("n_a", "n_b", "n_groups", "n_links")], *[kept(n, empty).alias(n) for n in ("pairs", "times")])
+    return aligned.withColumnRenamed("id", id)
 
-    counts = stored(aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("texts")), "pair-counts")
-    first_id = F.shiftright("pair", ID_BITS)
+
+def with_link_counts(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
+    """Rows of :func:`align_tokens` with ``n_best`` and ``count_sum`` in place of ``pairs`` and ``times``.
+
+    A pair of ids counts the rows that hold it linked.  ``count_sum`` adds these
+    counts over all links; ``n_best`` is the number of links whose count is the
+    highest of any pair with the same first id.
+    """
+    rows = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens", "zstd")
+    counts = stored(rows.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("texts")), "pair-counts")
+    first_id = F.shiftright("pair", ID_BITS).cast("int").alias("a")
     # One row per id of the first vocabulary.
-    highest = counts.groupBy(first_id.alias("a")).agg(F.max("texts").alias("highest"))
-    counts = counts.withColumn("a", first_id).join(F.broadcast(highest), "a").select("pair", "texts", (F.col("texts") == F.col("highest")).alias("best"))
-    counts = F.broadcast(counts) if counts.count() <= broadcast_pairs else counts
-    links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
-    sums = links.join(counts, "pair").groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("texts")).alias("count_sum"))
-    zero = [F.coalesce(n, F.lit(0)).alias(n) for n in ("n_best", "count_sum")]
-    return aligned.join(sums, "row", "left").select(F.col("id").alias(id), "n_a", "n_b", "n_groups", "n_links", *zero, "groups")
+    highest = F.broadcast(counts.groupBy(first_id).agg(F.max("texts").alias("highest")))
+    # Most pairs stand in a single text and need no row of their own.
+    shared = counts.where("texts > 1")
+    shared = F.broadcast(shared) if shared.count() <= broadcast_pairs else shared
+    links = rows.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
+    links = links.join(shared, "pair", "left").select("row", first_id, "times", F.coalesce("texts", F.lit(1)).alias("texts")).join(highest, "a")
+    sums = links.groupBy("row").agg(F.sum(F.when(F.col("texts") == F.col("highest"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("texts")).alias("count_sum"))
+    kept = [F.col(f"`{c}`") for c in aligned.columns if c not in ("pairs", "times")]
+    return rows.join(sums, "row", "left").select(*kept, *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_best", "count_sum")])

@@ -6,7 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
-from aerolog.llm.token_alignment import align_tokens, byte_level_strings
+from aerolog.llm.token_alignment import align_tokens, byte_level_strings, with_link_counts
 
 # Made up for the test: odd blanks, marks that tokenizers change, tokens written out as text.
 TEXTS = [
@@ -67,15 +67,16 @@ def expected(texts: list[str | None]) -> list[tuple]:
 @pytest.mark.parametrize("range_size,broadcast_pairs", [(50_000, 1_000_000), (37, 0)])
 def test_alignment_equals_whole_text_reading(spark, range_size, broadcast_pairs):
     docs = spark.createDataFrame([(t, n, "x") for n, t in enumerate(TEXTS)], "text string, doc_id long, pairs string")
-    found = align_tokens(docs, *paths(), range_size=range_size, broadcast_pairs=broadcast_pairs).orderBy("doc_id").collect()
-    assert [tuple(r)[1:] for r in found] == expected(TEXTS)
+    found = with_link_counts(align_tokens(docs, *paths(), range_size=range_size), broadcast_pairs)
+    columns = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
+    assert [tuple(r) for r in found.orderBy("doc_id").select(columns).collect()] == expected(TEXTS)
 
 
 def test_rows_that_share_an_id_or_have_none_stay_apart(spark):
     docs = spark.createDataFrame([(1, "one"), (1, "one two"), (None, "one")], "doc_id long, text string")
-    found = align_tokens(docs, *paths()).collect()
+    found = with_link_counts(align_tokens(docs, *paths())).collect()
     assert sorted((str(r.doc_id), r.n_groups, r.count_sum) for r in found) == [("1", 1, 3), ("1", 2, 4), ("None", 1, 3)]
 
 
 def test_no_documents(spark):
-    assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *paths()).collect() == []
+    assert with_link_counts(align_tokens(spark.createDataFrame([], "doc_id long, text string"), *paths())).collect() == []
