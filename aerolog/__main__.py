@@ -20,10 +20,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from aerolog.plans import analyses, exploration, headline, streams, tables
+from aerolog.plans import analyses, exploration, headline, streams, tables, text_reports
 from aerolog.sources.tables import TextFiles
 
-PLAN_MODULES = (headline, analyses, tables, exploration, streams)
+PLAN_MODULES = (headline, analyses, tables, exploration, streams, text_reports)
 TEXT_OPTIONS = {"flights": "flight lines", "carriers": "quoted carrier rows", "airports": "quoted airport rows", "text_lines": "log lines", "flight_lines": "a new delivery of flight lines"}
 
 

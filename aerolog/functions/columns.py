@@ -88,6 +88,6 @@ def calendar_date(year, month, day) -> Column:
 
 
 def clock_minutes(hhmm_int) -> Column:
-    """Minutes after midnight of an hhmm integer: (t div 100) * 60 + t mod 100."""
+    """Minutes after midnight of an hhmm integer: (t div 100) * 60 + t mod 100, toward zero."""
     t = _col(hhmm_int)
-    return F.floor(t / 100).cast("int") * 60 + F.pmod(t, F.lit(100))
+    return ((t - t % 100) / 100 * 60).cast("int") + t % 100

@@ -6,7 +6,7 @@ normalization).  A line is blank when all its characters are at most U+0020.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolog.functions import is_blank
@@ -37,6 +37,19 @@ def top_lines(counts: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "line", "occurrences")
 
 
+def line_words(line="line") -> Column:
+    """All words of a line, in order."""
+    return F.filter(F.split(F.col(line), WORD_SEPARATORS), lambda w: w != "")
+
+
+def word_index(text_lines: DataFrame) -> DataFrame:
+    """Per word and file: how often the file holds it, and the numbers of its lines."""
+    found = text_lines.select("file_name", "line_no", F.explode(line_words()).alias("word"))
+    return found.groupBy("word", "file_name").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sort_array(F.collect_set("line_no")).alias("line_nos")
+    )
+
+
 def word_counts(lines: DataFrame) -> DataFrame:
     """Occurrences of each word and the number of lines holding it.
 
@@ -44,7 +57,7 @@ def word_counts(lines: DataFrame) -> DataFrame:
     (word, 0, 1) entry per distinct word, so a single scan and a single
     partially aggregated shuffle give both counts.
     """
-    words = F.filter(F.split(F.col("line"), WORD_SEPARATORS), lambda w: w != "")
+    words = line_words()
     entries = F.concat(
         F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(1).alias("occ"), F.lit(0).alias("seen"))),
         F.transform(F.array_distinct(words), lambda w: F.struct(w.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("seen"))),

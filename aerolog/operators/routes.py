@@ -183,3 +183,26 @@ def taxi_times_by_airport(typed: DataFrame) -> DataFrame:
         F.count_if(side == "in").alias("arrivals_timed"),
         F.avg(F.when(side == "in", F.col("minutes"))).alias("mean_taxi_in"),
     )
+
+
+def carrier_route_changes(summary: DataFrame) -> DataFrame:
+    """Routes that a carrier opened or dropped between consecutive years.
+
+    A year without any flight of the carrier, or its first one, is compared with
+    nothing.  ``flights`` are those of the year in which the route was served.
+    """
+    served = summary.where(F.col("year").isNotNull()).groupBy("carrier", "year", "origin", "dest").agg(F.count(F.lit(1)).alias("flights"))
+    # One short list of years per carrier.
+    years = served.groupBy(F.col("carrier").alias("of_carrier")).agg(F.collect_set("year").alias("years"))
+    of_route = Window.partitionBy("carrier", "origin", "dest").orderBy("year")
+    routes = served.select("*", F.lag("year").over(of_route).alias("before"), F.lead("year").over(of_route).alias("after"))
+    routes = routes.join(sized_broadcast(years), F.col("carrier").eqNullSafe(F.col("of_carrier")))
+    year = F.col("year")
+    opened = F.array_contains("years", year - 1) & ~F.coalesce(F.col("before") == year - 1, F.lit(False))
+    dropped = F.array_contains("years", year + 1) & ~F.coalesce(F.col("after") == year + 1, F.lit(False))
+    changes = F.array(
+        F.when(opened, F.struct(year.alias("year"), F.lit("opened").alias("change"))),
+        F.when(dropped, F.struct((year + 1).alias("year"), F.lit("dropped").alias("change"))),
+    )
+    changed = routes.select("carrier", "origin", "dest", "flights", F.explode(F.array_compact(changes)).alias("c"))
+    return changed.select("carrier", "c.year", "origin", "dest", "c.change", "flights")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolog import schema as S
-from aerolog.functions import calendar_date, clock_minutes, int_or_zero
+from aerolog.functions import calendar_date, clock_minutes, int_or_null
 
 # Tails that are real registrations: an 'N' followed by a digit.
 TAIL_PATTERN = r"^N[0-9]"
@@ -119,7 +119,7 @@ def aircraft_delay_propagation(typed: DataFrame) -> DataFrame:
 
 
 def _scheduled_minutes(hhmm: str) -> Column:
-    return clock_minutes(int_or_zero(hhmm))
+    return clock_minutes(int_or_null(hhmm))
 
 
 def hub_connection_counts(typed: DataFrame, min_gap: int = 30, max_gap: int = 120) -> DataFrame:
@@ -128,7 +128,8 @@ def hub_connection_counts(typed: DataFrame, min_gap: int = 30, max_gap: int = 12
     Arrivals and departures are counted per minute of an (airport, carrier,
     day); range windows over these counts, at most one row per minute, give for
     each minute the arrivals ``max_gap``..``min_gap`` minutes earlier and the
-    departures as much later.
+    departures as much later.  A flight whose scheduled time is unknown does not
+    count at that end.
     """
     flights = with_flight_date(
         typed.where(~F.col("cancelled") & ~F.col("diverted")).dropDuplicates()
@@ -143,7 +144,7 @@ def hub_connection_counts(typed: DataFrame, min_gap: int = 30, max_gap: int = 12
             F.struct(F.col("origin").alias("airport"), _scheduled_minutes("sched_dep_time").alias("t"),
                      F.lit(0).alias("is_arr"), F.lit(1).alias("is_dep")),
         )).alias("e"),
-    ).select("e.airport", "carrier", "flight_date", "e.t", "e.is_arr", "e.is_dep")
+    ).where("e.t is not null").select("e.airport", "carrier", "flight_date", "e.t", "e.is_arr", "e.is_dep")
     minutes = events.groupBy("airport", "carrier", "flight_date", "t").agg(
         F.sum("is_arr").alias("arrivals"), F.sum("is_dep").alias("departures")
     )

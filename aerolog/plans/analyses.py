@@ -10,6 +10,7 @@ from aerolog.operators import lines as L
 from aerolog.operators import punctuality as P
 from aerolog.operators import quality as Q
 from aerolog.operators import routes as R
+from aerolog.operators import schedules as H
 from aerolog.operators import timeseries as T
 from aerolog.operators.transforms import with_distance_band
 from aerolog.plans import inputs
@@ -219,3 +220,25 @@ def monthly_delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_hub_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Herfindahl concentration of each carrier's departures over origins."""
     return C.carrier_hub_concentration(inputs.summary(spark, data_dir))
+
+
+# Schedules -------------------------------------------------------------------
+
+def cancelled_flight_next_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancelled flight with the next completed flight on its route."""
+    return H.cancelled_flight_next_service(inputs.typed(spark, data_dir))
+
+
+def delay_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft's runs of late arrivals within a day, by the flight that began them."""
+    return H.delay_chain_roots(inputs.typed(spark, data_dir))
+
+
+def peak_aircraft_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most aircraft on the ground at once per airport, and when."""
+    return H.peak_aircraft_on_ground(inputs.typed(spark, data_dir))
+
+
+def carrier_route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes that each carrier opened or dropped from one year to the next."""
+    return R.carrier_route_changes(inputs.summary(spark, data_dir))

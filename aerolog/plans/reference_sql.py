@@ -518,8 +518,8 @@ AIRCRAFT_DELAY_PROPAGATION_SQL = (
 
 
 def _sched_minutes_sql(c: str) -> str:
-    v = _int_or_zero(c)
-    return f"(floor({v} / 100) * 60 + ({v} % 100 + 100) % 100)"
+    v = _int_or_null(c)
+    return f"(trunc({v} / 100) * 60 + {v} % 100)"
 
 
 _CONNECT_ROWS = f"(SELECT DISTINCT * FROM {_valid_date_sql(_TYPED)} v WHERE NOT cancelled AND NOT diverted)"
@@ -545,6 +545,83 @@ TAXI_TIMES_BY_AIRPORT_SQL = (
 )
 
 
+# Schedules -------------------------------------------------------------------
+
+_CLOCK = "regexp_full_match(sched_dep_time, '([01][0-9]|2[0-3])[0-5][0-9]|2400')"
+_MOMENT = "(date_diff('day', DATE '1970-01-01', flight_date) * 1440 + CAST(sched_dep_time[1:2] AS BIGINT) * 60 + CAST(sched_dep_time[3:4] AS BIGINT))"
+_TIMED = f"(SELECT DISTINCT *, {_MOMENT} AS moment FROM {_valid_date_sql(_TYPED)} v WHERE {_CLOCK})"
+
+CANCELLED_FLIGHT_NEXT_SERVICE_SQL = (
+    "SELECT c.origin, c.dest, c.carrier, c.flight_num, c.flight_date, c.sched_dep_time, n.best.carrier AS next_carrier, "
+    "n.best.flight_num AS next_flight_num, n.best.flight_date AS next_flight_date, n.best.moment - c.moment AS wait_minutes "
+    f"FROM (SELECT *, row_number() OVER () AS k FROM {_TIMED} t WHERE cancelled) c LEFT JOIN ("
+    "SELECT k, min(struct_pack(moment := b.moment, flight_date := b.flight_date, carrier := b.carrier, flight_num := b.flight_num)) AS best "
+    f"FROM (SELECT *, row_number() OVER () AS k FROM {_TIMED} t WHERE cancelled) a JOIN {_TIMED} b "
+    "ON a.origin = b.origin AND a.dest = b.dest AND b.moment > a.moment AND NOT b.cancelled AND NOT b.diverted GROUP BY k) n ON c.k = n.k"
+)
+
+_LEGS = f"(SELECT DISTINCT * FROM {_valid_date_sql(_TYPED)} v WHERE NOT cancelled AND NOT diverted AND regexp_matches(tail_num, '^N[0-9]'))"
+_LEG_ORDER = "PARTITION BY tail_num, flight_date ORDER BY sched_dep_time, flight_num, origin, dest, arr_delay, carrier"
+
+DELAY_CHAIN_ROOTS_SQL = (
+    "SELECT tail_num, flight_date, first(sched_dep_time ORDER BY leg) AS root_sched_dep_time, first(flight_num ORDER BY leg) AS root_flight_num, "
+    "first(origin ORDER BY leg) AS root_origin, first(dest ORDER BY leg) AS root_dest, first(carrier ORDER BY leg) AS root_carrier, "
+    "first(arr_delay ORDER BY leg) AS root_arr_delay, CAST(count(*) AS BIGINT) AS late_legs, "
+    "CAST(sum(arr_delay) - first(arr_delay ORDER BY leg) AS BIGINT) AS later_delay_minutes FROM ("
+    "SELECT *, leg - row_number() OVER (PARTITION BY tail_num, flight_date ORDER BY leg) AS island "
+    f"FROM (SELECT *, row_number() OVER ({_LEG_ORDER}) AS leg FROM {_LEGS} l) n WHERE arr_delay > 15) r GROUP BY tail_num, flight_date, island"
+)
+
+CARRIER_ROUTE_CHANGES_SQL = (
+    f"WITH s AS (SELECT carrier, year, origin, dest, CAST(count(*) AS BIGINT) AS flights FROM {_SUMMARY} q WHERE year IS NOT NULL GROUP BY ALL), "
+    "y AS (SELECT DISTINCT carrier, year FROM s) "
+    "SELECT s.carrier, s.year, s.origin, s.dest, 'opened' AS change, s.flights FROM s JOIN y ON y.carrier = s.carrier AND y.year = s.year - 1 "
+    "ANTI JOIN s p ON p.carrier = s.carrier AND p.year = s.year - 1 AND p.origin = s.origin AND p.dest = s.dest UNION ALL "
+    "SELECT s.carrier, s.year + 1, s.origin, s.dest, 'dropped', s.flights FROM s JOIN y ON y.carrier = s.carrier AND y.year = s.year + 1 "
+    "ANTI JOIN s p ON p.carrier = s.carrier AND p.year = s.year + 1 AND p.origin = s.origin AND p.dest = s.dest"
+)
+
+_FLOWN = (
+    f"(SELECT tail_num, origin, dest, moment + dep_delay AS gone, moment + dep_delay + {_int_or_null('elapsed_time')} AS landed "
+    f"FROM {_TIMED} t WHERE NOT cancelled AND NOT diverted AND regexp_matches(tail_num, '^N[0-9]'))"
+)
+
+PEAK_AIRCRAFT_ON_GROUND_SQL = (
+    f"WITH f AS {_FLOWN}, n AS (SELECT a.dest, a.tail_num, a.landed, min(b.gone) AS gone FROM f a JOIN f b "
+    "ON a.tail_num = b.tail_num AND b.gone >= a.landed GROUP BY ALL), "
+    "stays AS (SELECT DISTINCT n.* FROM n JOIN f ON f.tail_num = n.tail_num AND f.gone = n.gone AND f.origin = n.dest WHERE n.gone > n.landed), "
+    "m AS (SELECT a.dest AS airport, a.landed AS since, count(DISTINCT b.tail_num) AS aircraft FROM (SELECT DISTINCT dest, landed FROM stays) a "
+    "JOIN stays b ON a.dest = b.dest AND b.landed <= a.landed AND a.landed < b.gone GROUP BY ALL), "
+    "best AS (SELECT airport, max(aircraft) AS peak, min(since) FILTER (aircraft = top) AS since FROM "
+    "(SELECT *, max(aircraft) OVER (PARTITION BY airport) AS top FROM m) w GROUP BY airport) "
+    "SELECT airport, CAST(peak AS BIGINT) AS peak_aircraft, CAST(DATE '1970-01-01' + CAST(floor(since / 1440) AS INTEGER) AS DATE) AS peak_date, "
+    "printf('%02d%02d', CAST(floor((since % 1440) / 60) AS INTEGER), CAST(since % 60 AS INTEGER)) AS peak_time FROM best"
+)
+
+_SAME_FIELDS = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in FLIGHT_FIELDS)
+
+REVIEW_FLIGHT_DELIVERY_SQL = (
+    f"WITH p AS MATERIALIZED (SELECT *, row_number() OVER (PARTITION BY {', '.join(FLIGHT_FIELDS)} ORDER BY file_name, line_no) AS copy FROM ({INGEST_FLIGHT_DELIVERY_SQL}) i), "
+    f"old AS (SELECT DISTINCT a.file_name, a.line_no FROM p a JOIN flights b ON a.flight_num = b.flight_num AND {_SAME_FIELDS}), "
+    f"dated AS (SELECT v.file_name, v.line_no FROM {_valid_date_sql('(SELECT file_name, line_no, ' + ', '.join(_int_or_null(c) + ' AS ' + c for c in ('year', 'month', 'day_of_month')) + ' FROM p)')} v) "
+    "SELECT file_name, line_no, list_filter(["
+    "CASE WHEN (file_name, line_no) NOT IN (SELECT (file_name, line_no) FROM dated) THEN 'date' END, "
+    f"CASE WHEN carrier NOT IN (SELECT carrier FROM ({CLEAN_CARRIERS_SQL}) c WHERE carrier IS NOT NULL) THEN 'carrier' END, "
+    f"CASE WHEN origin NOT IN (SELECT iata FROM ({CLEAN_AIRPORTS_SQL}) c WHERE iata IS NOT NULL) THEN 'origin' END, "
+    f"CASE WHEN dest NOT IN (SELECT iata FROM ({CLEAN_AIRPORTS_SQL}) c WHERE iata IS NOT NULL) THEN 'dest' END, "
+    "CASE WHEN cancelled NOT IN ('0', '1') OR diverted NOT IN ('0', '1') THEN 'flag' END, "
+    "CASE WHEN copy > 1 THEN 'repeat' END, "
+    "CASE WHEN (file_name, line_no) IN (SELECT (file_name, line_no) FROM old) THEN 'history' END], lambda r: r IS NOT NULL) AS reasons "
+    "FROM p WHERE len(reasons) > 0"
+)
+
+LOG_WORD_INDEX_SQL = (
+    "SELECT word, file_name, CAST(count(*) AS BIGINT) AS occurrences, list_sort(list_distinct(list(line_no))) AS line_nos "
+    "FROM (SELECT file_name, CAST(line_no AS BIGINT) AS line_no, unnest(regexp_split_to_array(line, '[\\x00-\\x20\\x{00A0}\\x{3000}]+')) AS word "
+    "FROM text_lines) w WHERE word <> '' GROUP BY word, file_name"
+)
+
+
 # Report lines ------------------------------------------------------------------
 
 def _fmt4(x: str) -> str:

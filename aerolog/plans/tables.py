@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from aerolog import schema as S
 from aerolog.operators.joins import sized_broadcast
+from aerolog.operators.lines import word_index
 from aerolog.operators.punctuality import monthly_punctuality
 from aerolog.operators.transforms import clean_flights, flight_operations
+from aerolog.operators.review import review_delivery
 from aerolog.plans import inputs
 from aerolog.plans.workspace import fresh_path, shared_dir
 from aerolog.sinks import tables
-from aerolog.sources.delivery import classify_lines, parse_delivery, delivered_flights
+from aerolog.sinks.word_index import read_word_index, write_word_index
+from aerolog.sources import lookups
+from aerolog.sources.delivery import classify_lines, delivered_flights, parse_delivery
 from aerolog.sources.flights import split_cut_off
 
 # Source name under which the initial flight history is logged in the append log.
@@ -57,6 +61,42 @@ def ingest_flight_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/flights")
 
 
+def review_flight_delivery(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Hold back doubtful rows of a delivery, with their reasons, before it is loaded.
+
+    Writes ``held`` with all fields and reasons, ``ready`` with the rows to load
+    and ``reasons`` with the number of rows per reason.  Returns the places and
+    reasons of the rows held back.
+    """
+    out = out or fresh_path(spark, "review_flight_delivery")
+    reviewed = review_delivery(
+        parse_delivery(inputs.flight_lines(spark, data_dir)).rows,
+        inputs.raw_flights(spark, data_dir),
+        lookups.clean_carriers(inputs.carriers(spark, data_dir)),
+        lookups.clean_airports(inputs.airports(spark, data_dir)),
+    )
+    # One write decides all rows; `good` names their folders.
+    good = F.size("reasons") == 0
+    reviewed.withColumn("good", good).write.mode("errorifexists").partitionBy("good").parquet(f"{out}/reviewed")
+    stored = spark.read.schema(reviewed.schema.add("good", "boolean")).parquet(f"{out}/reviewed")
+    stored.where("good").select("file_name", "line_no", *S.FLIGHT_FIELDS).write.mode("errorifexists").parquet(f"{out}/ready")
+    held = stored.where("not good").drop("good")
+    held.write.mode("errorifexists").parquet(f"{out}/held")
+    held = spark.read.parquet(f"{out}/held")
+    held.select(F.explode("reasons").alias("reason")).groupBy("reason").count().write.mode("errorifexists").parquet(f"{out}/reasons")
+    return held.select("file_name", "line_no", "reasons")
+
+
+def log_word_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write an index from each word of the logs to its files and lines; return it.
+
+    ``sinks.word_index.look_up_word`` finds one word in it without reading the rest.
+    """
+    out = out or fresh_path(spark, "log_word_index")
+    write_word_index(word_index(inputs.text_lines(spark, data_dir)), out)
+    return read_word_index(spark, out)
+
+
 def start_history(spark: SparkSession, root: str, flights: DataFrame) -> None:
     """Load the stored flight rows as the first batch of the history, once."""
     done = tables.loaded_names(spark, root).where(F.col("file_name") == HISTORY_SOURCE)

@@ -36,6 +36,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    java = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return java.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(java)
+
+
 def int_setting(spark: SparkSession, key: str, default: int) -> int:
     """An integer job parameter settable at launch with ``--conf key=value``."""
     return int(spark.conf.get(key, str(default)))

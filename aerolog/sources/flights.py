@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog import schema as S
@@ -55,23 +55,16 @@ def split_cut_off(flights: DataFrame, min_fields: int = S.TYPED_MIN_FIELDS) -> S
     return Split(rows.where(complete), rejects)
 
 
-def read_flights(spark, path: str, min_fields: int = S.TYPED_MIN_FIELDS) -> Split:
-    """Read comma-separated flight text files (a file, folder or glob).
+def read_flight_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The 29 text fields of every line of flight text files (a file, folder or glob).
 
-    Each line is split at every comma without quote handling.  Header lines
-    are dropped; blank lines and lines with fewer than ``min_fields`` fields
-    go to the rejects with their file name and reason.  Rows carry the 29
-    text fields; missing trailing fields are null.
+    A line ends in LF, CR or CRLF and is split at each comma, without quotes.
+    Missing fields are null, and those beyond the 29th are ignored.
     """
-    from aerolog.sources.delivery import parse_delivery
-
-    lines = (
-        spark.read.option("lineSep", "\n").text(path)
-        .select(
-            F.input_file_name().alias("file_name"),
-            F.lit(None).cast("long").alias("line_no"),
-            F.col("value").alias("line"),
-        )
-    )
-    split = parse_delivery(lines, min_fields=min_fields)
-    return Split(split.rows.select(*S.FLIGHT_FIELDS), split.rejects)
+    fields = F.split("value", ",", -1)
+    return spark.read.text(path).select(*[F.get(fields, i).alias(c) for i, c in enumerate(S.FLIGHT_FIELDS)])
+
+
+def read_flights(spark: SparkSession, path: str, min_fields: int = S.TYPED_MIN_FIELDS) -> Split:
+    """Flight text files without header lines, and the blank and cut-off lines set aside."""
+    return split_cut_off(read_flight_fields(spark, path), min_fields)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aerolog import schema as S
+from aerolog.sources.flights import read_flight_fields
 from aerolog.sources.lookups import read_airports, read_carriers
+from aerolog.sources.text import read_lines
 
 
 @dataclass(frozen=True)
@@ -34,11 +34,7 @@ class TextFiles:
             return read_carriers(spark, path)
         if name == "airports":
             return read_airports(spark, path)
-        if name == "flights":
-            fields = F.split("value", ",", -1)
-            return spark.read.text(path).select(*[F.get(fields, i).alias(c) for i, c in enumerate(S.FLIGHT_FIELDS)])
-        lines = spark.read.text(path).withColumnRenamed("value", "line")
-        return lines.select(F.input_file_name().alias("file_name"), F.lit(None).cast("long").alias("line_no"), "line")
+        return read_flight_fields(spark, path) if name == "flights" else read_lines(spark, path)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -9,8 +9,12 @@ from aerolog.functions import is_blank
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files (a file, folder or glob) as one ``line`` per row."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """One row per ``line`` of text files (a file, folder or glob), with its ``file_name``.
+
+    A line ends in LF, CR or CRLF.  Files are read in parts, so ``line_no`` is null.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return lines.select(F.input_file_name().alias("file_name"), F.lit(None).cast("long").alias("line_no"), "line")
 
 
 def log_lines(text_lines: DataFrame) -> DataFrame:

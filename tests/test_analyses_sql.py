@@ -49,6 +49,12 @@ CASES = [
     (A.taxi_times_by_airport, R.TAXI_TIMES_BY_AIRPORT_SQL),
     (A.monthly_delay_cause_shares, R.MONTHLY_DELAY_CAUSE_SHARES_SQL),
     (A.carrier_hub_concentration, R.CARRIER_HUB_CONCENTRATION_SQL),
+    (A.cancelled_flight_next_service, R.CANCELLED_FLIGHT_NEXT_SERVICE_SQL),
+    (A.delay_chain_roots, R.DELAY_CHAIN_ROOTS_SQL),
+    (A.peak_aircraft_on_ground, R.PEAK_AIRCRAFT_ON_GROUND_SQL),
+    (A.carrier_route_changes, R.CARRIER_ROUTE_CHANGES_SQL),
+    (T.review_flight_delivery, R.REVIEW_FLIGHT_DELIVERY_SQL),
+    (T.log_word_index, R.LOG_WORD_INDEX_SQL),
 ]
 
 

@@ -26,7 +26,7 @@ def test_flight_files_drop_headers_and_reject_short_lines(spark, scratch_dir):
     split = read_flights(spark, path)
     assert split.rows.count() == 10
     reasons = sorted(r.reason for r in split.rejects.collect())
-    assert reasons == ["blank line", "fewer than 24 fields: 10"]
+    assert reasons == ["fewer than 24 fields"] * 2
     months = {r.month: r.total_flights for r in monthly_punctuality(flight_operations(split.rows)).collect()}
     assert months == {"01": 5, "02": 3, "12": 2}
 
