@@ -33,7 +33,8 @@ def rotate_perspectives(
     included).
 
     A message is ``<|role|>`` or, for users, ``<|user:name|>``, a line break,
-    the text and ``<|end|>`` with a line break.  The speaker ``system`` is no
+    the text and ``<|end|>`` with a line break; ``<|`` in texts and names is shown
+    as ``<\\|``.  The speaker ``system`` is no
     participant: its turns stay system messages.  A null or empty speaker is
     the participant ``unknown``; a null text is an empty message; repeated
     turns are all kept, in the order of speaker and text; turns with no number
@@ -64,17 +65,22 @@ def rotate_perspectives(
         )
 
     def head(m):
-        return F.concat(F.lit("<|"), m["role"], F.coalesce(F.concat(F.lit(":"), m["name"]), F.lit("")), F.lit("|>\n"))
+        return F.concat(F.lit("<|"), m["role"], F.coalesce(F.concat(F.lit(":"), shown(m["name"])), F.lit("")), F.lit("|>\n"))
 
     tail = "<|end|>\n"
+
+    def shown(text):
+        # A mark inside a text or name would look like a turn of its own.
+        return F.replace(text, F.lit("<|"), F.lit("<\\|"))
+
     messages = seen.select("dialogue", "perspective", "part", F.transform("lines", message).alias("messages"))
-    rendered = F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit(tail))), "")
+    rendered = F.array_join(F.transform("messages", lambda m: F.concat(head(m), shown(m["content"]), F.lit(tail))), "")
     no_spans = F.array().cast("array<struct<start:long,end:long>>")
     spans = F.aggregate(
         "messages",
         F.struct(F.lit(0).cast("long").alias("at"), no_spans.alias("spans")),
         lambda state, m: F.struct(
-            (state["at"] + F.length(head(m)) + F.length(m["content"]) + len(tail)).cast("long").alias("at"),
+            (state["at"] + F.length(head(m)) + F.length(shown(m["content"])) + len(tail)).cast("long").alias("at"),
             F.when(
                 m["learn"],
                 F.concat(
@@ -82,7 +88,7 @@ def rotate_perspectives(
                     F.array(
                         F.struct(
                             (state["at"] + F.length(head(m))).cast("long").alias("start"),
-                            (state["at"] + F.length(head(m)) + F.length(m["content"]) + len("<|end|>")).cast("long").alias("end"),
+                            (state["at"] + F.length(head(m)) + F.length(shown(m["content"])) + len("<|end|>")).cast("long").alias("end"),
                         )
                     ),
                 ),

@@ -198,5 +198,5 @@ def read_archives(manifest: DataFrame, payloads: bool = False) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    # One file is one unit of work.
-    return manifest.repartition("file").mapInArrow(read, schema)
+    # One file is one unit of work; without a number, the few short rows would end up in one task.
+    return manifest.repartition(max(1, manifest.count()), "file").mapInArrow(read, schema)

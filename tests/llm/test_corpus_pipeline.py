@@ -22,18 +22,18 @@ def documents(spark, rows):
 
 
 def test_one_document_of_each_group_stays(spark):
-    a, b, c, d = map(made_up_prose, range(4))
-    docs = documents(spark, [(1, a), (2, a + " end"), (3, b), (3, b), (None, c), (None, c), (None, d), (None, None), (4, None), (5, "")])
+    a, b, c, d, e, f = map(made_up_prose, range(6))
+    docs = documents(spark, [(1, a), (2, a + " end"), (3, b), (3, b), (None, c), (None, c), (None, d), (None, None), (4, None), (5, ""), (6, e), (6, f)])
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert left.columns == docs.columns
     got = [(r["doc_id"], r["text"]) for r in left.collect()]
-    assert sorted(got, key=str) == sorted([(1, a), (3, b), (None, c), (None, d), (None, None), (4, None), (5, "")], key=str)
+    assert sorted(got, key=str) == sorted([(1, a), (3, b), (None, c), (None, d), (None, None), (4, None), (5, ""), (6, e), (6, f)], key=str)
 
 
 def test_documents_with_a_benchmark_passage_go(spark, tmp_path):
     item = made_up_prose(9, 20)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    docs = documents(spark, [(1, made_up_prose(1)), (2, f"{made_up_prose(2)} {item.upper()}. {made_up_prose(3)}"), (3, None)])
+    docs = documents(spark, [(1, made_up_prose(1)), (2, f"{made_up_prose(2)} {item.upper()}. {made_up_prose(3)}"), (3, None), (None, item)])
     left = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
     assert left.columns == docs.columns
     assert {r["doc_id"] for r in left.collect()} == {1, 3}
