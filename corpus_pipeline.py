@@ -27,24 +27,34 @@ def drop_rule_breakers(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return apply_quality_rules(docs).where("kept").select(*docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones.
+def with_row_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``, which tells all rows apart.
 
-    Of rows that share an id one stays; of rows without an id, one per text.
+    That is the document's id where no id is missing or repeated, which takes the
+    ids alone to find out; else rows are numbered, in a stored copy so that the
+    numbers stay.
     """
-    groups = link_similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    left = docs.join(stored(groups, "near-duplicates"), "doc_id", "left_anti")
-    without_id = F.when(F.col("doc_id").isNull(), F.sha2("text", 256))
-    return left.withColumn("text_without_id", without_id).dropDuplicates(["doc_id", "text_without_id"]).select(*docs.columns)
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    return stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
 
 
-def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents without a passage of a benchmark item.
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of similar ones: that with the smallest id.
 
-    Findings are matched by id, so a document without one always stays.
+    Where ids are missing or repeated, the one that stands first is kept.
+    Documents without a word are similar to nothing and stay.
     """
-    found = find_benchmark_passages(docs, q.table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(found, "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_id(docs)
+    groups = link_similar_documents(rows.select(F.col("row_id").alias("doc_id"), "text")).where("doc_id <> component_id")
+    return rows.join(stored(groups.select(F.col("doc_id").alias("row_id")), "near-duplicates"), "row_id", "left_anti").select(*docs.columns)
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep documents without a passage of a benchmark item."""
+    rows = with_row_id(docs)
+    found = find_benchmark_passages(rows.select(F.col("row_id").alias("doc_id"), "text"), q.table(spark, folder, "benchmark"))
+    return rows.join(stored(found.select(F.col("doc_id").alias("row_id")).distinct(), "leaks"), "row_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
