@@ -272,3 +272,31 @@ def carrier_hub_concentration(summary: DataFrame) -> DataFrame:
         F.min_by("origin", F.struct((-F.col("n")).alias("neg_n"), F.col("origin"))).alias("top_origin"),
         F.max("share").alias("top_share"),
     )
+
+
+def punctuality_change_drivers(summary: DataFrame) -> DataFrame:
+    """Each year's change in the share of late arrivals, split by carrier and origin.
+
+    ``performance_effect`` is what a row's own change in lateness did at its mean
+    share of all flights; ``traffic_effect`` is what its change in share did at its
+    distance from the mean lateness.  Over a year both add up to the whole change.
+    Years without the one before them are left out.
+    """
+    late = F.count_if((F.col("status") == S.STATUS_COMPLETED) & (F.col("arr_delay") >= S.LATE_FROM_MINUTES)).alias("late")
+    served = summary.where(F.col("year").isNotNull()).groupBy("year", "carrier", "origin").agg(F.count(F.lit(1)).alias("n"), late)
+    # Each row counts in its own year and as the past of the next one.
+    now = served.select("year", "carrier", "origin", F.col("n").alias("n1"), F.col("late").alias("l1"), F.lit(0).alias("n0"), F.lit(0).alias("l0"))
+    past = served.select(F.col("year") + 1, "carrier", "origin", F.lit(0), F.lit(0), "n", "late").toDF(*now.columns)
+    sums = [F.sum(c).alias(c) for c in ("n1", "l1", "n0", "l0")]
+    both = now.union(past).groupBy("year", "carrier", "origin").agg(*sums)
+    # One row per year.
+    years = both.groupBy("year").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n1", "l1", "n0", "l0")]).where("all_n1 > 0 and all_n0 > 0")
+    both = both.join(F.broadcast(years), "year")
+    share = lambda n: F.col(n) / F.col(f"all_{n}")
+    own = lambda k, other: F.coalesce(F.try_divide(f"l{k}", f"n{k}"), F.try_divide(f"l{other}", f"n{other}"))
+    s0, s1, r0, r1 = share("n0"), share("n1"), own(0, 1), own(1, 0)
+    mean = (F.col("all_l0") / F.col("all_n0") + F.col("all_l1") / F.col("all_n1")) / 2
+    return both.select(
+        "year", "carrier", "origin", F.col("n1").alias("flights"), F.col("n0").alias("prev_flights"),
+        ((r1 - r0) * (s0 + s1) / 2).alias("performance_effect"), ((s1 - s0) * ((r0 + r1) / 2 - mean)).alias("traffic_effect"),
+    )

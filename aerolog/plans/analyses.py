@@ -242,3 +242,8 @@ def peak_aircraft_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes that each carrier opened or dropped from one year to the next."""
     return R.carrier_route_changes(inputs.summary(spark, data_dir))
+
+
+def punctuality_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each carrier and origin did to the yearly change in late arrivals."""
+    return C.punctuality_change_drivers(inputs.summary(spark, data_dir))

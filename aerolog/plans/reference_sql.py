@@ -581,6 +581,20 @@ CARRIER_ROUTE_CHANGES_SQL = (
     "ANTI JOIN s p ON p.carrier = s.carrier AND p.year = s.year + 1 AND p.origin = s.origin AND p.dest = s.dest"
 )
 
+PUNCTUALITY_CHANGE_DRIVERS_SQL = (
+    "WITH g AS (SELECT year, carrier, origin, count(*) AS n, count(*) FILTER (status = 0 AND arr_delay >= 10) AS late "
+    f"FROM {_SUMMARY} s WHERE year IS NOT NULL GROUP BY ALL), "
+    "t AS (SELECT year, sum(n) AS n, sum(late) / sum(n) AS r FROM g GROUP BY year), "
+    "k AS (SELECT DISTINCT a.year, g.carrier, g.origin FROM t a JOIN t b ON b.year = a.year - 1 JOIN g ON g.year IN (a.year, b.year)), "
+    "x AS (SELECT k.*, coalesce(c.n, 0) AS n1, coalesce(p.n, 0) AS n0, coalesce(c.n, 0) / t1.n AS s1, coalesce(p.n, 0) / t0.n AS s0, "
+    "coalesce(c.late / c.n, p.late / p.n) AS r1, coalesce(p.late / p.n, c.late / c.n) AS r0, (t1.r + t0.r) / 2 AS m "
+    "FROM k JOIN t t1 ON t1.year = k.year JOIN t t0 ON t0.year = k.year - 1 "
+    "LEFT JOIN g c ON c.year = k.year AND c.carrier = k.carrier AND c.origin = k.origin "
+    "LEFT JOIN g p ON p.year = k.year - 1 AND p.carrier = k.carrier AND p.origin = k.origin) "
+    "SELECT year, carrier, origin, CAST(n1 AS BIGINT) AS flights, CAST(n0 AS BIGINT) AS prev_flights, "
+    "(r1 - r0) * (s0 + s1) / 2 AS performance_effect, (s1 - s0) * ((r0 + r1) / 2 - m) AS traffic_effect FROM x"
+)
+
 _FLOWN = (
     f"(SELECT tail_num, origin, dest, moment + dep_delay AS gone, moment + dep_delay + {_int_or_null('elapsed_time')} AS landed "
     f"FROM {_TIMED} t WHERE NOT cancelled AND NOT diverted AND regexp_matches(tail_num, '^N[0-9]'))"

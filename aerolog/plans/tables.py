@@ -11,6 +11,7 @@ from aerolog import schema as S
 from aerolog.operators.joins import sized_broadcast
 from aerolog.operators.lines import word_index
 from aerolog.operators.punctuality import monthly_punctuality
+from aerolog.operators.scorecards import carrier_totals, scorecards
 from aerolog.operators.transforms import clean_flights, flight_operations
 from aerolog.operators.review import review_delivery
 from aerolog.plans import inputs
@@ -160,3 +161,33 @@ def combined_history_punctuality(spark: SparkSession, data_dir: str) -> DataFram
     delivery = delivered_flights(inputs.flight_lines(spark, data_dir))
     both = history.unionByName(delivery)
     return monthly_punctuality(flight_operations(split_cut_off(both).rows))
+
+
+def update_scorecards(spark: SparkSession, root: str, flights: DataFrame, name: str) -> None:
+    """Add the totals of a new file and write every carrier's scorecard after it.
+
+    ``name`` is logged with either write, so a file is added once, and a run that
+    stopped between the two goes on with the second.
+    """
+    done = lambda table: not tables.loaded_names(spark, f"{root}/{table}").where(F.col("file_name") == name).isEmpty()
+    names = spark.createDataFrame([(name,)], "file_name string")
+    if not done("totals"):
+        tables.append_batch(carrier_totals(clean_flights(flights).rows), names, f"{root}/totals")
+    if not done("cards"):
+        cards = scorecards(tables.read_batches(spark, f"{root}/totals"))
+        tables.append_batch(cards.select(F.lit(name).alias("file_name"), "*"), names, f"{root}/cards")
+
+
+def carrier_scorecards_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every carrier's scorecard after each delivered file, from stored totals.
+
+    The history is read once, and each file once; files that were added before
+    are skipped.  Deliveries are taken in the order of their names.
+    """
+    root = _stable_root(spark, "carrier_scorecards", data_dir)
+    update_scorecards(spark, root, inputs.raw_flights(spark, data_dir), HISTORY_SOURCE)
+    lines = inputs.flight_lines(spark, data_dir)
+    # One name per delivered file.
+    for row in lines.select("file_name").distinct().orderBy("file_name").collect():
+        update_scorecards(spark, root, delivered_flights(lines.where(F.col("file_name") == row["file_name"])), row["file_name"])
+    return tables.read_batches(spark, f"{root}/cards").where(F.col("file_name") != HISTORY_SOURCE)

@@ -53,6 +53,7 @@ CASES = [
     (A.delay_chain_roots, R.DELAY_CHAIN_ROOTS_SQL),
     (A.peak_aircraft_on_ground, R.PEAK_AIRCRAFT_ON_GROUND_SQL),
     (A.carrier_route_changes, R.CARRIER_ROUTE_CHANGES_SQL),
+    (A.punctuality_change_drivers, R.PUNCTUALITY_CHANGE_DRIVERS_SQL),
     (T.review_flight_delivery, R.REVIEW_FLIGHT_DELIVERY_SQL),
     (T.log_word_index, R.LOG_WORD_INDEX_SQL),
 ]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolog.operators.lines import word_index
-from aerolog.plans.tables import review_flight_delivery
+from aerolog.plans.tables import carrier_scorecards_after_delivery, review_flight_delivery
 from aerolog.plans.text_reports import TEXT_JOBS, reports_from_text_files
 from aerolog.sinks.word_index import BUCKETS, look_up_word, read_word_index, write_word_index
 from aerolog.sources.tables import TextFiles
@@ -37,6 +37,23 @@ def test_each_reason_to_hold_a_row_back(spark, scratch_dir):
     assert {r["reason"]: r["count"] for r in spark.read.parquet(f"{out}/reasons").collect()}["repeat"] == 4
 
 
+def test_scorecards_equal_a_full_recount(spark, scratch_dir):
+    other = GOOD.replace(",AA,3,N2,", ",DD,3,N9,").replace(",15,5,AAA", ",-7,5,AAA")
+    delivery = [("b", 1, GOOD), ("b", 2, other), ("a", 1, "2008"), ("a", 2, GOOD), ("c", 1, "")]
+    folder = write_tables(spark, scratch_dir, delivery=delivery)
+    rows = sorted(tuple(r) for r in carrier_scorecards_after_delivery(spark, folder).collect())
+    history = {"AA": [9, 10, 15], "BB": [16], "NA": [-7, -3], "ZZ": [60]}
+    for file, delays in (("a", [15]), ("b", [15, 15]), ("c", [15, 15])):
+        cards = {r[1]: r[2:] for r in rows if r[0] == file}
+        assert set(cards) == {*history, *(["DD"] if file > "a" else [])}
+        total, cancelled, diverted, aircraft, median = cards["AA"]
+        assert (total, cancelled, diverted, aircraft) == (4 + len(delays), 1 / (4 + len(delays)), 0, 2)
+        assert median in (10, 15)
+        assert cards["BB"][:4] == (3, 1 / 3, 1 / 3, 2)
+        assert file == "a" or cards["DD"] == (1, 0, 0, 1, -7)
+    assert sorted(tuple(r) for r in carrier_scorecards_after_delivery(spark, folder).collect()) == rows
+
+
 def test_looking_up_a_word_opens_one_folder(spark, scratch_dir):
     lines = [("a", 1, "fog at dawn, fog"), ("a", 2, "Fog"), ("a", 3, "  "), ("b", 1, "dawn\tfog")]
     lines += [("c", n, f"word{n}") for n in range(300)]
