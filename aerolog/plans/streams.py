@@ -19,7 +19,7 @@ from aerolog.operators.transforms import ITINERARY_COLUMNS
 from aerolog.plans import inputs
 from aerolog.plans.workspace import shared_dir
 from aerolog.sinks import tables
-from aerolog.sources.tables import table_path
+from aerolog.sources.tables import TextFiles, table_path
 from aerolog.streaming import queries as Q
 
 
@@ -29,7 +29,9 @@ def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, st
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def _source(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+def _source(spark: SparkSession, data_dir: str | TextFiles, name: str, schema) -> DataFrame:
+    if isinstance(data_dir, TextFiles):
+        return data_dir.read(spark, name, stream=True)
     # A glob over the table's files: new files landing beside it are picked up.
     return Q.read_stream(spark, f"{table_path(data_dir, name)}*", schema)
 

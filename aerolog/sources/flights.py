@@ -55,14 +55,15 @@ def split_cut_off(flights: DataFrame, min_fields: int = S.TYPED_MIN_FIELDS) -> S
     return Split(rows.where(complete), rejects)
 
 
-def read_flight_fields(spark: SparkSession, path: str) -> DataFrame:
+def read_flight_fields(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """The 29 text fields of every line of flight text files (a file, folder or glob).
 
-    A line ends in LF, CR or CRLF and is split at each comma, without quotes.
+    With ``stream``, files are read as they arrive.  A line ends in LF, CR or CRLF and is split at each comma, without quotes.
     Missing fields are null, and those beyond the 29th are ignored.
     """
     fields = F.split("value", ",", -1)
-    return spark.read.text(path).select(*[F.get(fields, i).alias(c) for i, c in enumerate(S.FLIGHT_FIELDS)])
+    reader = spark.readStream if stream else spark.read
+    return reader.text(path).select(*[F.get(fields, i).alias(c) for i, c in enumerate(S.FLIGHT_FIELDS)])
 
 
 def read_flights(spark: SparkSession, path: str, min_fields: int = S.TYPED_MIN_FIELDS) -> Split:

@@ -26,7 +26,7 @@ class TextFiles:
     text_lines: str | None = None
     flight_lines: str | None = None
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, stream: bool = False) -> DataFrame:
         path = getattr(self, name, None)
         if not path:
             raise ValueError(f"this job needs the text files of {name}")
@@ -34,7 +34,7 @@ class TextFiles:
             return read_carriers(spark, path)
         if name == "airports":
             return read_airports(spark, path)
-        return read_flight_fields(spark, path) if name == "flights" else read_lines(spark, path)
+        return read_flight_fields(spark, path, stream) if name == "flights" else read_lines(spark, path, stream)
 
 
 def table_path(data_dir: str, name: str) -> str:

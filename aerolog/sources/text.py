@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from aerolog.functions import is_blank
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """One row per ``line`` of text files (a file, folder or glob), with its ``file_name``.
 
     A line ends in LF, CR or CRLF.  Files are read in parts, so ``line_no`` is null.
+    With ``stream``, files are read as they arrive.
     """
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    lines = (spark.readStream if stream else spark.read).text(path).withColumnRenamed("value", "line")
     return lines.select(F.input_file_name().alias("file_name"), F.lit(None).cast("long").alias("line_no"), "line")
 
 

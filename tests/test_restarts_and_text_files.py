@@ -13,10 +13,12 @@ from aerolog.__main__ import main
 from aerolog.functions import int_or_zero
 from aerolog.operators import carriers, models, network, quality
 from aerolog.operators.timeseries import with_flight_date
-from aerolog.plans import headline, inputs
+from aerolog.plans import headline, inputs, streams
 from aerolog.sources.delivery import parse_delivery
+from aerolog.sources.tables import TextFiles
 from aerolog.streaming import queries as Q
 from conftest import data_dir
+from fixtures import FLIGHT_LINES
 
 RUN = """
 import sys
@@ -125,3 +127,22 @@ def test_airports_without_coordinates_keep_a_row(spark):
     profile = spark.createDataFrame(places, "origin string, latitude double, longitude double, mean_arr_delay double, mean_dep_delay double")
     got = {r["origin"]: r["cluster"] for r in models.airport_delay_clusters(profile, k=2, materialize=lambda df: df).collect()}
     assert len(got) == 9 and got["NOWHERE"] is None and None not in [v for k, v in got.items() if k != "NOWHERE"]
+
+
+def test_streams_take_text_files_as_they_land(spark, scratch_dir):
+    # Made-up log and flight files.
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+
+    def land(name, text):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+
+    files = TextFiles(flights=f"{folder}/*.csv", text_lines=f"{folder}/*.log")
+    land("a.log", "fog\r\nfog\r\n\r\n")
+    land("a.csv", FLIGHT_LINES)
+    counts = lambda: {r.line: r.occurrences for r in streams.stream_line_counts(spark, files).collect()}
+    assert counts() == {"fog": 2}
+    land("b.log", "fog\nFog\n")
+    assert counts() == {"fog": 3, "Fog": 1}
+    assert {r.month: r.total_flights for r in streams.stream_monthly_punctuality(spark, files).collect()} == {"01": 5, "02": 3, "12": 2}
