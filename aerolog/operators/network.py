@@ -14,6 +14,10 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolog.functions import clock_minutes
+from aerolog.operators.schedules import CLOCK_PATTERN
+from aerolog.operators.timeseries import with_flight_date
+
 # Rounds between reliable checkpoints of a growing table.
 CHECKPOINT_EVERY = 4
 
@@ -99,6 +103,42 @@ def hops_from_hub(summary: DataFrame) -> DataFrame:
     return reached
 
 
+def earliest_arrivals_from_hub(typed: DataFrame, change_minutes: int = 30) -> DataFrame:
+    """How early each airport can be reached from the busiest origin on each date.
+
+    A trip takes flights of one date, with ``change_minutes`` or more between an
+    arrival and the next departure.  Each round adds one flight to the trips that
+    the last round made earlier, so the rounds end when no arrival improves.
+    Flights count when completed, on a real date and landing later by the clock
+    than they leave.  ``direct_arrival`` is null where no single flight leads.
+    """
+    completed = typed.where(~F.col("cancelled") & ~F.col("diverted"))
+    timed = completed.where(
+        F.col("sched_dep_time").rlike(CLOCK_PATTERN) & F.col("sched_arr_time").rlike(CLOCK_PATTERN)
+        & (F.col("sched_arr_time") > F.col("sched_dep_time"))
+    )
+    busiest = busiest_origin(completed).first()
+    hub = F.lit(busiest and busiest.airport).cast("string")
+    # Four-digit clock times sort as text.  Of flights that leave together the first to land is enough.
+    legs = with_flight_date(timed).groupBy("flight_date", "origin", "dest", "sched_dep_time").agg(F.min("sched_arr_time").alias("lands"))
+    # A trip that comes back to the hub gains nothing.
+    legs = legs.where(F.col("dest") != hub).checkpoint()
+    direct = legs.where(F.col("origin") == hub).groupBy("flight_date", F.col("dest").alias("airport")).agg(F.min("lands").alias("arrival")).checkpoint()
+    onward = legs.where(F.col("origin") != hub).select("flight_date", F.col("origin").alias("airport"), "dest", "lands", clock_minutes(F.col("sched_dep_time").cast("int")).alias("leaves"))
+    best = earlier = direct
+    while not earlier.isEmpty():
+        ready = clock_minutes(F.col("arrival").cast("int")) + change_minutes
+        offers = earlier.join(onward, ["flight_date", "airport"]).where(F.col("leaves") >= ready)
+        offers = offers.groupBy("flight_date", F.col("dest").alias("airport")).agg(F.min("lands").alias("offer"))
+        both = best.join(offers, ["flight_date", "airport"], "full").select(
+            "flight_date", "airport", F.least("arrival", "offer").alias("arrival"),
+            (F.col("arrival").isNull() | (F.col("offer") < F.col("arrival"))).alias("improved"),
+        ).checkpoint()
+        best, earlier = both.drop("improved"), both.where("improved").drop("improved")
+    direct = direct.withColumnRenamed("arrival", "direct_arrival")
+    return best.withColumnRenamed("arrival", "earliest_arrival").join(direct, ["flight_date", "airport"], "left")
+
+
 def rank_scores(summary: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                 check_every: int = 5) -> DataFrame:
     """Weighted PageRank of airports, edge weights being flight counts.

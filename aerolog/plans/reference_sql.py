@@ -560,6 +560,27 @@ CANCELLED_FLIGHT_NEXT_SERVICE_SQL = (
     "ON a.origin = b.origin AND a.dest = b.dest AND b.moment > a.moment AND NOT b.cancelled AND NOT b.diverted GROUP BY k) n ON c.k = n.k"
 )
 
+REBOOKING_OPTIONS_SQL = (
+    "SELECT c.origin, c.dest, c.carrier, c.flight_num, c.flight_date, c.sched_dep_time, o.carrier AS option_carrier, "
+    "o.flight_num AS option_flight_num, o.flight_date AS option_flight_date, o.sched_dep_time AS option_sched_dep_time, o.moment - c.moment AS wait_minutes "
+    f"FROM (SELECT * FROM {_TIMED} t WHERE cancelled) c LEFT JOIN (SELECT * FROM {_TIMED} t WHERE NOT cancelled AND NOT diverted) o "
+    "ON c.origin = o.origin AND c.dest = o.dest AND o.moment - c.moment BETWEEN 1 AND 72 * 60"
+)
+
+_ARRIVES = _CLOCK.replace("sched_dep_time", "sched_arr_time")
+_FLOWN = f"(SELECT * FROM {_TYPED} t WHERE NOT cancelled AND NOT diverted)"
+
+EARLIEST_ARRIVALS_FROM_HUB_SQL = (
+    f"WITH RECURSIVE hub AS (SELECT origin AS code FROM {_FLOWN} f GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1), "
+    f"legs AS (SELECT DISTINCT flight_date, origin, dest, sched_dep_time AS leaves, sched_arr_time AS lands FROM {_valid_date_sql(_FLOWN)} v "
+    f"WHERE {_CLOCK} AND {_ARRIVES} AND sched_arr_time > sched_dep_time), "
+    "trips AS (SELECT flight_date, dest AS airport, lands, true AS direct FROM legs JOIN hub ON origin = code UNION "
+    "SELECT l.flight_date, l.dest, l.lands, false FROM trips t JOIN legs l ON l.flight_date = t.flight_date AND l.origin = t.airport "
+    "AND CAST(l.leaves[1:2] AS INT) * 60 + CAST(l.leaves[3:4] AS INT) >= CAST(t.lands[1:2] AS INT) * 60 + CAST(t.lands[3:4] AS INT) + 30) "
+    "SELECT flight_date, airport, min(lands) AS earliest_arrival, min(lands) FILTER (direct) AS direct_arrival "
+    "FROM trips WHERE airport <> (SELECT code FROM hub) GROUP BY flight_date, airport"
+)
+
 _LEGS = f"(SELECT DISTINCT * FROM {_valid_date_sql(_TYPED)} v WHERE NOT cancelled AND NOT diverted AND regexp_matches(tail_num, '^N[0-9]'))"
 _LEG_ORDER = "PARTITION BY tail_num, flight_date ORDER BY sched_dep_time, flight_num, origin, dest, arr_delay, carrier"
 

@@ -103,3 +103,12 @@ def stream_origin_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         _source(spark, data_dir, "flights", S.RAW_FLIGHT_SCHEMA), out, ck, available_now=True
     ))
     return Q.daily_delays(spark, out, "closed")
+
+
+def stream_rebooking_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancelled flight with the later flights that its passengers could take."""
+    out, ck = _stream_dirs(spark, "stream_rebooking_options", data_dir)
+    Q.wait_all(Q.rebooking_options_stream(
+        _source(spark, data_dir, "flights", S.RAW_FLIGHT_SCHEMA), out, ck, available_now=True
+    ))
+    return spark.read.parquet(out)

@@ -28,6 +28,8 @@ from aerolog.sources.delivery import parse_delivery
 from aerolog.sources.flights import data_rows, split_cut_off
 from aerolog.sources.lookups import carrier_lookup
 from aerolog.operators.lines import line_counts
+from aerolog.functions import status_of
+from aerolog.operators.schedules import CLOCK_PATTERN, options_within, scheduled_moment
 from aerolog.operators.timeseries import with_flight_date
 
 LINE_TABLE_SCHEMA = T.StructType([
@@ -157,6 +159,25 @@ def distinct_rows_stream(flights: DataFrame, out: str, checkpoint: str,
     return _start(distinct.writeStream.format("parquet").option("path", out), checkpoint, available_now)
 
 
+def rebooking_options_stream(flights: DataFrame, out: str, checkpoint: str, late_days: int = 7,
+                             available_now: bool = False) -> StreamingQuery:
+    """Match each cancelled flight with the completed ones on its route in the next 72 hours.
+
+    A pair is written as soon as both flights have arrived, and a cancelled flight
+    without any once none can come.  A flight is late, and may be left out, when
+    one more than ``late_days`` after it came first; Spark then forgets what only
+    late flights could match.  Repeated rows count once.
+    """
+    typed = clean_flights(flights).rows.where(F.col("sched_dep_time").rlike(CLOCK_PATTERN))
+    timed = with_flight_date(typed).withColumn("leaves", F.timestamp_seconds(scheduled_moment("flight_date", "sched_dep_time") * 60))
+    # A row just at the watermark is dropped; the extra minute keeps those exactly ``late_days`` old.
+    timed = timed.withWatermark("leaves", f"{late_days * 1440 + 1} minutes").dropDuplicates()
+    status = status_of("cancelled", "diverted")
+    columns = ["origin", "dest", "carrier", "flight_num", "flight_date", "sched_dep_time", "leaves"]
+    options = options_within(timed.where(status == S.STATUS_CANCELLED).select(columns), timed.where(status == S.STATUS_COMPLETED).select(columns))
+    return _start(options.writeStream.format("parquet").option("path", out), checkpoint, available_now)
+
+
 DAY_PARTS = "_day_parts"
 
 

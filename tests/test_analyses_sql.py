@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from aerolog.plans import analyses as A
+from aerolog.plans import exploration as X
 from aerolog.plans import reference_sql as R
 from aerolog.plans import tables as T
 from conftest import data_dir, duck, same_rows
@@ -54,6 +55,7 @@ CASES = [
     (A.peak_aircraft_on_ground, R.PEAK_AIRCRAFT_ON_GROUND_SQL),
     (A.carrier_route_changes, R.CARRIER_ROUTE_CHANGES_SQL),
     (A.punctuality_change_drivers, R.PUNCTUALITY_CHANGE_DRIVERS_SQL),
+    (X.earliest_arrivals_from_hub, R.EARLIEST_ARRIVALS_FROM_HUB_SQL),
     (T.review_flight_delivery, R.REVIEW_FLIGHT_DELIVERY_SQL),
     (T.log_word_index, R.LOG_WORD_INDEX_SQL),
 ]

@@ -7,18 +7,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from aerolog.operators import routes, schedules
+from aerolog import schema as S
+from aerolog.operators import network, routes, schedules
 from aerolog.operators.timeseries import hub_connection_counts
 from aerolog.operators.transforms import clean_flights, flight_summary
+from aerolog.plans import reference_sql, streams
 from aerolog.schema import FLIGHT_FIELDS
+from aerolog.streaming import queries as Q
+from conftest import data_dir, duck, same_rows
 from fixtures import FLIGHTS_SCHEMA
 
 PLAIN = dict.fromkeys(FLIGHT_FIELDS, "0") | {"year": "2008", "month": "1", "day_of_month": "1", "carrier": "AA", "tail_num": "N1", "origin": "AAA", "dest": "BBB"}
 
 
-def typed(spark, *flights):
+def raw(spark, *flights):
     rows = [tuple(str((PLAIN | f)[c]) for c in FLIGHT_FIELDS) for f in flights]
-    return clean_flights(spark.createDataFrame(rows, FLIGHTS_SCHEMA)).rows
+    return spark.createDataFrame(rows, FLIGHTS_SCHEMA)
+
+
+def typed(spark, *flights):
+    return clean_flights(raw(spark, *flights)).rows
 
 
 def day(n):
@@ -92,3 +100,49 @@ def test_route_changes_between_years(spark):
     changes = routes.carrier_route_changes(flight_summary(typed(spark, *flights))).collect()
     # 2006 has no flight, so 2007 is compared with nothing.
     assert sorted((r.carrier, r.year, r.dest, r.change, r.flights) for r in changes) == [("AA", 2005, "B", "dropped", 1), ("AA", 2005, "C", "opened", 2)]
+
+
+def test_earliest_arrivals_change_planes(spark):
+    fly = lambda origin, dest, leaves, lands, **more: {"origin": origin, "dest": dest, "sched_dep_time": leaves, "sched_arr_time": lands, **more}
+    flights = typed(
+        spark,
+        fly("AAA", "BBB", 800, 900), fly("AAA", "BBB", 700, 1000), fly("AAA", "DDD", 800, 2400), fly("AAA", "BBB", 800, 830, cancelled=1),
+        fly("BBB", "CCC", 929, 940), fly("BBB", "CCC", 930, 1030),  # only the second leaves 30 minutes after landing
+        fly("CCC", "DDD", 1100, 1200), fly("DDD", "AAA", 1230, 1300), fly("CCC", "BBB", 1100, 1130),
+        fly("DDD", "EEE", 2300, 100), fly("FFF", "EEE", 1300, 1400),  # lands the next day; never reached
+        fly("BBB", "CCC", 1200, 1300, day_of_month=2),  # no flight from the hub that day
+        fly("AAA", "CCC", 600, 700, day_of_month=3), fly("AAA", "CCC", "NA", 630, day_of_month=3),
+    )
+    found = sorted(tuple(r) for r in network.earliest_arrivals_from_hub(flights).collect())
+    assert found == [(day(1), "BBB", "0900", "0900"), (day(1), "CCC", "1030", None), (day(1), "DDD", "1200", "2400"), (day(3), "CCC", "0700", "0700")]
+    assert network.earliest_arrivals_from_hub(flights.limit(0)).count() == 0
+
+
+def test_rebooking_options_over_restarts(spark, scratch_dir):
+    gone = {"cancelled": 1}
+    landings = [
+        [{**gone, "flight_num": 1, "sched_dep_time": 900}, {**gone, "flight_num": 1, "sched_dep_time": 900}, {"flight_num": 2, "sched_dep_time": 900},
+         {**gone, "flight_num": 3, "sched_dep_time": 900, "dest": "CCC"}],
+        # 72 hours later to the minute, and one minute more; a row sent again.
+        [{"flight_num": 4, "sched_dep_time": 900, "day_of_month": 4}, {"flight_num": 5, "sched_dep_time": 901, "day_of_month": 4}, {**gone, "flight_num": 1, "sched_dep_time": 900}],
+        # Exactly seven days after the next one, which is thus not late.
+        [{"flight_num": 6, "sched_dep_time": 1000, "day_of_month": 8, "origin": "CCC"}],
+        [{"flight_num": 7, "sched_dep_time": 1000}],
+        [{"flight_num": 8, "sched_dep_time": 1000, "day_of_month": 25}],
+        # Weeks late: what it could match is forgotten.
+        [{"flight_num": 9, "sched_dep_time": 1000, "dest": "CCC"}],
+    ]
+    for n, flights in enumerate(landings):
+        raw(spark, *flights).coalesce(1).write.parquet(f"{scratch_dir}/landing/{n}")
+        source = Q.read_stream(spark, f"{scratch_dir}/landing/*", S.RAW_FLIGHT_SCHEMA)
+        Q.wait_all(Q.rebooking_options_stream(source, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", available_now=True))
+    found = sorted((r.flight_num, r.option_flight_num, r.wait_minutes) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    assert found == [("1", "4", 72 * 60), ("1", "7", 60), ("3", None, None)]
+
+
+def test_rebooking_options_match_reference_sql(spark):
+    folder = data_dir("sf0.001")
+    settled = lambda rows: [r for r in rows if r[-1] is not None or r[4] < dt.date(2008, 12, 1)]
+    found = streams.stream_rebooking_options(spark, folder)
+    same_rows(settled(found.collect()), settled(duck(folder).execute(reference_sql.REBOOKING_OPTIONS_SQL).fetchall()))
+    assert streams.stream_rebooking_options(spark, folder).count() == found.count()
