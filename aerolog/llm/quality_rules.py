@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,21 @@ SAMPLE_LENGTH = 100_000
 class Measures:
     """Counts over the whole texts of a batch, each worked out when first asked for."""
 
-    def __init__(self, texts: pa.Array, known: dict[str, np.ndarray] | None = None):
-        self._texts, self._known = texts, known or {}
+    def __init__(self, texts: pa.Array):
+        self._texts, self._known, self._batch = texts, {}, self
+        self._rows = np.arange(len(texts))
+
+    def __len__(self) -> int:
+        return len(self._rows)
 
     def only(self, rows: np.ndarray) -> Measures:
-        """The measures of some of the texts; new ones are worked out on these alone."""
-        return Measures(self._texts.take(pa.array(rows)), {k: v[rows] for k, v in self._known.items() if k not in ("w", "lines")})
+        """The measures of some of the texts: known ones are kept, new ones worked out on these alone."""
+        if "lines" in self._known:
+            self.n_lines
+        some = Measures(self._texts)
+        some._batch, some._rows = self._batch, self._rows[rows]
+        some._known = {k: v[rows] for k, v in self._known.items() if k not in ("w", "content", "lines")}
+        return some
 
     def __getattr__(self, name: str) -> np.ndarray:
         if name.startswith("_"):
@@ -48,15 +58,22 @@ class Measures:
         return self._known[name]
 
     def _w(self) -> Words:
-        return words(self._texts)
+        return words(self._texts if self._batch is self else self._texts.take(pa.array(self._rows)))
+
+    def _content(self) -> tuple[np.ndarray, list[int]]:
+        """The bytes of the texts in a row, and the bounds of each."""
+        if self._batch is self:
+            return self.w.data, self.w.bounds.tolist()
+        data, bounds = self._batch.content
+        texts = [data[bounds[i] : bounds[i + 1]] for i in self._rows.tolist()]
+        return np.concatenate([data[:0], *texts]), [0, *accumulate(map(len, texts))]
 
     def _n_words(self) -> np.ndarray:
         return np.diff(self.w.first)
 
     def _per_text(self, marks: np.ndarray) -> np.ndarray:
-        """How many of the marked bytes each text has."""
-        sums = np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])
-        return sums[self.w.bounds[1:]] - sums[self.w.bounds[:-1]]
+        """How many of the marked bytes of ``content`` each text has."""
+        return np.fromiter((np.count_nonzero(marks[a:b]) for a, b in pairwise(self.content[1])), np.int64, len(self))
 
     def _word_chars(self) -> np.ndarray:
         """Code points in words: their bytes but for continuation bytes."""
@@ -66,14 +83,16 @@ class Measures:
         return sums[self.w.first[1:]] - sums[self.w.first[:-1]]
 
     def _n_symbols(self) -> np.ndarray:
-        return self._per_text(SYMBOLS[self.w.data])
+        return self._per_text(SYMBOLS[self.content[0]])
 
     def _n_upper(self) -> np.ndarray:
-        return self._per_text((self.w.data >= 65) & (self.w.data <= 90))
+        data = self.content[0]
+        return self._per_text((data >= 65) & (data <= 90))
 
     def _n_letters(self) -> np.ndarray:
-        low = self.w.data | 0x20
-        return self._per_text(((low >= 97) & (low <= 122)) | (self.w.data >= 0xC0))
+        data = self.content[0]
+        low = data | 0x20
+        return self._per_text(((low >= 97) & (low <= 122)) | (data >= 0xC0))
 
     def _lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, text) of each line with a word."""
@@ -129,16 +148,39 @@ RULES = (
 )
 
 
-def cascade_order(texts: pa.Array, rules: Sequence[Rule]) -> list[Rule]:
-    """The rules by texts rejected per second on ``texts``, the most first."""
+def cascade_order(reached: Measures, rules: Sequence[Rule]) -> list[Rule]:
+    """The rules by texts rejected per second, the most first.
+
+    ``reached`` has the texts that come to the rules and what is known of them by
+    then, so only a rule's own work is timed.
+    """
     rates = []
     for rule in rules:
+        fresh = reached.only(np.arange(len(reached)))
         began = time.perf_counter()
-        rejected = int(np.count_nonzero(rule.breaks(Measures(texts))))
+        rejected = int(np.count_nonzero(rule.breaks(fresh)))
         rates.append((rejected + 1) / max(time.perf_counter() - began, 1e-9))
     return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -rates[i])]
 
 
+def cascade(measures: Measures, passed: np.ndarray, rules: Sequence[Rule]) -> np.ndarray:
+    """Which texts pass: those ``passed`` so far that break no rule.
+
+    A rule sees only the texts that passed the ones before it.
+    """
+    left = np.flatnonzero(passed)
+    measures = measures.only(left)
+    for rule in rules:
+        if not len(left):
+            break
+        fine = ~rule.breaks(measures)
+        if not fine.all():
+            left, measures = left[fine], measures.only(np.flatnonzero(fine))
+    passed = np.zeros(len(passed), bool)
+    passed[left] = True
+    return passed
+
+
 def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, least_words: int = 50, most_repeated_percent: int = 50, text: str = "text") -> DataFrame:
     """``docs`` with counts over each whole text and whether the text is ``kept``.
 
@@ -152,8 +194,16 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, least_wo
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     kept = [c for c in docs.columns if c not in (*counts, "base_failed", "kept")]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept])
-    sample = rows.select(F.col(f"`{text}`").alias("t")).where(f"length(t) <= {SAMPLE_LENGTH}").limit(SAMPLE_ROWS).toArrow()
-    ordered = cascade_order(pa.concat_arrays(sample["t"].chunks), rules) if sample.num_rows else list(rules)
+
+    def base(m: Measures) -> np.ndarray:
+        return (m.n_words < least_words) | (100 * m.n_repeat_words > most_repeated_percent * m.n_words)
+
+    # Unlike an Arrow one, a plain collect of a limit reads only as many partitions as it needs.
+    sample = rows.select(F.col(f"`{text}`").alias("t")).where(f"length(t) <= {SAMPLE_LENGTH}").limit(SAMPLE_ROWS).collect()
+    sampled = Measures(pa.array([r.t for r in sample], pa.string()))
+    for c in counts:
+        getattr(sampled, c)
+    ordered = cascade_order(sampled.only(np.flatnonzero(~base(sampled))), rules)
     schema = rows.withColumns({c: F.lit(0).cast("long") for c in counts} | {"base_failed": F.lit(True), "kept": F.lit(True)}).schema
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,17 +211,8 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, least_wo
             texts = batch.column(text)
             m = Measures(texts)
             found = [getattr(m, c).astype(np.int64) for c in counts]
-            failed = (m.n_words < least_words) | (100 * m.n_repeat_words > most_repeated_percent * m.n_words)
-            alive, left, rows_left = np.flatnonzero(~failed), m, np.arange(len(texts))
-            for rule in ordered:
-                if not len(alive):
-                    break
-                if len(alive) < len(left._texts):
-                    left = left.only(np.searchsorted(rows_left, alive))
-                    rows_left = alive
-                alive = alive[~rule.breaks(left)]
-            passed = np.zeros(len(texts), bool)
-            passed[alive] = True
+            failed = base(m)
+            passed = cascade(m, ~failed, ordered)
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found), pa.array(failed), pa.array(passed)], names=[*kept, *counts, "base_failed", "kept"])
 
     return rows.mapInArrow(judge, schema)

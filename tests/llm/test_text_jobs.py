@@ -45,6 +45,10 @@ def made_up_texts(seed: int = 5) -> list[str | None]:
             out.append(" ".join(copy))
     out.append(base[0].upper())
     out.append("\n".join([base[1]] * 3))
+    # Each breaks one rule on whole texts and no other.
+    out.append(" ".join(rnd.sample(vocabulary, k=90) + ["#"] * 20))
+    out.append(" ".join(w * 9 for w in rnd.sample([v for v in vocabulary if len(v) > 4], k=80)))
+    out.append("\n".join([" ".join(rnd.sample(vocabulary, k=12)) for _ in range(8)] + ["the end"] * 5))
     out.append(" ".join(rnd.choices(vocabulary, k=30_000)))
     return out
 
@@ -167,7 +171,10 @@ def test_quality_counts_match_brute_force(docs, texts, no_docs):
         symbols = sum((text or "").count(c) for c in "#*$%&|<>")
         assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == (len(words), sum(map(len, words)), symbols, repeated_lines, len(repeated))
         assert r["base_failed"] == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
-        assert not (r["base_failed"] and r["kept"])
+        capitals, letters = sum("A" <= c <= "Z" for c in text or ""), sum(c.isascii() and c.isalpha() or c > "\x7f" for c in text or "")
+        lines = sum(bool(WORD.search(line)) for line in (text or "").split("\n"))
+        broken = 10 * symbols > len(words) or 2 * capitals > max(letters, 1) or not 2 * len(words) <= r["word_chars"] <= 20 * len(words) or lines >= 10 and 3 * repeated_lines > lines
+        assert r["kept"] == (not r["base_failed"] and not broken)
     # The first long prose text passes; its copy in capitals does not.
     prose = next(i for i, t in enumerate(texts) if i > 10 and len(WORD.findall(t or "")) >= 50)
     shouted = apply_quality_rules(docs.where(F.col("doc_id") == prose).withColumn("text", F.upper("text"))).first()
