@@ -61,16 +61,22 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(_after_scheme(url), r"\A[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _last_labels(host: Column, n: int, two_label_suffixes: Sequence[str]) -> Column:
+    """The suffix with ``n`` labels before it, without the port; an IP address stays whole."""
+    name = F.regexp_replace(host, r":[0-9]*\z", "")
+    long = F.substring_index(name, ".", -2).isin(*two_label_suffixes)
+    labels = F.when(long, F.substring_index(name, ".", -2 - n)).otherwise(F.substring_index(name, ".", -1 - n))
+    return F.when(name.rlike(r"\A([0-9]+(\.[0-9]+){3}|\[.*\])\z"), name).otherwise(labels)
+
+
 def suffix_of(host: Column, two_label_suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> Column:
-    """The suffix that domains are registered under."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*two_label_suffixes), two).otherwise(F.substring_index(host, ".", -1))
+    """The suffix that domains are registered under; an IP address is its own."""
+    return _last_labels(host, 0, two_label_suffixes)
 
 
 def domain_of(host: Column, two_label_suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> Column:
-    """The registered domain: the suffix and the label before it."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*two_label_suffixes), F.substring_index(host, ".", -3)).otherwise(two)
+    """The registered domain: the suffix and the label before it, or the IP address."""
+    return _last_labels(host, 1, two_label_suffixes)
 
 
 def _weight(counts: DataFrame, prior: str) -> float:
