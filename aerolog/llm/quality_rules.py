@@ -35,7 +35,8 @@ class Measures:
     """Counts over the whole texts of a batch, each worked out when first asked for."""
 
     def __init__(self, texts: pa.Array):
-        self._texts, self._known, self._batch = texts, {}, self
+        # ``_batch`` has the measures of the whole batch, where these are of some of its texts.
+        self._texts, self._known, self._batch = texts, {}, None
         self._rows = np.arange(len(texts))
 
     def __len__(self) -> int:
@@ -46,7 +47,7 @@ class Measures:
         if "lines" in self._known:
             self.n_lines
         some = Measures(self._texts)
-        some._batch, some._rows = self._batch, self._rows[rows]
+        some._batch, some._rows = self._batch or self, self._rows[rows]
         some._known = {k: v[rows] for k, v in self._known.items() if k not in ("w", "content", "lines")}
         return some
 
@@ -58,11 +59,11 @@ class Measures:
         return self._known[name]
 
     def _w(self) -> Words:
-        return words(self._texts if self._batch is self else self._texts.take(pa.array(self._rows)))
+        return words(self._texts if self._batch is None else self._texts.take(pa.array(self._rows)))
 
     def _content(self) -> tuple[np.ndarray, list[int]]:
         """The bytes of the texts in a row, and the bounds of each."""
-        if self._batch is self:
+        if self._batch is None:
             return self.w.data, self.w.bounds.tolist()
         data, bounds = self._batch.content
         texts = [data[bounds[i] : bounds[i + 1]] for i in self._rows.tolist()]
