@@ -33,7 +33,8 @@ def with_next(events: DataFrame, keys: list[str], value: str, into: str, after:
     where a row is no candidate.  Null when no later row is one.  Keys are not null.
     """
     day = F.floor(F.col("moment") / MINUTES_A_DAY)
-    events = events.withColumn("moment_day", day)
+    # Dealt out first, so that nothing is sorted before it is spread over the days.
+    events = events.withColumn("moment_day", day).repartition(*keys, "moment_day")
     # Latest first, so that each frame only grows.
     later = Window.partitionBy(*keys, "moment_day").orderBy(-F.col("moment")).rangeBetween(Window.unboundedPreceding, -after)
     later_days = Window.partitionBy(*keys).orderBy(F.col("moment_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -75,14 +76,16 @@ def cancelled_flight_next_service(typed: DataFrame) -> DataFrame:
     Of services that leave together the smallest date, carrier and number counts.
     A cancelled flight that nothing follows stays, with nulls.
     """
-    flights = with_flight_date(typed.where(F.col("sched_dep_time").rlike(CLOCK_PATTERN)).dropDuplicates())
+    flights = with_flight_date(typed.where(F.col("sched_dep_time").rlike(CLOCK_PATTERN)))
     status = status_of("cancelled", "diverted")
     flights = flights.where(status != S.STATUS_DIVERTED).withColumn("moment", scheduled_moment("flight_date", "sched_dep_time"))
+    # Repeats of a service change no minimum, so only cancelled flights carry all their fields.
+    gone = F.when(status == S.STATUS_CANCELLED, F.struct("flight_date", *typed.columns))
     service = F.when(status == S.STATUS_COMPLETED, F.struct("moment", "flight_date", "carrier", "flight_num"))
-    asked = ["origin", "dest", "carrier", "flight_num", "flight_date", "sched_dep_time"]
-    found = with_next(flights.select(*asked, "moment", service.alias("service")), ["origin", "dest"], "service", "next")
-    return found.where("service is null").select(
-        *asked,
+    events = flights.select("origin", "dest", "moment", gone.alias("gone"), service.alias("service"))
+    found = with_next(events, ["origin", "dest"], "service", "next").where("gone is not null").dropDuplicates()
+    return found.select(
+        "origin", "dest", *[F.col("gone")[c].alias(c) for c in ("carrier", "flight_num", "flight_date", "sched_dep_time")],
         *[F.col("next")[c].alias(f"next_{c}") for c in ("carrier", "flight_num", "flight_date")],
         (F.col("next.moment") - F.col("moment")).alias("wait_minutes"),
     )

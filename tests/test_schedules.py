@@ -6,6 +6,9 @@ All flights are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+import pytest
 
 from aerolog import schema as S
 from aerolog.operators import network, routes, schedules
@@ -146,3 +149,15 @@ def test_rebooking_options_match_reference_sql(spark):
     found = streams.stream_rebooking_options(spark, folder)
     same_rows(settled(found.collect()), settled(duck(folder).execute(reference_sql.REBOOKING_OPTIONS_SQL).fetchall()))
     assert streams.stream_rebooking_options(spark, folder).count() == found.count()
+
+
+def shuffled_columns(df):
+    """The number of columns that each exchange of the plan moves."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", text)]
+
+
+@pytest.mark.parametrize("job", [schedules.cancelled_flight_next_service])
+def test_whole_rows_are_not_shuffled(spark, job):
+    moved = shuffled_columns(job(typed(spark, {})))
+    assert moved and max(moved) <= 8
