@@ -127,19 +127,23 @@ def ground_stays(typed: DataFrame) -> DataFrame:
     then leaves this one.  Flights without a known landing only end stays.
     """
     flown = typed.where(~F.col("cancelled") & ~F.col("diverted") & F.col("tail_num").rlike(TAIL_PATTERN) & F.col("sched_dep_time").rlike(CLOCK_PATTERN))
-    flights = with_flight_date(flown.dropDuplicates()).select(
+    flights = with_flight_date(flown).select(
         "tail_num", "origin", "dest",
         (scheduled_moment("flight_date", "sched_dep_time") + F.col("dep_delay")).alias("left"), int_or_null("elapsed_time").alias("minutes"),
     )
-    leaving = flights.groupBy("tail_num", "left").agg(F.collect_set("origin").alias("origins"))
-    none = F.lit(None)
-    departures = leaving.select("tail_num", F.col("left").alias("moment"), none.cast("string").alias("airport"), F.struct(F.col("left").alias("moment"), "origins").alias("departure"))
-    landings = flights.where("minutes is not null").select("tail_num", (F.col("left") + F.col("minutes")).alias("moment"), F.col("dest").alias("airport"))
-    events = departures.unionByName(landings, allowMissingColumns=True)
-    stays = with_next(events, ["tail_num"], "departure", "next", after=0).where("departure is null")
-    stays = stays.where((F.col("next.moment") > F.col("moment")) & F.array_contains("next.origins", F.col("airport")))
+    # One aircraft flies few legs, so its whole history is dealt to one task, once; repeated rows change no minimum.
+    ends = F.array(
+        F.struct(F.col("origin").alias("airport"), F.col("left").alias("moment"), F.col("left").alias("departure")),
+        F.struct(F.col("dest").alias("airport"), (F.col("left") + F.col("minutes")).alias("moment"), F.lit(None).cast("long").alias("departure")),
+    )
+    events = flights.repartition("tail_num").select("tail_num", F.explode(ends).alias("e")).select("tail_num", "e.*").where("moment is not null")
+    # Latest first: these windows hold what happens at a moment or after it.
+    anywhere = Window.partitionBy("tail_num").orderBy(F.col("moment").desc())
+    here = Window.partitionBy("tail_num", "airport").orderBy(F.col("moment").desc())
+    stays = events.select("*", F.min("departure").over(anywhere).alias("left"), F.min("departure").over(here).alias("left_here"))
+    stays = stays.where("departure is null and left = left_here and left > moment")
     # Landings before the same departure are one stay.
-    return stays.groupBy("airport", "tail_num", F.col("next.moment").alias("left")).agg(F.min("moment").alias("landed"))
+    return stays.groupBy("airport", "tail_num", "left").agg(F.min("moment").alias("landed"))
 
 
 def peak_aircraft_on_ground(typed: DataFrame) -> DataFrame:
@@ -149,8 +153,9 @@ def peak_aircraft_on_ground(typed: DataFrame) -> DataFrame:
     aircraft left from earlier days, so days are counted apart.
     """
     ends = F.explode(F.array(F.struct(F.col("landed").alias("moment"), F.lit(1).alias("change")), F.struct(F.col("left").alias("moment"), F.lit(-1).alias("change"))))
-    changes = ground_stays(typed).select("airport", ends.alias("e")).groupBy("airport", "e.moment").agg(F.sum("e.change").alias("change"))
-    changes = changes.withColumn("day", F.floor(F.col("moment") / MINUTES_A_DAY))
+    changes = ground_stays(typed).select("airport", ends.alias("e")).select("airport", F.floor(F.col("e.moment") / MINUTES_A_DAY).alias("day"), "e.*")
+    # Dealt out by airport and day once, for all steps up to the peak.
+    changes = changes.repartition("airport", "day").groupBy("airport", "day", "moment").agg(F.sum("change").alias("change"))
     so_far = Window.partitionBy("airport").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = changes.groupBy("airport", "day").agg(F.sum("change").alias("change"))
     days = days.select("airport", "day", F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("before"))

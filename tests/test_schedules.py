@@ -157,7 +157,7 @@ def shuffled_columns(df):
     return [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", text)]
 
 
-@pytest.mark.parametrize("job", [schedules.cancelled_flight_next_service])
+@pytest.mark.parametrize("job", [schedules.cancelled_flight_next_service, schedules.peak_aircraft_on_ground])
 def test_whole_rows_are_not_shuffled(spark, job):
     moved = shuffled_columns(job(typed(spark, {})))
     assert moved and max(moved) <= 8
