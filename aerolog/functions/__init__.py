@@ -7,6 +7,7 @@ from aerolog.functions.columns import (
     is_blank,
     is_integer_text,
     pad_left,
+    row_hash,
     status_of,
     distance_band_of,
     calendar_date,
@@ -19,6 +20,6 @@ from aerolog.functions.formats import (
 
 __all__ = [
     "flag_set", "int_or_null", "int_or_zero", "is_blank", "is_integer_text",
-    "pad_left", "status_of", "distance_band_of", "calendar_date",
+    "pad_left", "row_hash", "status_of", "distance_band_of", "calendar_date",
     "clock_minutes", "java_double_text", "four_decimals",
 ]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolog import schema as S
-from aerolog.functions import calendar_date, clock_minutes, int_or_null
+from aerolog.functions import calendar_date, clock_minutes, int_or_null, row_hash
 
 # Tails that are real registrations: an 'N' followed by a digit.
 TAIL_PATTERN = r"^N[0-9]"
@@ -131,17 +131,23 @@ def hub_connection_counts(typed: DataFrame, min_gap: int = 30, max_gap: int = 12
     departures as much later.  A flight whose scheduled time is unknown does not
     count at that end.
     """
-    flights = with_flight_date(
-        typed.where(~F.col("cancelled") & ~F.col("diverted")).dropDuplicates()
-    )
+    done = with_flight_date(typed.where(~F.col("cancelled") & ~F.col("diverted")))
+    # Two hashes stand for the fields that are not needed, and tell repeated rows
+    # from flights that only look alike here.  Rows are dealt out by carrier and day
+    # once, for all steps up to the last.
+    flights = done.select(
+        "carrier", "flight_date", "origin", "dest",
+        _scheduled_minutes("sched_arr_time").alias("arrives"), _scheduled_minutes("sched_dep_time").alias("leaves"),
+        row_hash(typed.columns).alias("hash"), row_hash(typed.columns, seed=1).alias("other_hash"),
+    ).repartition("carrier", "flight_date").dropDuplicates()
     # Each flight is an arrival at its destination and a departure at its
     # origin: two events from one pass over the rows.
     events = flights.select(
         "carrier", "flight_date",
         F.explode(F.array(
-            F.struct(F.col("dest").alias("airport"), _scheduled_minutes("sched_arr_time").alias("t"),
+            F.struct(F.col("dest").alias("airport"), F.col("arrives").alias("t"),
                      F.lit(1).alias("is_arr"), F.lit(0).alias("is_dep")),
-            F.struct(F.col("origin").alias("airport"), _scheduled_minutes("sched_dep_time").alias("t"),
+            F.struct(F.col("origin").alias("airport"), F.col("leaves").alias("t"),
                      F.lit(0).alias("is_arr"), F.lit(1).alias("is_dep")),
         )).alias("e"),
     ).where("e.t is not null").select("e.airport", "carrier", "flight_date", "e.t", "e.is_arr", "e.is_dep")

@@ -9,6 +9,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerolog import schema as S
 from aerolog.operators import network, routes, schedules
@@ -157,7 +158,17 @@ def shuffled_columns(df):
     return [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", text)]
 
 
-@pytest.mark.parametrize("job", [schedules.cancelled_flight_next_service, schedules.peak_aircraft_on_ground])
+@pytest.mark.parametrize("job", [schedules.cancelled_flight_next_service, schedules.peak_aircraft_on_ground, hub_connection_counts])
 def test_whole_rows_are_not_shuffled(spark, job):
     moved = shuffled_columns(job(typed(spark, {})))
     assert moved and max(moved) <= 8
+
+
+def test_connections_count_flights_that_differ_in_any_field(spark):
+    arrival, departure = {"sched_arr_time": 900}, {"origin": "BBB", "dest": "CCC", "sched_dep_time": 930, "sched_arr_time": "NA"}
+    flights = raw(spark, arrival, arrival, {**arrival, "taxi_in": 7}, departure)
+    # The same value in another field, with nulls around it, is another flight.
+    null = lambda c: F.lit(None).cast("string").alias(c)
+    causes = [flights.limit(1).select(*[F.lit("5").alias(c) if c == kept else null(c) if c in S.CAUSE_FIELDS else F.col(c) for c in FLIGHT_FIELDS]) for kept in S.CAUSE_FIELDS[:2]]
+    rows = clean_flights(flights.unionByName(causes[0]).unionByName(causes[1])).rows
+    assert [tuple(r) for r in hub_connection_counts(rows).collect()] == [("BBB", "AA", 4, 4, 1)]
