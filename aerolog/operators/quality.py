@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolog import schema as S
-from aerolog.functions import int_or_null
+from aerolog.functions import int_or_null, row_hash
 from aerolog.sources.delivery import (
     KIND_BLANK,
     KIND_HEADER,
@@ -55,14 +55,35 @@ def flight_field_profile(rows: DataFrame) -> DataFrame:
     return fields.join(profile, "column_name", "left").select("column_name", *counts.values())
 
 
-def row_copies(rows: DataFrame) -> DataFrame:
+def count_hashes(rows: DataFrame) -> DataFrame:
+    """Each ``hash`` of the rows' fields with ``n``, the number of rows that have it."""
+    return rows.select(row_hash(rows.columns).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+
+
+def split_by_hash(rows: DataFrame, hashes: DataFrame, max_hashes: int = 4_000_000) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash is not among ``hashes``, and those that must be compared.
+
+    ``hashes`` is sent to every executor, so no row is shuffled.  When there are
+    more than ``max_hashes``, all rows are left to be compared.
+    """
+    if hashes.limit(max_hashes + 1).count() > max_hashes:
+        return rows.where(F.lit(False)), rows
+    known = F.broadcast(hashes.select("hash"))
+    hashed = rows.withColumn("hash", row_hash(rows.columns))
+    return tuple(hashed.join(known, "hash", how).select(rows.columns) for how in ("left_anti", "left_semi"))
+
+
+def row_copies(rows: DataFrame, scratch: str) -> DataFrame:
     """Each distinct row once, with ``copies``, its number of occurrences.
 
-    Grouping on all fields treats nulls as equal; partial aggregation folds a
-    heavily repeated row on the map side, so even a row re-sent millions of
-    times costs one counter per task.
+    Only a hash of each row is shuffled.  Rows that share theirs are grouped on all
+    fields, nulls being equal; the others occur once.  ``scratch`` is a new folder
+    for the shared hashes.
     """
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    count_hashes(rows).where("n > 1").write.mode("errorifexists").parquet(scratch)
+    single, shared = split_by_hash(rows, rows.sparkSession.read.parquet(scratch))
+    copies = F.count(F.lit(1)).alias("copies")
+    return single.withColumn("copies", F.lit(1).cast("long")).unionByName(shared.groupBy(*rows.columns).agg(copies))
 
 
 def repeated_only(copies: DataFrame) -> DataFrame:
@@ -70,14 +91,14 @@ def repeated_only(copies: DataFrame) -> DataFrame:
     return copies.where(F.col("copies") >= 2)
 
 
-def repeated_rows(rows: DataFrame) -> DataFrame:
+def repeated_rows(rows: DataFrame, scratch: str) -> DataFrame:
     """Distinct rows occurring at least twice, with their number of ``copies``."""
-    return repeated_only(row_copies(rows))
+    return repeated_only(row_copies(rows, scratch))
 
 
-def deduplicated(rows: DataFrame) -> DataFrame:
+def deduplicated(rows: DataFrame, scratch: str) -> DataFrame:
     """Each distinct row once."""
-    return row_copies(rows).drop("copies")
+    return row_copies(rows, scratch).drop("copies")
 
 
 def unmatched_lookup_codes(rows: DataFrame, carrier_codes: DataFrame, airport_codes: DataFrame) -> DataFrame:

@@ -30,13 +30,12 @@ def flight_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight rows occurring more than once, with their number of copies.
 
-    One aggregation gives both outputs: it is written as the deduplicated
-    table (each distinct row once, with its ``copies``), and the repeated
-    rows are read back from that table, so the flights are shuffled once.
+    The deduplicated table (each distinct row once, with its ``copies``) is
+    written first, and the repeated rows are read back from it.
     """
     rows = data_rows(inputs.raw_flights(spark, data_dir))
     out = fresh_path(spark, "deduplicated_flights")
-    Q.row_copies(rows).write.mode("errorifexists").parquet(out)
+    Q.row_copies(rows, fresh_path(spark, "repeated_hashes")).write.mode("errorifexists").parquet(out)
     return Q.repeated_only(spark.read.parquet(out))
 
 

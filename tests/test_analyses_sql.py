@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from aerolog.operators.quality import row_copies, split_by_hash
 from aerolog.plans import analyses as A
 from aerolog.plans import exploration as X
 from aerolog.plans import reference_sql as R
@@ -69,3 +70,14 @@ def test_analysis_matches_reference_sql(spark, folder, job, sql):
     names = [d[0] for d in expected.description]
     assert got.columns == names
     same_rows(got.collect(), expected.fetchall())
+
+
+def test_repeats_are_found_by_comparing_few_rows(spark, scratch_dir):
+    rows = [("a", None), (None, "a"), ("a", None), ("b", "b"), ("b", "b"), ("b", "b"), ("c", "")]
+    copies = row_copies(spark.createDataFrame(rows, "x string, y string"), f"{scratch_dir}/hashes")
+    same_rows(copies.collect(), [("a", None, 2), (None, "a", 1), ("b", "b", 3), ("c", "", 1)])
+    # Of the four distinct rows, only the hashes of the two repeated ones are looked up.
+    assert spark.read.parquet(f"{scratch_dir}/hashes").count() == 2
+    # Without room for their hashes, all rows are compared.
+    first, compared = split_by_hash(copies, spark.read.parquet(f"{scratch_dir}/hashes"), max_hashes=1)
+    assert (first.count(), compared.count()) == (0, 4)
