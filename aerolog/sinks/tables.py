@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.operators.joins import sized_broadcast
+from aerolog.operators.quality import count_hashes, split_by_hash
 
 VERSIONS = "_versions"
 LOADED = "_loaded"
@@ -143,3 +144,25 @@ def read_parts(spark: SparkSession, root: str, log: str) -> DataFrame:
 def read_logged(spark: SparkSession, root: str, table: str, log: DataFrame) -> DataFrame:
     """All rows of ``table`` whose part is in ``log``."""
     return spark.read.parquet(f"{root}/{table}").join(sized_broadcast(log.select("part")), "part", "left_semi").drop("part")
+
+
+def append_unseen(rows: DataFrame, out: str, seen: str) -> None:
+    """Append to the table ``out`` each distinct row that it does not hold yet.
+
+    The folder ``seen`` keeps a hash of every row that came.  Rows with a new hash
+    are new; only the others are compared with the table, on all columns, nulls
+    being equal.  Hashes are kept before their rows are written, so a run that
+    stopped in between, or half way, is made up for by running it again.
+    """
+    spark = rows.sparkSession
+    part = write_part(count_hashes(rows), seen, "hashes")
+    counts = read_part(spark, seen, "hashes", part)
+    before = spark.read.parquet(f"{seen}/hashes").where(F.col("part") != part)
+    shared = counts.where("n > 1").select("hash").union(before.join(counts, "hash", "left_semi").select("hash"))
+    write_part(shared.distinct(), seen, "shared", part)
+    shared = read_part(spark, seen, "shared", part)
+    new, compared = split_by_hash(rows, shared)
+    compared = compared.distinct()
+    if _exists(spark, out):
+        compared = compared.subtract(split_by_hash(spark.read.schema(rows.schema).parquet(out), shared)[1])
+    new.unionByName(compared).write.mode("append").parquet(out)

@@ -152,11 +152,13 @@ def distinct_rows_stream(flights: DataFrame, out: str, checkpoint: str,
                          available_now: bool = False) -> StreamingQuery:
     """Pass each distinct flight row on once, remembering every row seen.
 
-    Deduplication state has no time limit, so it grows with the distinct
-    rows; on a cluster it belongs in the RocksDB state store.
+    What was seen has no time limit.  The checkpoint folder keeps a hash of each
+    row, and the few rows whose hash came before are compared with those passed on.
     """
-    distinct = data_rows(flights).dropDuplicates(S.FLIGHT_FIELDS)
-    return _start(distinct.writeStream.format("parquet").option("path", out), checkpoint, available_now)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        tables.append_unseen(batch, out, f"{checkpoint}/seen")
+
+    return _start(data_rows(flights).writeStream.foreachBatch(record), f"{checkpoint}/stream", available_now)
 
 
 def rebooking_options_stream(flights: DataFrame, out: str, checkpoint: str, late_days: int = 7,
