@@ -45,28 +45,22 @@ def with_next(events: DataFrame, keys: list[str], value: str, into: str, after:
 
 
 def options_within(cancelled: DataFrame, services: DataFrame, hours: int = 72) -> DataFrame:
-    """Each cancelled flight with every service on its route up to ``hours`` later.
+    """Each pair of a cancelled flight and a service on its route up to ``hours`` later.
 
-    Both have ``origin``, ``dest``, ``carrier``, ``flight_num``, ``flight_date``,
-    ``sched_dep_time`` and a timestamp ``leaves``; they may be streams with a
-    watermark on it.  A flight without an option stays, with nulls.
-
-    Time is cut into slots of ``hours``.  A service counts in its own slot and the
-    one before, so each flight meets all its options in its own slot, and a busy
-    route is spread over its slots.
+    Both have ``origin``, ``dest`` and a ``moment``; columns of the service are named
+    ``option_...``.  Time is cut into slots of ``hours``.  The few cancelled flights
+    look into their own slot and the next one, so a busy route is spread over its
+    slots and each service is moved once.
     """
-    slot = F.floor(F.unix_seconds("leaves") / (hours * 3600))
-    asked = cancelled.withColumn("slot", slot)
-    offered = services.select(*[F.col(c).alias(f"option_{c}") for c in services.columns], F.explode(F.array(slot, slot - 1)).alias("option_slot"))
+    minutes = hours * 60
+    slot = F.floor(F.col("moment") / minutes)
+    asked = cancelled.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    offered = services.select(*[F.col(c).alias(f"option_{c}") for c in services.columns], slot.alias("option_slot"))
     pairs = asked.join(offered, F.expr(f"""
         origin = option_origin and dest = option_dest and slot = option_slot
-        and option_leaves > leaves and option_leaves <= leaves + interval {hours} hours
-    """), "left")
-    return pairs.select(
-        "origin", "dest", "carrier", "flight_num", "flight_date", "sched_dep_time",
-        "option_carrier", "option_flight_num", "option_flight_date", "option_sched_dep_time",
-        F.floor((F.unix_seconds("option_leaves") - F.unix_seconds("leaves")) / 60).alias("wait_minutes"),
-    )
+        and option_moment > moment and option_moment <= moment + {minutes}
+    """))
+    return pairs.withColumn("wait_minutes", F.col("option_moment") - F.col("moment"))
 
 
 def cancelled_flight_next_service(typed: DataFrame) -> DataFrame:

@@ -111,4 +111,4 @@ def stream_rebooking_options(spark: SparkSession, data_dir: str) -> DataFrame:
     Q.wait_all(Q.rebooking_options_stream(
         _source(spark, data_dir, "flights", S.RAW_FLIGHT_SCHEMA), out, ck, available_now=True
     ))
-    return spark.read.parquet(out)
+    return Q.rebooking_options(spark, out)

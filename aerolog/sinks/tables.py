@@ -125,6 +125,11 @@ def write_part(df: DataFrame, root: str, table: str, part: str | None = None) ->
     return part
 
 
+def extend_part(df: DataFrame, root: str, table: str, part: str) -> None:
+    """Add rows to a part that :func:`log_part` has not named yet."""
+    df.write.mode("append").parquet(f"{root}/{table}/part={part}")
+
+
 def read_part(spark: SparkSession, root: str, table: str, part: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}/part={part}")
 

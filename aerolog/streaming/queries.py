@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolog import schema as S
-from aerolog.functions import status_of
+from aerolog.functions import row_hash, status_of
 from aerolog.operators.joins import sized_broadcast
 from aerolog.operators.punctuality import monthly_outcome_counts, outcome_rates
 from aerolog.operators.transforms import (
@@ -161,23 +161,70 @@ def distinct_rows_stream(flights: DataFrame, out: str, checkpoint: str,
     return _start(data_rows(flights).writeStream.foreachBatch(record), f"{checkpoint}/stream", available_now)
 
 
-def rebooking_options_stream(flights: DataFrame, out: str, checkpoint: str, late_days: int = 7,
+OPTION_PARTS = "_option_parts"
+# A minute before any flight.
+LONG_AGO = -(2**40)
+ASKED = ["origin", "dest", "carrier", "flight_num", "flight_date", "sched_dep_time"]
+OPTION = ["option_carrier", "option_flight_num", "option_flight_date", "option_sched_dep_time", "wait_minutes"]
+
+
+def rebooking_options(spark: SparkSession, root: str) -> DataFrame:
+    """What the rebooking stream has written so far."""
+    return tables.read_logged(spark, root, "options", tables.read_parts(spark, root, OPTION_PARTS)).select(*ASKED, *OPTION)
+
+
+def rebooking_options_stream(flights: DataFrame, out: str, checkpoint: str, late_days: int = 7, hours: int = 72,
                              available_now: bool = False) -> StreamingQuery:
-    """Match each cancelled flight with the completed ones on its route in the next 72 hours.
+    """Match each cancelled flight with the completed ones on its route in the next ``hours``.
 
     A pair is written as soon as both flights have arrived, and a cancelled flight
-    without any once none can come.  A flight is late, and may be left out, when
-    one more than ``late_days`` after it came first; Spark then forgets what only
-    late flights could match.  Repeated rows count once.
+    without any once none can come.  A flight is late, and left out, when one
+    from more than ``late_days`` after it came in an earlier batch.  Each batch keeps
+    only the flights that later ones could match or repeat, and logs them and its
+    pairs in one row, so a batch that runs again after a stop counts once.  Read the
+    results with :func:`rebooking_options`.
     """
-    typed = clean_flights(flights).rows.where(F.col("sched_dep_time").rlike(CLOCK_PATTERN))
-    timed = with_flight_date(typed).withColumn("leaves", F.timestamp_seconds(scheduled_moment("flight_date", "sched_dep_time") * 60))
-    # A row just at the watermark is dropped; the extra minute keeps those exactly ``late_days`` old.
-    timed = timed.withWatermark("leaves", f"{late_days * 1440 + 1} minutes").dropDuplicates()
+    timed = with_flight_date(clean_flights(flights).rows.where(F.col("sched_dep_time").rlike(CLOCK_PATTERN)))
     status = status_of("cancelled", "diverted")
-    columns = ["origin", "dest", "carrier", "flight_num", "flight_date", "sched_dep_time", "leaves"]
-    options = options_within(timed.where(status == S.STATUS_CANCELLED).select(columns), timed.where(status == S.STATUS_COMPLETED).select(columns))
-    return _start(options.writeStream.format("parquet").option("path", out), checkpoint, available_now)
+    # Two hashes stand for the other fields, to tell repeated rows from different flights.
+    fields = [c for c in timed.columns if c != "flight_date"]
+    arriving = timed.where(status != S.STATUS_DIVERTED).select(
+        *ASKED, scheduled_moment("flight_date", "sched_dep_time").alias("moment"), (status == S.STATUS_CANCELLED).alias("gone"),
+        row_hash(fields).alias("hash"), row_hash(fields, seed=1).alias("other_hash"),
+    )
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        log = tables.read_parts(spark, out, OPTION_PARTS)
+        if not log.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        last = log.orderBy(F.col("batch_id").desc()).first()
+        before = LONG_AGO
+        if last:
+            before = tables.read_part(spark, checkpoint, "until", last["part"]).first()["until"]
+            kept = tables.read_part(spark, checkpoint, "kept", last["part"])
+            batch = batch.where(F.col("moment") >= before).join(kept, ["hash", "other_hash"], "left_anti").select(batch.columns)
+        part = tables.write_part(batch.distinct(), checkpoint, "arrived")
+        known = tables.read_part(spark, checkpoint, "arrived", part).withColumns({"new": F.lit(True), "matched": F.lit(False)})
+        until = known.agg(F.greatest(F.max("moment") - late_days * 1440, F.lit(before))).first()[0]
+        if last:
+            known = known.unionByName(kept.withColumn("new", F.lit(False)))
+
+        pairs = options_within(known.where("gone"), known.where("not gone"), hours).where("new or option_new").select(*ASKED, *OPTION)
+        tables.write_part(pairs, out, "options", part)
+        route_times = ["origin", "dest", "flight_date", "sched_dep_time"]
+        found = tables.read_part(spark, out, "options", part).select(*route_times).distinct().withColumn("found", F.lit(True))
+        gone = known.where("gone").join(found, route_times, "left").withColumn("matched", F.col("matched") | F.col("found").isNotNull())
+        # Flights still to come leave at ``until`` or later.
+        open_from = until - hours * 60
+        alone = gone.where(~F.col("matched") & (F.col("moment") < open_from)).select(*ASKED)
+        tables.extend_part(spark.createDataFrame([], pairs.schema).unionByName(alone, allowMissingColumns=True), out, "options", part)
+        keep = gone.where(F.col("moment") >= open_from).drop("found").unionByName(known.where(~F.col("gone") & (F.col("moment") >= until)))
+        tables.write_part(keep.drop("new"), checkpoint, "kept", part)
+        tables.write_part(spark.createDataFrame([(until,)], "until long"), checkpoint, "until", part)
+        tables.log_part(spark, out, OPTION_PARTS, batch_id, part, None)
+
+    return _start(arriving.writeStream.foreachBatch(record), f"{checkpoint}/stream", available_now)
 
 
 DAY_PARTS = "_day_parts"

@@ -17,6 +17,7 @@ from aerolog.operators.timeseries import hub_connection_counts
 from aerolog.operators.transforms import clean_flights, flight_summary
 from aerolog.plans import reference_sql, streams
 from aerolog.schema import FLIGHT_FIELDS
+from aerolog.sinks import tables
 from aerolog.streaming import queries as Q
 from conftest import data_dir, duck, same_rows
 from fixtures import FLIGHTS_SCHEMA
@@ -172,3 +173,18 @@ def test_connections_count_flights_that_differ_in_any_field(spark):
     causes = [flights.limit(1).select(*[F.lit("5").alias(c) if c == kept else null(c) if c in S.CAUSE_FIELDS else F.col(c) for c in FLIGHT_FIELDS]) for kept in S.CAUSE_FIELDS[:2]]
     rows = clean_flights(flights.unionByName(causes[0]).unionByName(causes[1])).rows
     assert [tuple(r) for r in hub_connection_counts(rows).collect()] == [("BBB", "AA", 4, 4, 1)]
+
+
+def test_rebooking_keeps_only_flights_that_can_still_match(spark, scratch_dir):
+    gone = {"cancelled": 1, "sched_dep_time": 900}
+    out, checkpoint = f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"
+    for n, flights in enumerate([[{**gone, "flight_num": 1}, {"flight_num": 2, "sched_dep_time": 930}, {**gone, "flight_num": 3, "day_of_month": 20}], [{"flight_num": 4, "day_of_month": 21}]]):
+        raw(spark, *flights).coalesce(1).write.parquet(f"{scratch_dir}/landing/{n}")
+        source = Q.read_stream(spark, f"{scratch_dir}/landing/*", S.RAW_FLIGHT_SCHEMA)
+        Q.wait_all(Q.rebooking_options_stream(source, out, checkpoint, available_now=True))
+        # A run that stopped before it logged its part.
+        pairs = Q.rebooking_options(spark, out)
+        pairs.write.parquet(f"{out}/options/part=stopped{n}")
+    assert sorted((r.flight_num, r.option_flight_num) for r in Q.rebooking_options(spark, out).collect()) == [("1", "2"), ("3", "4")]
+    last = tables.read_parts(spark, out, Q.OPTION_PARTS).orderBy("batch_id").collect()[-1]
+    assert sorted(r.flight_num for r in tables.read_part(spark, checkpoint, "kept", last.part).collect()) == ["3", "4"]

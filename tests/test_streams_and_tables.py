@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from aerolog import schema as S
+from aerolog.operators.quality import count_hashes
 from aerolog.plans import headline as H
 from aerolog.plans import streams as ST
 from aerolog.plans import tables as T
@@ -133,3 +134,16 @@ def test_origin_daily_delays_match_completed_days(spark):
         assert n == batch[key][0] and abs(m - batch[key][1]) < 1e-9
     last = max(k[1] for k in batch)
     assert all(k in got for k in batch if (last - k[1]).days > 3)
+
+
+def test_unseen_rows_are_appended_once_after_a_stop(spark, scratch_dir):
+    out, seen = f"{scratch_dir}/out", f"{scratch_dir}/seen"
+    frame = lambda *rows: spark.createDataFrame(rows, "x string, y string")
+    first, second = frame(("a", None), (None, "a"), ("a", None)), frame(("a", None), ("b", ""), ("c", "c"), ("c", "c"))
+    tbl.append_unseen(first, out, seen)
+    # A run that stopped after it had kept its hashes and written one of its rows.
+    tbl.write_part(count_hashes(second), seen, "hashes")
+    frame(("b", "")).write.mode("append").parquet(out)
+    for rows in (second, second, first):
+        tbl.append_unseen(rows, out, seen)
+    same_rows(spark.read.parquet(out).collect(), [("a", None), (None, "a"), ("b", ""), ("c", "c")])
