@@ -12,7 +12,7 @@ from aerolog.operators.joins import sized_broadcast
 from aerolog.operators.lines import word_index
 from aerolog.operators.punctuality import monthly_punctuality
 from aerolog.operators.scorecards import carrier_totals, scorecards
-from aerolog.operators.transforms import clean_flights, flight_operations
+from aerolog.operators.transforms import clean_flights, flight_operations, typed_columns
 from aerolog.operators.review import review_delivery
 from aerolog.plans import inputs
 from aerolog.plans.workspace import fresh_path, shared_dir
@@ -24,6 +24,8 @@ from aerolog.sources.flights import split_cut_off
 
 # Source name under which the initial flight history is logged in the append log.
 HISTORY_SOURCE = "flights"
+# Stored carrier totals; folders of earlier versions lack the file's name.
+TOTALS = "file_name string, carrier string, flights long, cancelled long, diverted long, tails binary, delays binary"
 
 
 def _stable_root(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -163,19 +165,31 @@ def combined_history_punctuality(spark: SparkSession, data_dir: str) -> DataFram
     return monthly_punctuality(flight_operations(split_cut_off(both).rows))
 
 
-def update_scorecards(spark: SparkSession, root: str, flights: DataFrame, name: str) -> None:
-    """Add the totals of a new file and write every carrier's scorecard after it.
+def _write_scorecards(spark: SparkSession, root: str) -> None:
+    """Write the scorecards after each file whose totals are stored but that has none yet."""
+    written = tables.loaded_names(spark, f"{root}/cards").select("file_name")
+    files = tables.loaded_names(spark, f"{root}/totals").select("file_name").join(sized_broadcast(written), "file_name", "left_anti")
+    if files.isEmpty():
+        return
+    totals = tables.read_batches(spark, f"{root}/totals", TOTALS)
+    tables.append_batch(scorecards(totals, sized_broadcast(files)), files, f"{root}/cards")
+
 
-    ``name`` is logged with either write, so a file is added once, and a run that
-    stopped between the two goes on with the second.
+def update_scorecards(spark: SparkSession, root: str, flights: DataFrame, names: DataFrame) -> None:
+    """Add the totals of new files and write every carrier's scorecard after each of them.
+
+    ``flights`` are typed and tell their ``file_name``; ``names`` lists all files,
+    also those without flights.  However many files are new, their flights are read once.
+    Files are logged with either write, so each is added once, and a run that
+    stopped between the two is made up for by the next.
     """
-    done = lambda table: not tables.loaded_names(spark, f"{root}/{table}").where(F.col("file_name") == name).isEmpty()
-    names = spark.createDataFrame([(name,)], "file_name string")
-    if not done("totals"):
-        tables.append_batch(carrier_totals(clean_flights(flights).rows), names, f"{root}/totals")
-    if not done("cards"):
-        cards = scorecards(tables.read_batches(spark, f"{root}/totals"))
-        tables.append_batch(cards.select(F.lit(name).alias("file_name"), "*"), names, f"{root}/cards")
+    _write_scorecards(spark, root)
+    loaded = sized_broadcast(tables.loaded_names(spark, f"{root}/totals").select("file_name"))
+    new = names.join(loaded, "file_name", "left_anti").distinct()
+    if new.isEmpty():
+        return
+    tables.append_batch(carrier_totals(flights.join(loaded, "file_name", "left_anti")), new, f"{root}/totals")
+    _write_scorecards(spark, root)
 
 
 def carrier_scorecards_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,9 +199,10 @@ def carrier_scorecards_after_delivery(spark: SparkSession, data_dir: str) -> Dat
     are skipped.  Deliveries are taken in the order of their names.
     """
     root = _stable_root(spark, "carrier_scorecards", data_dir)
-    update_scorecards(spark, root, inputs.raw_flights(spark, data_dir), HISTORY_SOURCE)
+    history = inputs.typed(spark, data_dir).withColumn("file_name", F.lit(HISTORY_SOURCE))
+    update_scorecards(spark, root, history, spark.createDataFrame([(HISTORY_SOURCE,)], "file_name string"))
     lines = inputs.flight_lines(spark, data_dir)
-    # One name per delivered file.
-    for row in lines.select("file_name").distinct().orderBy("file_name").collect():
-        update_scorecards(spark, root, delivered_flights(lines.where(F.col("file_name") == row["file_name"])), row["file_name"])
+    # Parsed lines have no headers and no cut-off rows among them.
+    delivered = typed_columns(parse_delivery(lines).rows, ["file_name"]).withColumnRenamed("raw_file_name", "file_name")
+    update_scorecards(spark, root, delivered, lines.select("file_name"))
     return tables.read_batches(spark, f"{root}/cards").where(F.col("file_name") != HISTORY_SOURCE)

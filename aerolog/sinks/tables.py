@@ -87,10 +87,14 @@ def append_batch(rows: DataFrame, names: DataFrame, root: str) -> str:
     return batch
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """All rows of logged batches of the append log at ``root``."""
+def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """All rows of logged batches of the append log at ``root``.
+
+    With ``schema``, columns that older batches lack are null in them.
+    """
     batches = loaded_names(spark, root).select("batch").distinct()
-    data = spark.read.parquet(f"{root}/data")
+    reader = spark.read.schema(f"{schema}, batch string") if schema else spark.read
+    data = reader.parquet(f"{root}/data")
     return data.join(sized_broadcast(batches), "batch", "left_semi").drop("batch")
 
 

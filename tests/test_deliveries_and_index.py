@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolog.operators.lines import word_index
+from aerolog.plans import tables as plans
 from aerolog.plans.tables import carrier_scorecards_after_delivery, review_flight_delivery
 from aerolog.plans.text_reports import TEXT_JOBS, reports_from_text_files
+from aerolog.sinks import tables
 from aerolog.sinks.word_index import BUCKETS, look_up_word, read_word_index, write_word_index
 from aerolog.sources.tables import TextFiles
 from fixtures import FLIGHT_LINES, write_tables
@@ -54,6 +56,27 @@ def test_scorecards_equal_a_full_recount(spark, scratch_dir):
     assert sorted(tuple(r) for r in carrier_scorecards_after_delivery(spark, folder).collect()) == rows
 
 
+def test_scorecards_take_all_new_files_at_once(spark, scratch_dir, monkeypatch):
+    other = GOOD.replace(",AA,3,N2,", ",DD,3,N9,")
+    folder = write_tables(spark, scratch_dir, delivery=[(f"f{n}", 1, GOOD if n else other) for n in range(5)])
+    written = []
+    append = tables.append_batch
+    monkeypatch.setattr(tables, "append_batch", lambda rows, names, root: written.append(root) or append(rows, names, root))
+    # The first run stops once the totals of the history are stored.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(plans, "scorecards", None)
+        with pytest.raises(TypeError):
+            carrier_scorecards_after_delivery(spark, folder)
+    cards = lambda: {(r.file_name, r.carrier): r.total_flights for r in carrier_scorecards_after_delivery(spark, folder).collect()}
+    found = cards()
+    assert [root.rsplit("/", 1)[1] for root in written] == ["totals", "cards", "totals", "cards"]
+    assert [found[f"f{n}", "AA"] for n in range(5)] == [4, 5, 6, 7, 8]
+    assert [found[f"f{n}", "DD"] for n in range(5)] == [1] * 5
+    # A file that comes later counts after those before it, whatever its name.
+    spark.createDataFrame([("e", 1, GOOD)], "file_name string, line_no long, line string").write.mode("append").parquet(f"{folder}/flight_lines.parquet")
+    assert cards() == found | {("e", carrier): found["f4", carrier] + (carrier == "AA") for carrier in ("AA", "BB", "NA", "ZZ", "DD")}
+
+
 def test_looking_up_a_word_opens_one_folder(spark, scratch_dir):
     lines = [("a", 1, "fog at dawn, fog"), ("a", 2, "Fog"), ("a", 3, "  "), ("b", 1, "dawn\tfog")]
     lines += [("c", n, f"word{n}") for n in range(300)]
