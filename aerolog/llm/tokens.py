@@ -8,12 +8,15 @@ tokenizer whole.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,39 +162,72 @@ class PieceIds(Remembered):
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        rules = json.loads(tokenizer.to_str())
+        special = [t["content"] for t in rules["added_tokens"]]
+        self.known_cuts = (rules["normalizer"], rules["pre_tokenizer"]) == _LOWER_CASE_RUNS and all("<" in s for s in special)
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def learn(self, pieces: set[str]) -> None:
-        """Work out all new pieces in one call, with a mark between them that none of them holds."""
+    def learn(self, pieces: list[str]) -> None:
+        """Work out all new pieces together."""
         self.next_batch()
-        new = []
-        for piece in pieces.difference(self):
-            if piece in self.last:
-                self.keep(piece, self.last[piece])
+        last, plain, other = self.last, [], []
+        for piece in [p for p in pieces if p not in self]:
+            if piece in last:
+                self.keep(piece, last[piece])
+            elif self.known_cuts and _PLAIN(piece):
+                plain.append(piece)
             elif _MARK in piece:
                 self.keep(piece, self.encode(piece).tobytes())
             else:
-                new.append(piece)
-        if not new:
-            return
-        ids = self.encode(f" {_MARK} ".join([*new, ""]))
-        ends = np.flatnonzero(ids == self.encode(_MARK)[0])
+                other.append(piece)
+        if plain:
+            self.keep_all(plain, *self.merged(plain))
+        if other:
+            # One call, with a mark between the pieces that none of them holds.
+            ids = self.encode(f" {_MARK} ".join([*other, ""]))
+            marks = ids == self.encode(_MARK)[0]
+            self.keep_all(other, ids[~marks], np.flatnonzero(marks) - np.arange(len(other)))
+
+    def merged(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain pieces in a row, and where those of each end.
+
+        The pieces are cut here, as the tokenizer would, and only merged by it:
+        most of its time on a short text goes to tracking where each character was.
+        """
+        runs = " ".join(_RUNS("\n".join([*pieces, ""]).lower())).encode().decode("latin-1")
+        for byte, sign in _BYTE_SIGNS.items():
+            runs = runs.replace(byte, sign)
+        merge, ids, ends = self.merge, [], []
+        for run in runs.split(" "):
+            if run == "\n":
+                ends.append(len(ids))
+            else:
+                ids += [token.id for token in merge(run)]
+        return np.array(ids, "<u4"), np.array(ends)
+
+    def keep_all(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         data, at = ids.tobytes(), 0
-        for piece, end in zip(new, ends.tolist(), strict=True):
-            self.keep(piece, data[4 * at : 4 * end])
-            at = end + 1
+        for piece, end in zip(pieces, (4 * ends).tolist(), strict=True):
+            self[piece] = data[at:end]
+            at = end
+        self.long += [p for p in pieces if len(p) > LONGEST_REMEMBERED]
 
     def of_texts(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        # Python splits at these four characters; tokenizers do not.
+        # Arrow splits at these four characters; tokenizers do not.
         odd = [any(c in t for c in "\x1c\x1d\x1e\x1f") for t in texts]
-        split = [[] if o else t.split() for o, t in zip(odd, texts)]
-        self.learn(set().union(*split))
-        ids = self.__getitem__
-        return [self.encode(t).tobytes() if o else b"".join(map(ids, pieces)) for o, t, pieces in zip(odd, texts, split)]
+        split = pc.utf8_split_whitespace(pa.array(["" if o else t for o, t in zip(odd, texts)], pa.string()))
+        words = split.values.dictionary_encode()
+        pieces = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(pieces)
+        ids = pa.array(map(self.__getitem__, pieces), pa.large_binary()).take(words.indices)
+        _, ends, data = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        data = memoryview(data or b"")
+        return [self.encode(t).tobytes() if o else bytes(data[a:b]) for o, t, a, b in zip(odd, texts, bounds, bounds[1:])]
 
 
 @lru_cache(2)
@@ -202,3 +238,17 @@ def piece_ids(content: str) -> PieceIds:
 
 #: A control character that is a token of its own.
 _MARK = "\x07"
+#: The normalizer and pre-tokenizer of files that lower-case a text and take its runs of letters or signs.
+_LOWER_CASE_RUNS = (
+    {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]},
+)
+#: Pieces of ASCII signs and Latin-1 letters, without the sign that special tokens hold.
+_PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]*").fullmatch
+#: The same runs in lower-cased plain pieces, and the line ends between these.
+_RUNS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\na-z0-9ß-öø-ÿ]+|\n").findall
+#: What byte-level vocabularies write for the bytes of these letters that are no visible sign.
+_BYTE_SIGNS = {"\x9f": "Ł", "\xa0": "ł", "\xad": "Ń"}

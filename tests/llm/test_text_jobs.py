@@ -124,6 +124,19 @@ def test_tokens_of_random_strings_match_the_library():
     assert ids.of_texts(strings) == [ids.encode(s).tobytes() for s in strings]
 
 
+def test_latin_words_are_cut_without_the_tokenizer_and_match_it(monkeypatch):
+    rnd = random.Random(2)
+    signs = [*map(chr, range(33, 60)), *map(chr, range(61, 127)), *"ÀÉÍÑÖÝÞßàáéíñöÿ", "'LL", "'s", " "]
+    strings = ["".join(rnd.choices(signs, k=rnd.randint(0, 80))) for _ in range(3000)]
+    ids = tokens.PieceIds(tokens.load_tokenizer(tokens.tokenizer_text(tokenizer("word_bpe_49k.json"))))
+    expected = [ids.encode(s).tobytes() for s in strings]
+    with monkeypatch.context() as alone:
+        alone.setattr(ids, "encode", None)
+        assert ids.of_texts([s for s in strings if s]) == [e for s, e in zip(strings, expected) if s]
+    mixed = [f"{s} <|endoftext|>x ×{s}" for s in strings]
+    assert ids.of_texts(mixed) == [ids.encode(s).tobytes() for s in mixed]
+
+
 def test_packing_is_gapless_whole_and_tight(docs, texts, no_docs):
     capacity, path = 256, tokenizer("word_bpe_49k.json")
     packed = stored(pack(stored(token_pieces(docs, path, 1, capacity), "pieces"), capacity), "packed")
