@@ -24,6 +24,8 @@ from aerolog.llm.text import steps
 from aerolog.llm.tokens import load_tokenizer, piece_ids, tokenizer_text
 
 CAPACITY = 4096
+#: Bytes of text whose ids are found in one step; the more, the fewer words are looked up again.
+ENCODED_AT_ONCE = 2_000_000
 #: Sequences whose ids are joined in one step.
 JOINED_AT_ONCE = 1000
 
@@ -110,10 +112,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen, encoder = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64), None
-        for batch in steps(batches, "__text"):
+        for batch in steps(batches, "__text", ENCODED_AT_ONCE):
             encoder = piece_ids(content.value) if encoder is None else encoder
             source, piece, start, length, check, data, place = [], [], [], [], [], [], []
-            for row, whole in enumerate(encoder.of_texts(batch.column(batch.num_columns - 1).to_pylist())):
+            for row, whole in enumerate(encoder.of_texts(batch.column(batch.num_columns - 1))):
                 whole += end
                 for k, at in enumerate(range(0, len(whole), step)):
                     part = whole[at : at + step]

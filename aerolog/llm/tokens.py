@@ -16,11 +16,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolog.llm.text import steps
+from aerolog.llm.text import ASCII_BREAKS, LOWER, steps, words
 
 #: Pieces of text that a task remembers in one generation; it keeps two.
 REMEMBERED = 250_000
@@ -170,11 +169,17 @@ class PieceIds(Remembered):
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def known(self, pieces: list[str]) -> Iterator[bytes]:
+        """The ids of each piece; no piece may be given twice."""
+        self.next_batch()
+        found = list(map(self.get, pieces))
+        self.learn([p for p, ids in zip(pieces, found) if ids is None])
+        return (self[p] if ids is None else ids for p, ids in zip(pieces, found))
+
     def learn(self, pieces: list[str]) -> None:
         """Work out all new pieces together."""
-        self.next_batch()
         last, plain, other = self.last, [], []
-        for piece in [p for p in pieces if p not in self]:
+        for piece in pieces:
             if piece in last:
                 self.keep(piece, last[piece])
             elif self.known_cuts and _PLAIN(piece):
@@ -215,19 +220,47 @@ class PieceIds(Remembered):
             at = end
         self.long += [p for p in pieces if len(p) > LONGEST_REMEMBERED]
 
-    def of_texts(self, texts: list[str]) -> list[bytes]:
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts in a row, and where those of each text begin.
+
+        Where the cuts are known, words of plain letters, digits and signs are
+        lower-cased and cut into runs of one kind, of which far fewer differ.
+        Other words stay whole.
+        """
+        w = words(texts)
+        kinds, data = _KINDS[w.data], w.data.copy()
+        inside = kinds != _BREAK
+        begins = np.zeros(len(data), bool)
+        if self.known_cuts:
+            begins[1:] = kinds[1:] != kinds[:-1]
+            begins |= kinds == _DIGIT
+            accented = np.flatnonzero(data[:-1] == 0xC3) + 1
+            whole = np.concatenate([np.flatnonzero(kinds == _OTHER), accented[np.isin(data[accented], (0x97, 0xB7))]])
+            whole = np.unique(np.searchsorted(w.start, whole, "right") - 1)
+            data = LOWER[data]
+            data[accented[data[accented] < 0x9F]] += 0x20
+            edges = np.zeros(len(data) + 1, np.int8)
+            edges[w.start[whole]] += 1
+            edges[w.end[whole]] -= 1
+            uncut = edges.cumsum(dtype=np.int8)[:-1] > 0
+            data[uncut], begins[uncut] = w.data[uncut], False
+        begins[w.start] = True
+        begins &= inside
+        at = np.flatnonzero(begins)
+        ends = np.append(np.flatnonzero(begins[inside]), np.count_nonzero(inside))
+        pieces = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(data[inside]))
+        return pieces, np.searchsorted(at, w.bounds)
+
+    def of_texts(self, texts: list[str] | pa.Array) -> list[bytes]:
         """The ids of each text."""
-        # Arrow splits at these four characters; tokenizers do not.
-        odd = [any(c in t for c in "\x1c\x1d\x1e\x1f") for t in texts]
-        split = pc.utf8_split_whitespace(pa.array(["" if o else t for o, t in zip(odd, texts)], pa.string()))
-        words = split.values.dictionary_encode()
-        pieces = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self.learn(pieces)
-        ids = pa.array(map(self.__getitem__, pieces), pa.large_binary()).take(words.indices)
+        runs, first = self.cut(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        runs = runs.dictionary_encode()
+        pieces = runs.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self.known(pieces), pa.large_binary()).take(runs.indices)
         _, ends, data = ids.buffers()
-        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        bounds = np.frombuffer(ends, np.int64)[first].tolist() if len(ids) else [0] * len(first)
         data = memoryview(data or b"")
-        return [self.encode(t).tobytes() if o else bytes(data[a:b]) for o, t, a, b in zip(odd, texts, bounds, bounds[1:])]
+        return [bytes(data[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(2)
@@ -252,3 +285,10 @@ _PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]*").fullmatch
 _RUNS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\na-z0-9ß-öø-ÿ]+|\n").findall
 #: What byte-level vocabularies write for the bytes of these letters that are no visible sign.
 _BYTE_SIGNS = {"\x9f": "Ł", "\xa0": "ł", "\xad": "Ń"}
+#: Kinds of bytes: what ends a word, letters (with both bytes of Latin-1 ones), digits, signs, and what
+#: leaves a word whole: control characters, other scripts, and the signs of special tokens and of "'s".
+_BREAK, _LETTER, _DIGIT, _SIGN, _OTHER = range(5)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[33:127] = [_LETTER if chr(c).isalpha() else _DIGIT if chr(c).isdigit() else _OTHER if chr(c) in "<'" else _SIGN for c in range(33, 127)]
+_KINDS[[0xC3, *range(0x80, 0xC0)]] = _LETTER
+_KINDS[ASCII_BREAKS] = _BREAK

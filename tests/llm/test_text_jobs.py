@@ -137,6 +137,17 @@ def test_latin_words_are_cut_without_the_tokenizer_and_match_it(monkeypatch):
     assert ids.of_texts(mixed) == [ids.encode(s).tobytes() for s in mixed]
 
 
+def test_known_runs_are_not_merged_again_in_other_case_or_beside_signs(monkeypatch):
+    ids = tokens.PieceIds(tokens.load_tokenizer(tokens.tokenizer_text(tokenizer("word_bpe_49k.json"))))
+    texts = ["Word,WORD!? 7", "", "ÉTÉ77word", "word"]
+    expected = [ids.encode(t).tobytes() for t in texts]
+    ids.of_texts(["word , !? 7 été"])
+    with monkeypatch.context() as alone:
+        alone.setattr(ids, "encode", None)
+        alone.setattr(ids, "merge", None)
+        assert ids.of_texts(texts) == expected
+
+
 def test_packing_is_gapless_whole_and_tight(docs, texts, no_docs):
     capacity, path = 256, tokenizer("word_bpe_49k.json")
     packed = stored(pack(stored(token_pieces(docs, path, 1, capacity), "pieces"), capacity), "packed")
