@@ -13,6 +13,7 @@ in any order, so fragments of one text are joined in a tree of Spark tasks.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +34,14 @@ RANGE = 50_000
 #: Fragments joined in one task per level of the tree.
 JOINED = 8
 #: Stretches that a Python process remembers before it starts anew.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 #: Pairs of ids whose counts are sent to all tasks; more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 #: Both tokenizers end a token here: between other text and a blank or line break.
 SURE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+#: Stretches of ASCII signs and Latin-1 letters, and where byte-level files cut them.
+PLAIN = re.compile("[ \n][!-~À-ÖØ-öø-ÿ]+").fullmatch
+PLAIN_RUNS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^\sA-Za-z0-9À-ÖØ-öø-ÿ]+|\n").findall
 
 #: Links of a group from which its repeated ids are put together first.
 LONG_GROUP = 4096
@@ -70,6 +75,24 @@ def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def flat(rows) -> np.ndarray:
+    """The numbers of all rows in a row."""
+    return np.array(list(chain.from_iterable(rows)), np.int64)
+
+
+def content(strings: pa.Array) -> np.ndarray:
+    """The bytes of a whole large array of strings."""
+    data = strings.buffers()[2]
+    return np.frombuffer(data, np.uint8)[: pc.sum(pc.binary_length(strings)).as_py() or 0] if data else np.zeros(0, np.uint8)
+
+
+def joined(strings: pa.Array, ends: np.ndarray) -> pa.Array:
+    """The strings up to each end, as one string each."""
+    _, offsets, data = strings.buffers()
+    at = np.frombuffer(offsets, np.int64)[np.append(0, ends)] if len(strings) else np.zeros(len(ends) + 1, np.int64)
+    return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(at), data or pa.py_buffer(b""))
+
+
 class Alignments(dict):
     """What is known of stretches of text: each one's number in the tables below.
 
@@ -85,6 +108,15 @@ class Alignments(dict):
         self.first, self.second = load_tokenizer(byte_level), SentencePieceProcessor(model_proto=pieces)
         self.first.encode_special_tokens = True
         value, vocabulary = byte_level_strings(), self.first.get_vocab()
+        rules = json.loads(byte_level)
+        cuts, model = rules["pre_tokenizer"] or {}, rules["model"]
+        self.known_cuts = (cuts.get("type"), cuts.get("use_regex"), cuts.get("add_prefix_space")) == ("ByteLevel", True, False)
+        self.known_cuts &= not any([rules["normalizer"], model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")])
+        self.known_cuts &= all(t["special"] for t in rules["added_tokens"]) and value.keys() <= vocabulary.keys()
+        # The character of each byte; byte 0, which plain stretches lack, stands between runs.
+        self.signs = np.zeros(256, "<u4")
+        self.signs[list(value.values())] = [ord(c) for c in value]
+        self.signs[0] = ord(" ")
         strings = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any("▁" in s.lstrip("▁") or "\n" in s[1:] for s in strings):
             raise ValueError("the second tokenizer has tokens that go on over blanks or line breaks")
@@ -96,13 +128,14 @@ class Alignments(dict):
         self.second_bytes = [bytes([int(s[3:5], 16)]) if self.second.is_byte(i) else s.replace("▁", " ").encode() for i, s in enumerate(strings)]
         self.lengths = [np.array([len(t) for t in tokens]) for tokens in (self.first_bytes, self.second_bytes)]
         # Each id as it is shown inside a group and at its end.
-        self.names = [f"{i}{mark}" for tokens, end in ((self.first_bytes, "|"), (self.second_bytes, ";")) for i in range(len(tokens)) for mark in (",", end)]
+        self.names = pa.array([f"{i}{mark}" for tokens, end in ((self.first_bytes, "|"), (self.second_bytes, ";")) for i in range(len(tokens)) for mark in (",", end)], pa.large_string())
+        self.bytes = [pa.array(tokens, pa.large_binary()) for tokens in (self.first_bytes, self.second_bytes)]
         self.blank = self.second.piece_to_id("▁")
         self.forget()
 
     def forget(self) -> None:
         self.clear()
-        self.shown: list[str] = []
+        self.shown = pa.array([], pa.large_string())
         self.sums, self.bounds = np.zeros((0, 5), np.int64), np.zeros(1, np.int64)
         self.pairs = self.times = np.zeros(0, np.int64)
 
@@ -110,18 +143,25 @@ class Alignments(dict):
         """Work out all new stretches; each starts with a blank or a line break."""
         if len(self) > REMEMBERED:
             self.forget()
-        new = list(stretches.difference(self))
+        new = stretches.difference(self)
         if not new:
             return
+        plain = list(filter(PLAIN, new)) if self.known_cuts else []
+        other = list(new.difference(plain))
+        new = plain + other
         self.update(zip(new, range(len(self), len(self) + len(new))))
-        ours = [e.ids for e in self.first.encode_batch_fast(new, add_special_tokens=False)]
+        text = pa.array(new, pa.large_string())
+        sizes = pc.binary_length(text).to_numpy()
+        a = self.merged(plain)
+        n_a = np.diff(np.searchsorted(self.lengths[0][a].cumsum(), sizes[: len(plain)].cumsum()) + 1, prepend=0) if plain else np.zeros(0, np.int64)
+        ours = [e.ids for e in self.first.encode_batch_fast(other, add_special_tokens=False)] if other else []
+        a, n_a = np.concatenate([a, flat(ours)]), np.concatenate([n_a, np.array([len(x) for x in ours], np.int64)])
         # The second tokenizer puts a blank first.
         theirs = self.second.encode([s[1:] if s[0] == " " else s for s in new], num_threads=1)
         theirs = [b if s[0] == " " and s != " " else [self.blank] if s == " " else b[1:] for s, b in zip(new, theirs)]
-        first, second = self.first_bytes.__getitem__, self.second_bytes.__getitem__
-        same = np.array([b"".join(map(first, a)) == s.encode() == b"".join(map(second, b)) for s, a, b in zip(new, ours, theirs)])
-        n_a, n_b = (np.array([len(ids) if ok else 0 for ids, ok in zip(each, same)]) for each in (ours, theirs))
-        a, b = (np.fromiter(chain.from_iterable(ids for ids, ok in zip(each, same) if ok), np.int64, n.sum()) for each, n in ((ours, n_a), (theirs, n_b)))
+        b, n_b = flat(theirs), np.array([len(x) for x in theirs], np.int64)
+        same = self.same_bytes(text, sizes, (a, b), (n_a, n_b))
+        a, b, n_a, n_b = a[np.repeat(same, n_a)], b[np.repeat(same, n_b)], n_a * same, n_b * same
 
         # Both rows of tokens have the same bytes, so one pass finds the groups of all stretches.
         _, at, at_b = np.intersect1d(self.lengths[0][a].cumsum(), self.lengths[1][b].cumsum(), assume_unique=True, return_indices=True)
@@ -132,8 +172,7 @@ class Alignments(dict):
         last_a, last_b = np.isin(np.arange(len(a)), at), np.isin(np.arange(len(b)), at_b)
         shown[runs(start_a + start_b, in_a)] = 2 * a + last_a
         shown[runs(start_a + start_b + in_a, in_b)] = 2 * (len(self.first_bytes) + b) + last_b
-        names, ends = list(map(self.names.__getitem__, shown.tolist())), (n_a + n_b).cumsum().tolist()
-        self.shown += ["".join(names[i:j]) for i, j in zip([0, *ends], ends)]
+        self.shown = pa.concat_arrays([self.shown, joined(self.names.take(pa.array(shown)), (n_a + n_b).cumsum())])
 
         links = in_a * in_b
         pairs, times, sizes = [], [], links.copy()
@@ -155,6 +194,29 @@ class Alignments(dict):
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + of_groups(sizes).cumsum()])
         self.pairs, self.times = np.concatenate([self.pairs, *pairs]), np.concatenate([self.times, *times])
 
+    def merged(self, plain: list[str]) -> np.ndarray:
+        """The first tokenizer's ids of plain stretches in a row.
+
+        The stretches are cut here, as the tokenizer would, and each distinct run is
+        only merged by it: most of its time on a short text goes to the cutting.
+        """
+        data = np.frombuffer("\0".join(PLAIN_RUNS("".join(plain))).encode(), np.uint8)
+        runs = self.signs[data].tobytes().decode("utf-32-le").split(" ") if plain else []
+        merge = self.first.model.tokenize
+        ids = {run: [token.id for token in merge(run)] for run in set(runs)}
+        return flat(map(ids.__getitem__, runs))
+
+    def same_bytes(self, text: pa.Array, sizes: np.ndarray, ids: tuple, counts: tuple) -> np.ndarray:
+        """Whether both rows of tokens of each stretch have its bytes."""
+        lengths = [np.diff(np.append(0, size[i].cumsum())[n.cumsum()], prepend=0) for size, i, n in zip(self.lengths, ids, counts)]
+        same = (lengths[0] == sizes) & (lengths[1] == sizes)
+        level = same.copy()
+        expected, stretch = content(text)[np.repeat(level, sizes)], np.repeat(np.flatnonzero(level), sizes[level])
+        for tokens, i, length in zip(self.bytes, ids, lengths):
+            wrong = content(tokens.take(pa.array(i)))[np.repeat(level, length)] != expected
+            same[stretch[wrong]] = False
+        return same
+
     def closed(self, rows: list[list[str]]) -> dict[str, list]:
         """The ``CLOSED`` columns of rows of whole stretches."""
         self.learn(set(chain.from_iterable(rows)))
@@ -168,8 +230,7 @@ class Alignments(dict):
         keys, times = added((row << 2 * ID_BITS) + self.pairs[found], self.times[found])
         bounds = pa.array(np.searchsorted(keys, np.arange(len(rows) + 1) << 2 * ID_BITS), pa.int32())
         lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (keys & (1 << 2 * ID_BITS) - 1, times)]
-        shown = list(map(self.shown.__getitem__, numbers.tolist()))
-        groups = ["".join(shown[i:j]) for i, j in zip([0, *ends.tolist()], ends.tolist())]
+        groups = joined(self.shown.take(pa.array(numbers)), ends).cast(pa.string())
         return dict(zip(CLOSED, (groups, *sums.T[:4], sums[:, 4] == counts, *lists)))
 
 
@@ -199,7 +260,7 @@ def merged(left: dict, right: dict, known: Alignments) -> dict:
 
 def one(columns: dict) -> dict:
     """The only row of ``CLOSED`` columns."""
-    return {n: v[0].values.to_numpy() if isinstance(v, pa.ListArray) else v[0] for n, v in columns.items()}
+    return {n: v[0].values.to_numpy() if isinstance(v, pa.ListArray) else v[0].as_py() if isinstance(v, pa.Array) else v[0] for n, v in columns.items()}
 
 
 def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id: str = "doc_id", text: str = "text", range_size: int = RANGE) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
-from aerolog.llm.token_alignment import align_tokens, byte_level_strings, with_link_counts
+from aerolog.llm.token_alignment import Alignments, align_tokens, byte_level_strings, with_link_counts
+from aerolog.llm.tokens import tokenizer_text
 
 # Made up for the test: odd blanks, marks that tokenizers change, tokens written out as text.
 TEXTS = [
@@ -80,3 +84,18 @@ def test_rows_that_share_an_id_or_have_none_stay_apart(spark):
 
 def test_no_documents(spark):
     assert with_link_counts(align_tokens(spark.createDataFrame([], "doc_id long, text string"), *paths())).collect() == []
+
+
+def test_plain_stretches_are_cut_without_the_tokenizer_and_match_it():
+    rnd = random.Random(3)
+    signs = [*map(chr, range(33, 127)), *"ÀÉÖÞßàéöÿ", "'s", "'ll", "'LL", "<|endoftext|>", "word"]
+    stretches = [[rnd.choice(" \n") + "".join(rnd.choices(signs, k=rnd.randint(1, 12))) for _ in range(5)] for _ in range(500)]
+    byte_level, pieces = paths()
+    with open(pieces, "rb") as file:
+        files = tokenizer_text(byte_level), file.read()
+    library, alone = Alignments(*files), Alignments(*files)
+    library.known_cuts = False
+    alone.first = SimpleNamespace(model=alone.first.model)
+    expected, got = library.closed(stretches), alone.closed(stretches)
+    assert all(np.array_equal(got[n], expected[n]) if isinstance(got[n], np.ndarray) else got[n].equals(expected[n]) for n in expected)
+    assert got["whole"].all()
