review_flight_delivery: compare a delivery only with the history of its days

Symptom: Checking a delivery of more than 100,000 rows shuffled the whole flight history with all 29 fields, and did so twice.
Evidence: With 3.5 million stored flights and 121 thousand delivered lines, 1024 of 1121 MB shuffled were history rows, though no equal row can lie on a day that was not delivered.
Fix: History rows of other days are left out by a small join on the day before anything is shuffled. The compared rows and their matches are stored, so the delivery and the history are read once each.
Effect: at 1 GB of input CPU 2009 -> 432 s, shuffle 11.33 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.01 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 243 -> 172 MB; at 6 GB of input CPU 10068 -> 1062 s, shuffle 67.53 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 6.03 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 604 -> 386 MB; with hot keys, at 1 GB of input CPU 1889 -> 402 s, shuffle 11.29 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.01 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 243 -> 172 MB.

@@ -38,26 +38,39 @@ def first_copies(parsed: DataFrame) -> DataFrame:
 def already_in(history: DataFrame, rows: DataFrame) -> DataFrame:
     """``first`` of those distinct new ``rows`` that ``history`` holds with the same 29 fields.
 
-    The history is read once and, where the delivery is of usual size, not
-    shuffled.  Fingerprints find the rows, and all fields are compared as well.
+    Equal rows have the same flight day, so the history of other days is left
+    out before anything is shuffled.  Fingerprints find the rows of the delivered
+    days, and all fields are compared as well.
     """
+    day = F.struct("year", "month", "day_of_month")
+    days = rows.select(day.alias("delivered_day")).distinct()
     new = rows.select("first", "row_print", *[F.col(c).alias(f"new_{c}") for c in S.FLIGHT_FIELDS])
-    old = history.select(*S.FLIGHT_FIELDS).withColumn("old_print", fingerprint())
+    old = history.select(*S.FLIGHT_FIELDS).join(sized_broadcast(days), day == F.col("delivered_day"), "left_semi")
+    old = old.withColumn("old_print", fingerprint())
     same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in S.FLIGHT_FIELDS]
     return old.join(sized_broadcast(new), reduce(Column.__and__, same, F.col("old_print") == F.col("row_print"))).select("first").distinct()
 
 
-def review_delivery(parsed: DataFrame, history: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def review_delivery(parsed: DataFrame, history: DataFrame, carriers: DataFrame, airports: DataFrame, scratch: str) -> DataFrame:
     """The parsed rows of a delivery with ``reasons`` to hold them back, none for good rows.
 
     ``date``: no calendar date; ``carrier``, ``origin``, ``dest``: the code is not
     exactly one of the lookup's; ``flag``: cancelled or diverted is neither 0 nor
     1; ``repeat``: an earlier row of the delivery is equal; ``history``: a stored
     flight is.  Fields are compared as text, and nulls are equal.
+
+    ``scratch`` is a new folder for the compared rows and their matches, so that the
+    delivery and the history are read once each.
     """
-    rows = first_copies(parsed)
+    rows = _stored(first_copies(parsed), f"{scratch}/rows")
     earliest = F.col("first") == F.struct("file_name", "line_no")
-    stored = already_in(history, rows.where(earliest)).select(F.col("first").alias("stored_first"), F.lit(True).alias("stored"))
+    known = _stored(already_in(history, rows.where(earliest)), f"{scratch}/known")
+    stored = known.select(F.col("first").alias("stored_first"), F.lit(True).alias("stored"))
     rows = rows.join(sized_broadcast(stored), F.col("first") == F.col("stored_first"), "left")
     for field, codes in (("carrier", carriers), ("origin", airports), ("dest", airports)):
         rows = _known(rows, field, codes, f"known_{field}")

@@ -77,6 +77,7 @@ def review_flight_delivery(spark: SparkSession, data_dir: str, out: str | None =
         inputs.raw_flights(spark, data_dir),
         lookups.clean_carriers(inputs.carriers(spark, data_dir)),
         lookups.clean_airports(inputs.airports(spark, data_dir)),
+        f"{out}/compared",
     )
     # One write decides all rows; `good` names their folders.
     good = F.size("reasons") == 0

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolog.operators.lines import word_index
+from aerolog.operators.review import review_delivery
 from aerolog.plans import tables as plans
 from aerolog.plans.tables import carrier_scorecards_after_delivery, review_flight_delivery
 from aerolog.plans.text_reports import TEXT_JOBS, reports_from_text_files
 from aerolog.sinks import tables
 from aerolog.sinks.word_index import BUCKETS, look_up_word, read_word_index, write_word_index
 from aerolog.sources.tables import TextFiles
-from fixtures import FLIGHT_LINES, write_tables
+from fixtures import FLIGHT_LINES, FLIGHTS_SCHEMA, write_tables
 
 GOOD = "2008,1,7,1,905,900,1015,1000,AA,3,N2,70,60,59,15,5,AAA,CCC,400,5,10,0,,0,0,0,15,0,0"
 
@@ -39,6 +40,27 @@ def test_each_reason_to_hold_a_row_back(spark, scratch_dir):
     assert {r["reason"]: r["count"] for r in spark.read.parquet(f"{out}/reasons").collect()}["repeat"] == 4
 
 
+def test_review_reads_the_history_once_and_finds_flights_of_odd_days(spark, scratch_dir):
+    def flight(year, month, day, last="0"):
+        return (year, month, day, *GOOD.split(",")[3:-1], last)
+
+    kept = [flight("2008", "1", "7"), flight(None, "1", "7"), flight("2OO8", "", None), flight(None, None, None, last=None), flight("2007", "1", "7")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    history = spark.createDataFrame(kept * 2, FLIGHTS_SCHEMA).mapInArrow(counted, FLIGHTS_SCHEMA)
+    new = [*kept[:4], flight("", "1", "7"), flight("2OO8", None, None), flight(None, None, None, last=""), flight("2008", "1", "7", last="1"), kept[1]]
+    parsed = spark.createDataFrame([("a.csv", n, *row) for n, row in enumerate(new)], f"file_name string, line_no long, {FLIGHTS_SCHEMA}")
+    codes = [spark.createDataFrame([(code,) for code in found], "code string") for found in (["AA"], ["AAA", "CCC"])]
+    found = {r.line_no: r.reasons for r in review_delivery(parsed, history, *codes, f"{scratch_dir}/compared").collect()}
+    assert found == {0: ["history"], **dict.fromkeys((1, 2, 3), ["date", "history"]), **dict.fromkeys((4, 5, 6), ["date"]), 7: [], 8: ["date", "repeat", "history"]}
+    assert read.value == len(kept) * 2
+
+
 def test_scorecards_equal_a_full_recount(spark, scratch_dir):
     other = GOOD.replace(",AA,3,N2,", ",DD,3,N9,").replace(",15,5,AAA", ",-7,5,AAA")
     delivery = [("b", 1, GOOD), ("b", 2, other), ("a", 1, "2008"), ("a", 2, GOOD), ("c", 1, "")]
