@@ -159,19 +159,23 @@ def append_unseen(rows: DataFrame, out: str, seen: str) -> None:
     """Append to the table ``out`` each distinct row that it does not hold yet.
 
     The folder ``seen`` keeps a hash of every row that came.  Rows with a new hash
-    are new; only the others are compared with the table, on all columns, nulls
-    being equal.  Hashes are kept before their rows are written, so a run that
-    stopped in between, or half way, is made up for by running it again.
+    are new; only the others are compared, on all columns, nulls being equal: with
+    each other, and with the table where their hash came before.  Hashes are kept
+    before their rows are written, so a run that stopped in between, or half way,
+    is made up for by running it again.
     """
     spark = rows.sparkSession
     part = write_part(count_hashes(rows), seen, "hashes")
     counts = read_part(spark, seen, "hashes", part)
+    shared = counts.where("n > 1").select("hash", F.lit(False).alias("before"))
     before = spark.read.parquet(f"{seen}/hashes").where(F.col("part") != part)
-    shared = counts.where("n > 1").select("hash").union(before.join(counts, "hash", "left_semi").select("hash"))
-    write_part(shared.distinct(), seen, "shared", part)
+    if not before.isEmpty():
+        shared = shared.union(before.join(counts, "hash", "left_semi").select("hash", F.lit(True)))
+    write_part(shared.groupBy("hash").agg(F.max("before").alias("before")), seen, "shared", part)
     shared = read_part(spark, seen, "shared", part)
     new, compared = split_by_hash(rows, shared)
     compared = compared.distinct()
-    if _exists(spark, out):
-        compared = compared.subtract(split_by_hash(spark.read.schema(rows.schema).parquet(out), shared)[1])
+    known = shared.where("before")
+    if not known.isEmpty() and _exists(spark, out):
+        compared = compared.subtract(split_by_hash(spark.read.schema(rows.schema).parquet(out), known)[1])
     new.unionByName(compared).write.mode("append").parquet(out)

@@ -147,3 +147,17 @@ def test_unseen_rows_are_appended_once_after_a_stop(spark, scratch_dir):
     for rows in (second, second, first):
         tbl.append_unseen(rows, out, seen)
     same_rows(spark.read.parquet(out).collect(), [("a", None), (None, "a"), ("b", ""), ("c", "c")])
+
+
+def test_written_rows_are_read_again_only_for_hashes_that_came_before(spark, scratch_dir, monkeypatch):
+    out, seen = f"{scratch_dir}/out", f"{scratch_dir}/seen"
+    frame = lambda *rows: spark.createDataFrame(rows, "x string, y string")
+    searched = []
+    split = tbl.split_by_hash
+    monkeypatch.setattr(tbl, "split_by_hash", lambda rows, hashes: searched.append(hashes.count()) or split(rows, hashes))
+    tbl.append_unseen(frame(("a", None), (None, None), (None, None)), out, seen)
+    tbl.append_unseen(frame(("b", ""), ("b", ""), ("b", None)), out, seen)
+    assert searched == [1, 1]
+    tbl.append_unseen(frame(("c", "c"), ("c", "c"), (None, None), ("a", "")), out, seen)
+    assert searched == [1, 1, 2, 1]
+    same_rows(spark.read.parquet(out).collect(), [("a", None), (None, None), ("b", ""), ("b", None), ("c", "c"), ("a", "")])
