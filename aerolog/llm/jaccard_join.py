@@ -39,8 +39,12 @@ def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(bounds by text, hashes): the sorted distinct n-grams of each text, A to Z lower-cased."""
     w = words(texts, fold=True)
     doc, grams = shingles(w, w.hashes(), size)
-    order = np.lexsort((grams, doc))
+    order = np.argsort(doc, kind="stable")
     doc, grams = doc[order], grams[order]
+    # Sorting each text's few n-grams by themselves is cheaper than sorting all by text and n-gram.
+    ends = np.searchsorted(doc, np.arange(len(texts) + 1)).tolist()
+    for start, end in zip(ends, ends[1:]):
+        grams[start:end].sort()
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (grams[1:] != grams[:-1])
     return np.searchsorted(doc[new], np.arange(len(texts) + 1)), grams[new]

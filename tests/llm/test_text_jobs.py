@@ -10,13 +10,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aerolog.llm import passage_attention, tokens
 from aerolog.llm.decontamination import find_benchmark_passages
 from aerolog.llm.graph import components
-from aerolog.llm.jaccard_join import link_similar_documents
+from aerolog.llm.jaccard_join import link_similar_documents, ngram_sets
 from aerolog.llm.packing import pack, packed_sequences, plan_best_fit, token_pieces
 from aerolog.llm.perspectives import rotate_perspectives
 from aerolog.llm.quality_rules import apply_quality_rules
@@ -333,3 +334,12 @@ def test_edited_benchmark_passages_are_found(spark, no_docs):
     assert got <= want
     assert len(got) >= 0.97 * len(want) > 100
     assert find_benchmark_passages(no_docs, benchmark).count() == 0
+
+
+def test_ngram_sets_are_sorted_and_distinct_within_each_text():
+    texts = ["b a b a b a", None, "z", "", "c b a", "One two three one TWO three", "b a"]
+    bounds, grams = ngram_sets(pa.array(texts), 2)
+    sets = [grams[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+    assert [len(s) for s in sets] == [2, 0, 1, 0, 2, 3, 1]
+    assert all(s == sorted(set(s)) for s in sets)
+    assert set(sets[6]) == set(sets[0]) & set(sets[4])
